@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelstats.functions.parsing import (
+    MISSING_TOKENS,
     is_missing,
     parse_decimal_comma,
     parse_integer,
@@ -29,7 +30,7 @@ from panelstats.operators.shape import (
     strip_footer,
     unpivot_periods,
 )
-from panelstats.sources.tables import SCHOOL_METRICS, SCHOOL_YEARS
+from panelstats.sources.tables import SCHOOL_YEARS
 
 # ---------------------------------------------------------------- schemas
 
@@ -266,3 +267,121 @@ def places(school_win: DataFrame, course_win: DataFrame, states: DataFrame) -> D
 def bad_state_codes(winners: DataFrame, states: DataFrame) -> DataFrame:
     """Kept rows whose state code is NULL or unknown (the load must fail)."""
     return unknown_codes(winners.select("state_code"), states)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same loads written as plain SQL over the raw tables registered as views
+# under their names. Tests run it in DuckDB and compare with the Spark plans.
+
+
+def sql_missing(x: str) -> str:
+    """SQL: the raw text is NULL or a missing token."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"({x} IS NULL OR {x} IN ({tokens}))"
+
+
+def _sql_number_text(x: str, comma: bool) -> str:
+    text = f"replace({x}, ',', '.')" if comma else x
+    trimmed = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN NOT {sql_missing(x)} AND regexp_full_match({trimmed}, "
+        f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN {trimmed} END"
+    )
+
+
+def sql_num(x: str) -> str:
+    """SQL: decimal-comma number or NULL."""
+    return f"TRY_CAST({_sql_number_text(x, True)} AS DOUBLE)"
+
+
+def sql_int(x: str) -> str:
+    """SQL: integer count, halves to even, or NULL."""
+    return f"TRY_CAST(round_even(TRY_CAST({_sql_number_text(x, False)} AS DOUBLE), 0) AS INTEGER)"
+
+
+def _sql_canon(x: str) -> str:
+    return f"upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
+
+
+def _school_long_sql() -> str:
+    parts = []
+    for y in SCHOOL_YEARS:
+        parts.append(
+            f"SELECT row_id, source_file, line_no, school_code, school_name, network, state_code, "
+            f"municipality, {y} AS year, {sql_num(f'score_{y}')} AS score, "
+            f"{sql_num(f'math_{y}')} AS math_score, {sql_num(f'language_{y}')} AS language_score, "
+            f"{sql_num(f'standard_{y}')} AS standard_score FROM school_lines"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _course_filter_sql() -> str:
+    conds = ["enade_band IS DISTINCT FROM 'SC'"] + [f"NOT {sql_missing(c)}" for c in COURSE_REQUIRED]
+    return " AND ".join(conds)
+
+
+LOADS_SQL = f"""
+WITH
+school_footer AS (
+    SELECT row_id FROM (
+        SELECT s.row_id,
+               row_number() OVER (PARTITION BY s.source_file ORDER BY s.line_no DESC, s.row_id DESC) AS k,
+               COALESCE(r.footer_rows, 0) AS f
+        FROM school_rows s LEFT JOIN release_files r ON r.file_name = s.source_file
+    ) WHERE k <= f
+),
+school_lines AS (
+    SELECT * FROM school_rows WHERE row_id NOT IN (SELECT row_id FROM school_footer)
+),
+school_long AS (
+{_school_long_sql()}
+),
+school_cand AS (
+    SELECT * FROM school_long
+    WHERE (score IS NOT NULL OR math_score IS NOT NULL OR language_score IS NOT NULL
+           OR standard_score IS NOT NULL)
+      AND NOT {sql_missing('school_code')}
+),
+school_win AS (
+    SELECT * FROM school_cand
+    QUALIFY row_number() OVER (PARTITION BY school_code, year ORDER BY row_id) = 1
+),
+school_years AS (
+    SELECT school_name, school_code AS school_id, network, CAST(year AS INTEGER) AS year,
+           CAST(NULL AS DOUBLE) AS progress_1, CAST(NULL AS DOUBLE) AS progress_2,
+           CAST(NULL AS DOUBLE) AS progress_3, CAST(NULL AS DOUBLE) AS progress_4,
+           score, math_score, language_score, standard_score, state_code, municipality
+    FROM school_win WHERE municipality IS NOT NULL
+),
+course_typed AS (
+    SELECT row_id, source_file, line_no, delivery_mode, institution_name, institution_abbr,
+           institution_code AS institution_id, substr(assessment_area, 1, {COURSE_NAME_LENGTH}) AS course_name,
+           {sql_int('enrolled_count')} AS enrolled, {sql_int('participant_count')} AS participants,
+           {sql_num('ce_raw')} AS subject_raw, {sql_num('ce_std')} AS subject_std,
+           {sql_num('fg_raw')} AS general_raw, {sql_num('fg_std')} AS general_std,
+           {sql_num('enade_continuous')} AS score, {sql_int('enade_band')} AS grade,
+           {sql_int('year')} AS year, state_code, course_municipality AS municipality
+    FROM course_rows WHERE {_course_filter_sql()}
+),
+course_win AS (
+    SELECT * FROM course_typed
+    QUALIFY row_number() OVER (PARTITION BY institution_id, course_name, year ORDER BY row_id) = 1
+),
+course_years AS (
+    SELECT institution_name, institution_abbr, institution_id, course_name, enrolled, participants,
+           subject_raw, subject_std, general_raw, general_std, score, grade, year, state_code, municipality
+    FROM course_win WHERE municipality IS NOT NULL
+),
+places AS (
+    SELECT p.state_code, sc.state_name, p.municipality
+    FROM (SELECT state_code, municipality FROM school_win
+          UNION SELECT state_code, municipality FROM course_win) p
+    LEFT JOIN state_codes sc ON sc.state_code = {_sql_canon('p.state_code')}
+    WHERE p.municipality IS NOT NULL
+)
+"""
+
+LOAD_SCHOOL_YEARS_SQL = LOADS_SQL + "SELECT * FROM school_years"
+LOAD_COURSE_YEARS_SQL = LOADS_SQL + "SELECT * FROM course_years"
+LOAD_PLACES_SQL = LOADS_SQL + "SELECT * FROM places"

@@ -30,6 +30,7 @@ from panelstats.functions.labels import (
 )
 from panelstats.operators.joins import lookup_label
 from panelstats.operators.stats import exact_median, pivot_mean, rank_within, top_k
+from panelstats.plans.loads import LOADS_SQL
 from panelstats.sources.tables import SCHOOL_YEARS
 
 COURSE_YEARS = (2021, 2022, 2023)
@@ -221,3 +222,180 @@ def quality_distribution(school_years: DataFrame, min_years: int = 2) -> DataFra
         "schools",
         round_exact(mean).alias("mean_score"),
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+#
+# The reports as plain SQL over the raw tables, on top of the load CTEs.
+# Means are rounded half away from zero with exact integer arithmetic on
+# micro-units, so the reference never depends on floating-point sum order.
+
+
+def sql_rmean(x: str, digits: int = 3) -> str:
+    """SQL: exact mean of ``x`` rounded half away from zero, as a double."""
+    s = f"SUM(CAST(round({x} * 1000000) AS HUGEINT))"
+    n = f"COUNT({x})"
+    p = 10**digits
+    return (
+        f"(CASE WHEN {n} > 0 THEN CAST(sign({s}) * ((2 * abs({s}) * {p} + {n} * 1000000) "
+        f"// (2 * {n} * 1000000)) AS DOUBLE) / {p} END)"
+    )
+
+
+def sql_round(x: str, digits: int = 3) -> str:
+    """SQL: a double rounded half away from zero after scaling."""
+    p = 10**digits
+    return f"(round(({x}) * {p}) / {p})"
+
+
+STATE_NAMES_SQL = "state_names AS (SELECT state_code, min(state_name) AS state_name FROM places GROUP BY state_code)"
+
+STATE_RANKING_SQL = (
+    LOADS_SQL
+    + f""", {STATE_NAMES_SQL},
+g AS (
+    SELECT state_code, avg(CAST(score AS DECIMAL(20,6))) AS m, {sql_rmean('score')} AS mean_score,
+           count(DISTINCT school_id) AS schools, min(score) AS mn, max(score) AS mx,
+           quantile_cont(score, 0.5) AS md
+    FROM school_years WHERE score IS NOT NULL GROUP BY state_code
+)
+SELECT g.state_code, n.state_name, mean_score, schools, {sql_round('mn')} AS min_score,
+       {sql_round('mx')} AS max_score, {sql_round('md')} AS median_score
+FROM g LEFT JOIN state_names n ON n.state_code = g.state_code
+ORDER BY m DESC, g.state_code NULLS FIRST LIMIT 10
+"""
+)
+
+TOP_COURSES_SQL = (
+    LOADS_SQL
+    + f"""
+SELECT course_name, mean_score, offerings, states, institutions, enrolled FROM (
+    SELECT course_name, avg(CAST(score AS DECIMAL(20,6))) AS m, {sql_rmean('score')} AS mean_score,
+           count(*) AS offerings, count(DISTINCT state_code) AS states,
+           count(DISTINCT institution_id) AS institutions, CAST(sum(enrolled) AS BIGINT) AS enrolled
+    FROM course_years WHERE score IS NOT NULL GROUP BY course_name HAVING count(*) >= 30
+) ORDER BY m DESC, course_name NULLS FIRST LIMIT 15
+"""
+)
+
+
+def _sql_year_means(years, table: str, keys: str) -> str:
+    cols = ", ".join(
+        f"{sql_rmean(f'CASE WHEN year = {y} THEN score END')} AS mean_{y}, "
+        f"avg(CASE WHEN year = {y} THEN CAST(score AS DECIMAL(20,6)) END) AS m{y}"
+        for y in years
+    )
+    return f"SELECT {keys}, {cols} FROM {table} WHERE score IS NOT NULL GROUP BY {keys}"
+
+
+def _sql_trend(first: str, last: str) -> str:
+    up, down, flat = TREND_LABELS
+    return (
+        f"CASE WHEN {last} > {first} THEN '{up}' WHEN {last} < {first} THEN '{down}' ELSE '{flat}' END"
+    )
+
+
+def _sql_change(first: str, last: str) -> str:
+    # Difference of exact decimal means, rounded half away from zero.
+    return f"CAST(round({last} - {first}, 3) AS DOUBLE)"
+
+
+STATE_TREND_SQL = (
+    LOADS_SQL
+    + f""", {STATE_NAMES_SQL},
+t AS ({_sql_year_means(SCHOOL_YEARS, 'school_years', 'state_code')})
+SELECT t.state_code, n.state_name, {", ".join(f"mean_{y}" for y in SCHOOL_YEARS)},
+       {_sql_change('CAST(m2017 AS DECIMAL(38,10))', 'CAST(m2023 AS DECIMAL(38,10))')} AS change,
+       {_sql_trend('m2017', 'm2023')} AS trend
+FROM t LEFT JOIN state_names n ON n.state_code = t.state_code
+WHERE m2017 IS NOT NULL AND m2023 IS NOT NULL
+ORDER BY change DESC, t.state_code NULLS FIRST
+"""
+)
+
+
+def _sql_category(name: str) -> str:
+    whens = []
+    for words, label in INSTITUTION_RULES:
+        cond = " OR ".join(f"upper({name}) LIKE '%{w}%'" for w in words)
+        whens.append(f"WHEN {cond} THEN '{label}'")
+    return f"CASE {' '.join(whens)} ELSE '{INSTITUTION_DEFAULT}' END"
+
+
+def _sql_mix_columns() -> str:
+    counts = ", ".join(
+        f"count(DISTINCT CASE WHEN cat = '{label}' THEN institution_id END) AS {p}_count"
+        for label, p in CATEGORY_PREFIXES
+    )
+    means = ", ".join(
+        f"COALESCE({sql_rmean(f'CASE WHEN cat = {chr(39)}{label}{chr(39)} THEN score END')}, 0.0) AS {p}_mean, "
+        f"COALESCE(avg(CASE WHEN cat = '{label}' THEN CAST(score AS DECIMAL(20,6)) END), 0) AS m_{p}"
+        for label, p in CATEGORY_PREFIXES
+    )
+    return counts + ", " + means
+
+
+INSTITUTION_MIX_SQL = (
+    LOADS_SQL
+    + f""", {STATE_NAMES_SQL},
+c AS (SELECT *, {_sql_category('institution_name')} AS cat FROM course_years WHERE score IS NOT NULL),
+g AS (SELECT state_code, {_sql_mix_columns()} FROM c GROUP BY state_code)
+SELECT g.state_code, n.state_name, federal_count, nonprofit_count, forprofit_count,
+       federal_mean, nonprofit_mean, forprofit_mean
+FROM g LEFT JOIN state_names n ON n.state_code = g.state_code
+ORDER BY m_federal DESC, m_nonprofit DESC, g.state_code NULLS FIRST LIMIT 20
+"""
+)
+
+
+def _sql_band(x: str) -> str:
+    whens = " ".join(f"WHEN {x} >= {b} THEN '{label}'" for b, label in QUALITY_BANDS)
+    return f"CASE {whens} ELSE '{QUALITY_DEFAULT}' END"
+
+
+SCHOOL_BANDS_SQL_CTE = f"""
+sch AS (
+    SELECT school_id, school_name, state_code, municipality, network,
+           count(DISTINCT year) AS years,
+           sum(CAST(round(score * 1000000) AS HUGEINT)) AS su, count(*) AS n,
+           avg(math_score) AS mean_math, avg(language_score) AS mean_language
+    FROM school_years WHERE score IS NOT NULL
+    GROUP BY school_id, school_name, state_code, municipality, network
+    HAVING count(DISTINCT year) >= 2
+),
+bands AS (
+    SELECT *, su / (n * 1000000.0) AS mean_score,
+           {_sql_band('su / (n * 1000000.0)')} AS band
+    FROM sch
+)"""
+
+SCHOOL_QUALITY_BANDS_SQL = (
+    LOADS_SQL
+    + ", "
+    + SCHOOL_BANDS_SQL_CTE
+    + """
+SELECT school_id, school_name, state_code, municipality, network, years, mean_score,
+       mean_math, mean_language, band FROM bands
+"""
+)
+
+# School means are su / (n * 10^6) with n <= 4; scaled by 12 (the least
+# common multiple of 1..4) every school mean is an exact integer count of
+# micro-units, so the group mean can be rounded with integer arithmetic.
+QUALITY_DISTRIBUTION_SQL = (
+    LOADS_SQL
+    + ", "
+    + SCHOOL_BANDS_SQL_CTE
+    + """,
+d AS (
+    SELECT state_code, municipality, band, count(*) AS schools,
+           sum(su * (12 // n)) AS t
+    FROM bands GROUP BY state_code, municipality, band
+)
+SELECT state_code, municipality, band, schools,
+       CAST(sign(t) * ((2 * abs(t) * 1000 + schools * 12 * 1000000) // (2 * schools * 12 * 1000000)) AS DOUBLE)
+           / 1000 AS mean_score
+FROM d
+ORDER BY t / (schools * 12.0) DESC, schools DESC, state_code NULLS FIRST, municipality NULLS FIRST, band
+"""
+)
