@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.plans import reports, warehouse
+from panelstats.plans import analytics, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources.store import Store
@@ -112,3 +112,116 @@ def quality_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 def school_quality_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     bands = reports.school_quality_bands(Inputs(spark, source_dir).school_years)
     return bands.drop("_sum", "_n")
+
+
+# ------------------------------------------------------------------ analyses
+# Each analysis runs on the loads planned from the raw tables of source_dir.
+
+
+def state_ranking_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.state_ranking_by_year(Inputs(spark, source_dir).school_years)
+
+
+def municipality_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.municipality_ranking(Inputs(spark, source_dir).school_years)
+
+
+def network_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.network_comparison(Inputs(spark, source_dir).school_years)
+
+
+def school_year_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.school_year_coverage(Inputs(spark, source_dir).school_years)
+
+
+def school_improvement_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.school_improvement_leaders(Inputs(spark, source_dir).school_years)
+
+
+def test_score_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.test_score_by_band(Inputs(spark, source_dir).school_years)
+
+
+def network_state_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.network_state_pivot(Inputs(spark, source_dir).school_years)
+
+
+def school_rank_in_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.school_rank_in_municipality(Inputs(spark, source_dir).school_years)
+
+
+def school_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.school_attribute_changes(Inputs(spark, source_dir).school_years)
+
+
+def municipality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.municipality_trend(Inputs(spark, source_dir).school_years)
+
+
+def institution_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.institution_scorecard(Inputs(spark, source_dir).course_years)
+
+
+def institution_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.institution_categories(Inputs(spark, source_dir).course_years)
+
+
+def course_area_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.course_area_trend(Inputs(spark, source_dir).course_years)
+
+
+def grade_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.grade_band_distribution(Inputs(spark, source_dir).course_years)
+
+
+def score_component_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.score_component_gap(Inputs(spark, source_dir).course_years)
+
+
+def participation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.participation_rate(Inputs(spark, source_dir).course_years)
+
+
+def area_participation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.area_participation(Inputs(spark, source_dir).course_years)
+
+
+def weighted_course_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.weighted_course_means(Inputs(spark, source_dir).course_years)
+
+
+def state_year_course_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.state_year_course_means(i.course_years, i.places)
+
+
+def course_state_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.course_state_ranking(i.course_years, i.places)
+
+
+def area_category_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.area_category_pivot(Inputs(spark, source_dir).course_years)
+
+
+def top_courses_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_courses_by_state(Inputs(spark, source_dir).course_years)
+
+
+def institution_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.institution_concentration(i.course_years, i.raw.course_rows)
+
+
+def delivery_mode_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.delivery_mode_comparison(Inputs(spark, source_dir).course_winners)
+
+
+def municipality_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.municipality_coverage(i.places, i.school_years, i.course_years)
+
+
+def state_education_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.state_education_profile(i.places, i.school_years, i.course_years, i.states)

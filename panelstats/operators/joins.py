@@ -62,3 +62,13 @@ def lookup_label(
     out_col = out_col or label
     one = dim.groupBy(F.col(key).alias("_key")).agg(F.min(label).alias(out_col))
     return df.join(one, df[key].eqNullSafe(one["_key"]), "left").drop("_key")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -63,11 +63,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9) + 0.0
+        return v + 0.0
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 9)
+        return float(v)
     return v
 
 
@@ -82,7 +82,19 @@ def rows_of_sql(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    return tuple(
+        (x is None, str(type(x)), (round(x, 6) if isinstance(x, float) else x) if x is not None else 0) for x in r
+    )
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def _same_row(g, e) -> bool:
+    return len(g) == len(e) and all(_same(a, b) for a, b in zip(g, e))
 
 
 def assert_same_rows(df, source_dir: str, sql: str, ordered: bool = False) -> None:
@@ -92,5 +104,5 @@ def assert_same_rows(df, source_dir: str, sql: str, ordered: bool = False) -> No
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
-    diffs = [(g, e) for g, e in zip(got, expected) if g != e]
+    diffs = [(g, e) for g, e in zip(got, expected) if not _same_row(g, e)]
     assert not diffs, diffs[:5]
