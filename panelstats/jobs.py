@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.plans import analytics, reports, warehouse
+from panelstats.plans import analytics, audits, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources.store import Store
@@ -225,3 +225,97 @@ def municipality_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def state_education_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return analytics.state_education_profile(i.places, i.school_years, i.course_years, i.states)
+
+
+# ------------------------------------------------------------------ audits
+
+
+def strip_footer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.strip_footer(Inputs(spark, source_dir).school_lines)
+
+
+def school_years_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.school_years_long(Inputs(spark, source_dir).school_long)
+
+
+def school_duplicate_losers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.school_duplicate_losers(Inputs(spark, source_dir).school_candidates)
+
+
+def school_drop_reasons(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store the school quarantine (line-years with their reason); count it."""
+    i = Inputs(spark, source_dir)
+    store = Store(spark, _location(spark, location))
+    quarantine = audits.school_drop_reasons(i.raw.school_rows, i.school_lines, i.school_long, i.school_winners)
+    store.write("school_quarantine", quarantine)
+    return audits.count_reasons(store.read("school_quarantine"))
+
+
+def course_drop_reasons(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store the course quarantine (raw rows with their reason); count it."""
+    i = Inputs(spark, source_dir)
+    store = Store(spark, _location(spark, location))
+    store.write("course_quarantine", audits.course_quarantine(i.raw.course_rows, i.course_winners))
+    return audits.count_reasons(store.read("course_quarantine"))
+
+
+def backfilled_school_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.backfilled_school_years(i.school_lines, i.school_winners)
+
+
+def multi_campus_offerings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.multi_campus_offerings(Inputs(spark, source_dir).course_graded)
+
+
+def truncated_area_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.truncated_area_collisions(Inputs(spark, source_dir).raw.course_rows)
+
+
+def late_course_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.late_course_rows(i.raw.course_rows, i.raw.release_files, i.course_winners)
+
+
+def exact_repeat_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.exact_repeat_lines(Inputs(spark, source_dir).raw.course_rows)
+
+
+def typed_course_staging(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store every raw course row parsed to stored types; return the table."""
+    store = Store(spark, _location(spark, location))
+    store.write("course_staging", audits.typed_course_staging(Inputs(spark, source_dir).raw.course_rows))
+    return store.read("course_staging")
+
+
+def metric_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.metric_parse_audit(i.school_lines, i.raw.course_rows)
+
+
+def unknown_state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.unknown_state_codes(i.school_lines, i.raw.course_rows, i.school_winners, i.course_winners, i.states)
+
+
+def state_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.state_code_variants(i.school_lines, i.raw.course_rows, i.states)
+
+
+def keys_lost_to_missing_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.keys_lost_to_missing_place(i.school_candidates, i.course_typed)
+
+
+def integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.integrity_checks(i.places, i.school_years, i.course_years)
+
+
+def course_offerings_by_campus(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store the campus-level offerings table; return it."""
+    store = Store(spark, _location(spark, location))
+    table = warehouse.loads.course_offerings_by_campus(Inputs(spark, source_dir).raw.course_rows)
+    store.write("course_offerings_by_campus", table)
+    return store.read("course_offerings_by_campus")
