@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelstats.plans import analytics, audits, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
+from panelstats.sources import csv_lines
 from panelstats.sources.store import Store
 
 
@@ -319,3 +320,30 @@ def course_offerings_by_campus(spark: SparkSession, source_dir: str, location: s
     table = warehouse.loads.course_offerings_by_campus(Inputs(spark, source_dir).raw.course_rows)
     store.write("course_offerings_by_campus", table)
     return store.read("course_offerings_by_campus")
+
+
+# ------------------------------------------------------------------ raw CSV
+
+
+def conform_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_lines.conform_headers(Inputs(spark, source_dir).raw.course_lines)
+
+
+def ingest_course_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_lines.ingest(Inputs(spark, source_dir).raw.course_lines).drop("line_id")
+
+
+def malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_lines.malformed_lines(Inputs(spark, source_dir).raw.course_lines)
+
+
+def load_course_years_from_csv(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Ingest raw CSV course files, load course_years from them and store it."""
+    i = Inputs(spark, source_dir)
+    store = Store(spark, _location(spark, location))
+    aligned = csv_lines.ingest(i.raw.course_lines)
+    table = warehouse.durable(warehouse.loads.course_years_from_lines(aligned, i.raw.release_files))
+    warehouse.check_states(table, i.states, "course_years")
+    warehouse.check_keys(table, "course_years")
+    store.write("course_years", table)
+    return warehouse.read_table(store, "course_years")

@@ -198,9 +198,9 @@ def course_graded(course_rows: DataFrame) -> DataFrame:
     return kept
 
 
-def course_typed(rows: DataFrame) -> DataFrame:
+def course_typed(rows: DataFrame, keep=("row_id", "source_file", "line_no", "delivery_mode")) -> DataFrame:
     """Parse course text into the stored types, keeping ordinals alongside."""
-    extra = [c for c in ("row_id", "source_file", "line_no", "delivery_mode") if c in rows.columns]
+    extra = [c for c in keep if c in rows.columns]
     return rows.select(
         *extra,
         F.col("institution_name"),
@@ -234,6 +234,19 @@ def course_winners_from_raw(course_rows: DataFrame) -> DataFrame:
     return course_winners(course_typed(course_graded(course_rows)))
 
 
+def course_years_from_lines(aligned: DataFrame, release_files: DataFrame) -> DataFrame:
+    """Course offerings loaded straight from aligned raw CSV lines.
+
+    Lines are ordered by their file's release year, then file name, then
+    line number; that order decides which row of a key is kept.
+    """
+    years = release_files.select("file_name", F.col("release_year").alias("_release_year"))
+    rows = aligned.join(years, "file_name", "left")
+    typed = course_typed(course_graded(rows), keep=("_release_year", "file_name", "line_no", "delivery_mode"))
+    winners = course_winners(typed, order=("_release_year", "file_name", "line_no"))
+    return course_years_from_winners(winners)
+
+
 def course_years(course_rows: DataFrame) -> DataFrame:
     """The stored course offerings, as a lazy plan."""
     return course_years_from_winners(course_winners_from_raw(course_rows))
