@@ -34,10 +34,6 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# An optionally signed decimal with an optional exponent. Anything else
-# (``1d``, ``0x1p3``, ``inf``, ``1_000``) is junk and parses to NULL.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -57,17 +53,28 @@ def null_if_missing(c: Column | str) -> Column:
     return F.when(~is_missing(c), c)
 
 
+# An optionally signed decimal with an optional exponent, with optional white
+# space around it; group 1 is the number. Anything else (``1d``, ``0x1p3``,
+# ``inf``, ``1_000``) is junk and parses to NULL.
+_PADDED_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
 def _number_text(c: Column, comma_as_dot: bool) -> Column:
+    """The number inside the text, or '' when the text is not one.
+
+    No missing token looks like a number, so a single pattern both checks
+    the text and strips the white space around it.
+    """
     text = F.translate(c, ",", ".") if comma_as_dot else c
-    text = F.regexp_replace(text, _EDGE_SPACE, "")
-    return F.when(~is_missing(c) & text.rlike(NUMBER_PATTERN), text)
+    return F.regexp_extract(text, _PADDED_NUMBER, 1)
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
     """Parse a number written with a decimal comma (``5,4``) or dot (``5.4``).
 
     Every comma becomes a dot, so ``1.234,5`` is junk and gives NULL rather
-    than a silently wrong thousand-separated value.
+    than a silently wrong thousand-separated value. Missing tokens and junk
+    give NULL.
     """
     return _number_text(_col(c), True).try_cast("double")
 

@@ -89,7 +89,7 @@ def refresh_all(spark: SparkSession, source_dir: str, location: str | None = Non
 
 def state_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return reports.state_ranking(i.school_years, i.places)
+    return reports.state_ranking(i.school_years, i.states)
 
 
 def top_courses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,12 +98,12 @@ def top_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return reports.state_trend(i.school_years, i.places)
+    return reports.state_trend(i.school_years, i.states)
 
 
 def institution_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return reports.institution_mix(i.course_years, i.places)
+    return reports.institution_mix(i.course_years, i.states)
 
 
 def quality_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,12 +193,12 @@ def weighted_course_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_year_course_means(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return analytics.state_year_course_means(i.course_years, i.places)
+    return analytics.state_year_course_means(i.course_years, i.states)
 
 
 def course_state_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return analytics.course_state_ranking(i.course_years, i.places)
+    return analytics.course_state_ranking(i.course_years, i.states)
 
 
 def area_category_pivot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,39 +19,29 @@ def strip_footer(
     line_col: str = "line_no",
     footer_file_col: str = "file_name",
     footer_rows_col: str = "footer_rows",
-    tie_col: str | None = "row_id",
 ) -> DataFrame:
     """Drop, per file, the ``footer_rows`` lines with the highest line number.
 
     ``footers`` lists files with their footer size; unlisted files keep every
-    line. Footer lines are found with a top-N per file: Spark limits each
-    input partition to the N highest lines before the shuffle
-    (``WindowGroupLimit``), so a large file never lands in one task. The few
-    footer lines found are then removed with an anti-join.
+    line. A file's footer starts after its highest line number minus the
+    footer size (line numbers are unique within a file). The highest line
+    per file comes from a grouped maximum, reduced in every partition before
+    the shuffle, so a large file never lands in one task; the per-file
+    result has one row per file.
     """
     sizes = footers.select(
         F.col(footer_file_col).alias("_file"),
         F.coalesce(F.col(footer_rows_col), F.lit(0)).alias("_footer"),
     )
-    # The per-file limit must be a literal for the partial top-N; take the
-    # largest footer size from the tiny manifest, then trim per file.
-    largest = sizes.agg(F.max("_footer")).first()[0] or 0
-    if largest <= 0:
-        return lines
-    order = [F.col(line_col).desc()]
-    if tie_col:
-        order.append(F.col(tie_col).desc())
-    w = Window.partitionBy(file_col).orderBy(*order)
-    keys = [file_col, line_col] + ([tie_col] if tie_col else [])
-    tail = (
-        lines.select(*keys)
-        .withColumn("_from_end", F.row_number().over(w))
-        .where(F.col("_from_end") <= largest)
-        .join(sizes, F.col(file_col) == F.col("_file"))
-        .where(F.col("_from_end") <= F.col("_footer"))
-        .select(*keys)
+    last = lines.groupBy(F.col(file_col).alias("_file")).agg(F.max(line_col).alias("_last"))
+    cut = last.join(sizes, "_file", "left").select(
+        "_file", (F.col("_last") - F.coalesce(F.col("_footer"), F.lit(0))).alias("_cut")
+    )
+    return (
+        lines.join(cut, F.col(file_col) == F.col("_file"), "left")
+        .where(F.col(line_col) <= F.col("_cut"))
+        .drop("_file", "_cut")
     )
-    return lines.join(tail, keys, "left_anti")
 
 
 def unpivot_periods(

@@ -26,11 +26,12 @@ from panelstats.functions.labels import (
     trend,
 )
 from panelstats.functions.parsing import canonical_code
-from panelstats.operators.joins import checked_dictionary, join_null_safe, lookup_label
+from panelstats.operators.joins import checked_dictionary, join_null_safe
 from panelstats.operators.stats import exact_median, pivot_mean, rank_within, top_k
 from panelstats.plans.loads import LOADS_SQL
 from panelstats.plans.reports import (
     STATE_NAMES_SQL,
+    _state_name,
     _sql_band,
     _sql_category,
     _sql_trend,
@@ -370,7 +371,7 @@ def state_year_course_means(course_years: DataFrame, places: DataFrame, years=CO
         *pivot_mean("year", years, "score", [f"_m{y}" for y in years]),
         _count().alias("offerings"),
     )
-    return lookup_label(means, places, "state_code", "state_name").select(
+    return _state_name(means, places).select(
         "state_code", "state_name", *[round_exact(f"_m{y}").alias(f"mean_{y}") for y in years], "offerings"
     )
 
@@ -386,7 +387,7 @@ def course_state_ranking(course_years: DataFrame, places: DataFrame, k: int = 10
     )
     best = top_k(stats, [F.col("_mean").desc(), F.col("state_code")], k)
     return (
-        lookup_label(best, places, "state_code", "state_name")
+        _state_name(best, places)
         .orderBy(F.col("_mean").desc(), F.col("state_code"))
         .select(
             "state_code",

@@ -192,10 +192,11 @@ def school_years(school_rows: DataFrame, release_files: DataFrame) -> DataFrame:
 
 def course_graded(course_rows: DataFrame) -> DataFrame:
     """Rows with a grade and every required value present."""
-    kept = drop_sentinel(course_rows, "enade_band", NO_GRADE)
+    present = None
     for c in COURSE_REQUIRED:
-        kept = kept.where(~is_missing(c))
-    return kept
+        cond = ~is_missing(c)
+        present = cond if present is None else present & cond
+    return drop_sentinel(course_rows, "enade_band", NO_GRADE).where(present)
 
 
 def course_typed(rows: DataFrame, keep=("row_id", "source_file", "line_no", "delivery_mode")) -> DataFrame:
@@ -338,11 +339,10 @@ LOADS_SQL = f"""
 WITH
 school_footer AS (
     SELECT row_id FROM (
-        SELECT s.row_id,
-               row_number() OVER (PARTITION BY s.source_file ORDER BY s.line_no DESC, s.row_id DESC) AS k,
-               COALESCE(r.footer_rows, 0) AS f
+        SELECT s.row_id, s.line_no,
+               max(s.line_no) OVER (PARTITION BY s.source_file) - COALESCE(r.footer_rows, 0) AS cut
         FROM school_rows s LEFT JOIN release_files r ON r.file_name = s.source_file
-    ) WHERE k <= f
+    ) WHERE line_no > cut
 ),
 school_lines AS (
     SELECT * FROM school_rows WHERE row_id NOT IN (SELECT row_id FROM school_footer)

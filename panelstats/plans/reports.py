@@ -28,7 +28,7 @@ from panelstats.functions.labels import (
     round_half_up,
     trend,
 )
-from panelstats.operators.joins import lookup_label
+from panelstats.operators.joins import lookup_label, with_state_name
 from panelstats.operators.stats import exact_median, pivot_mean, rank_within, top_k
 from panelstats.plans.loads import LOADS_SQL
 from panelstats.sources.tables import SCHOOL_YEARS
@@ -41,6 +41,16 @@ def _scored(df: DataFrame) -> DataFrame:
 
 
 def _state_name(df: DataFrame, places: DataFrame) -> DataFrame:
+    """Label each raw state code with its name.
+
+    ``places`` is either the places dimension (one name per raw code) or the
+    27-row state dictionary (matched on the trimmed, upper-cased code). Both
+    give the same names for codes of stored facts, because places is built
+    from those facts with that dictionary; the dictionary is much cheaper
+    when the facts are planned from raw files.
+    """
+    if "municipality" not in places.columns:
+        return with_state_name(df, places)
     return lookup_label(df, places, "state_code", "state_name")
 
 

@@ -16,6 +16,7 @@ reader through Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 SCHOOL_YEARS = (2017, 2019, 2021, 2023)
 SCHOOL_METRICS = ("score", "math", "language", "standard")
@@ -23,13 +24,81 @@ SCHOOL_METRICS = ("score", "math", "language", "standard")
 RAW_TABLES = ("school_rows", "course_rows", "course_lines", "release_files", "state_codes")
 
 
+def _text(*names: str) -> list[T.StructField]:
+    return [T.StructField(n, T.StringType()) for n in names]
+
+
+# Declared schemas of the raw tables: reading with them skips schema
+# inference on the driver and fixes the types whatever the files say.
+RAW_SCHEMAS = {
+    "school_rows": T.StructType(
+        [
+            T.StructField("row_id", T.LongType()),
+            T.StructField("source_file", T.StringType()),
+            T.StructField("line_no", T.IntegerType()),
+            *_text("school_code", "school_name", "network", "state_code", "municipality"),
+            *_text(*[f"{m}_{y}" for y in SCHOOL_YEARS for m in SCHOOL_METRICS]),
+        ]
+    ),
+    "course_rows": T.StructType(
+        [
+            T.StructField("row_id", T.LongType()),
+            T.StructField("source_file", T.StringType()),
+            T.StructField("line_no", T.IntegerType()),
+            *_text(
+                "year",
+                "institution_code",
+                "institution_name",
+                "institution_abbr",
+                "course_code",
+                "assessment_area",
+                "course_municipality",
+                "state_code",
+                "enrolled_count",
+                "participant_count",
+                "fg_raw",
+                "fg_std",
+                "ce_raw",
+                "ce_std",
+                "enade_continuous",
+                "enade_band",
+                "delivery_mode",
+            ),
+        ]
+    ),
+    "course_lines": T.StructType(
+        [
+            T.StructField("line_id", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.IntegerType()),
+            T.StructField("raw", T.BinaryType()),
+        ]
+    ),
+    "release_files": T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("release_year", T.IntegerType()),
+            T.StructField("received_at", T.TimestampNTZType()),
+            T.StructField("encoding", T.StringType()),
+            T.StructField("separator", T.StringType()),
+            T.StructField("footer_rows", T.IntegerType()),
+        ]
+    ),
+    "state_codes": T.StructType(_text("state_code", "state_name")),
+}
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Lazy scan of one raw table under ``source_dir``."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Lazy scan of one raw table under ``source_dir`` with its declared schema."""
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(table_path(source_dir, name))
 
 
 class Sources:
@@ -38,8 +107,11 @@ class Sources:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_raw(self.spark, self.source_dir, name)
+            if name not in self._scans:
+                self._scans[name] = read_raw(self.spark, self.source_dir, name)
+            return self._scans[name]
         raise AttributeError(name)
