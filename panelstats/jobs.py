@@ -14,6 +14,7 @@ from panelstats.plans import analytics, audits, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources import csv_lines
+from panelstats.streaming import loads as streams
 from panelstats.sources.store import Store
 
 
@@ -347,3 +348,55 @@ def load_course_years_from_csv(spark: SparkSession, source_dir: str, location: s
     warehouse.check_keys(table, "course_years")
     store.write("course_years", table)
     return warehouse.read_table(store, "course_years")
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_location(spark: SparkSession, name: str, source_dir: str, location: str | None) -> str:
+    """State and checkpoint folder of one stream over one source folder.
+
+    Rerunning a stream over the same folder resumes from its checkpoint, so
+    the result is stable and never holds duplicates.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return f"{_location(spark, location)}/streams/{name}/{tag}"
+
+
+def stream_course_years(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Stream raw course rows into course_years with keep-first across batches."""
+    i = Inputs(spark, source_dir)
+    loc = _stream_location(spark, "course_years", source_dir, location)
+    return streams.stream_course_years(spark, source_dir, i.states, loc)
+
+
+def stream_state_course_means(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Running per-state offerings and mean grade of the streamed course load."""
+    i = Inputs(spark, source_dir)
+    loc = _stream_location(spark, "course_years", source_dir, location)
+    streams.stream_course_years(spark, source_dir, i.states, loc)
+    return streams.state_course_means(spark, loc)
+
+
+def stream_school_years(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Stream school result lines into school_years, holding footers back."""
+    i = Inputs(spark, source_dir)
+    loc = _stream_location(spark, "school_years", source_dir, location)
+    return streams.stream_school_years(spark, source_dir, i.raw.release_files, loc)
+
+
+def stream_course_lines(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Stream raw course CSV lines into aligned text rows."""
+    loc = _stream_location(spark, "course_lines", source_dir, location)
+    return streams.stream_course_lines(spark, source_dir, loc)
+
+
+def stream_file_arrivals(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Process delivered files once each, in arrival order, into a ledger."""
+    i = Inputs(spark, source_dir)
+    loc = _stream_location(spark, "file_arrivals", source_dir, location)
+    return streams.stream_file_arrivals(
+        spark, source_dir, i.raw.school_rows, i.raw.course_rows, i.raw.course_lines, loc
+    )
