@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.plans import analytics, audits, reports, warehouse
+from panelstats.plans import analytics, audits, estimates, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources import csv_lines
@@ -400,3 +400,31 @@ def stream_file_arrivals(spark: SparkSession, source_dir: str, location: str | N
     return streams.stream_file_arrivals(
         spark, source_dir, i.raw.school_rows, i.raw.course_rows, i.raw.course_lines, loc
     )
+
+
+# ------------------------------------------------------------------ estimates
+
+
+def approx_state_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_state_median(Inputs(spark, source_dir).school_years)
+
+
+def approx_area_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_area_quartiles(Inputs(spark, source_dir).course_years)
+
+
+def approx_distinct_schools(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return estimates.approx_distinct_schools(i.school_lines, i.raw.course_rows, i.states)
+
+
+def approx_top_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_areas(Inputs(spark, source_dir).raw.course_rows)
+
+
+def stratified_school_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.stratified_school_sample(Inputs(spark, source_dir).school_years)
+
+
+def score_component_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.score_component_weights(Inputs(spark, source_dir).course_years)
