@@ -428,3 +428,21 @@ def stratified_school_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_component_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.score_component_weights(Inputs(spark, source_dir).course_years)
+
+
+# ------------------------------------------------------------------ merges
+
+
+def merge_course_release(
+    spark: SparkSession, source_dir: str, location: str | None = None, file_name: str | None = None
+) -> DataFrame:
+    """Merge a course release (by default the newest delivered) into stored tables.
+
+    The stored tables must exist (a full refresh made them). Returns the
+    stored course_years after the merge.
+    """
+    i = Inputs(spark, source_dir)
+    name = file_name or warehouse.newest_release(i.raw.release_files)
+    if name is None:
+        raise warehouse.LoadError("no course release delivered")
+    return warehouse.merge_course_release(spark, i, _location(spark, location), name)

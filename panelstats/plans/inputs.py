@@ -17,9 +17,13 @@ class Inputs:
     per instance so that reports sharing a load share its plan.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, raw: Sources | None = None):
         self.spark = spark
-        self.raw = Sources(spark, source_dir)
+        self.raw = raw or Sources(spark, source_dir)
+
+    def replacing(self, **frames: DataFrame) -> "Inputs":
+        """Fresh plans over the same raw tables, with some tables replaced."""
+        return Inputs(self.spark, self.raw.source_dir, self.raw.replacing(**frames))
 
     @cached_property
     def states(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.operators.checks import foreign_key_violations, primary_key_violations
+from panelstats.operators.joins import join_null_safe
 from panelstats.plans import loads, reports
 from panelstats.plans.inputs import Inputs
 from panelstats.session import durable
@@ -242,3 +243,66 @@ def refresh_all(spark: SparkSession, inputs: Inputs, location: str) -> DataFrame
     return tables.select(
         F.col("table_name").alias("name"), F.lit("table").alias("kind"), "rows"
     ).unionByName(exported.select(F.col("report").alias("name"), F.lit("report").alias("kind"), "rows"))
+
+
+# ------------------------------------------------------------ incremental merge
+
+COURSE_RESULTS = "course_results"
+
+
+class MissingTables(LookupError):
+    """Raised when a merge finds no stored tables to merge into."""
+
+
+def newest_release(release_files: DataFrame, kind: str = COURSE_RESULTS) -> str | None:
+    """Name of the file of ``kind`` received last (ties by file name)."""
+    row = (
+        release_files.where(F.col("kind") == kind)
+        .orderBy(F.desc_nulls_last("received_at"), F.desc("file_name"))
+        .select("file_name")
+        .first()
+    )
+    return row["file_name"] if row else None
+
+
+def merge_course_release(spark: SparkSession, inputs: Inputs, location: str, file_name: str) -> DataFrame:
+    """Upsert one delivered course file into the stored tables.
+
+    The stored ledger holds the first row of every course key, including
+    keys whose first row had no municipality and so never reached
+    course_years. A key already in the ledger keeps its row; a new key takes
+    the file's first qualifying row, exactly as a full load over all files
+    would. Only the year partitions the file touches are rewritten, and
+    places gains the new (state, municipality) pairs.
+
+    Every rewritten partition is recomputed from the ledger, so running the
+    merge again, or after it was stopped part-way, ends with the same tables.
+    """
+    store = Store(spark, location)
+    for table in ("places", "course_years", COURSE_LEDGER):
+        if not store.exists(table):
+            raise MissingTables(f"{table} is not stored under {location}; run a full refresh first")
+    schema = loads.COURSE_YEARS_SCHEMA
+    keys = list(loads.COURSE_KEY)
+
+    rows = inputs.raw.course_rows.where(F.col("source_file") == F.lit(file_name))
+    winners = durable(loads.project(loads.course_winners_from_raw(rows), schema))
+    check_states(winners, inputs.states, "course_years")
+    ledger = read_table(store, COURSE_LEDGER)
+    fresh = durable(join_null_safe(winners, ledger.select(*keys), keys, "left_anti"))
+
+    # The dimension goes first, so stored facts never lack their place.
+    new_pairs = loads.places_from_pairs(loads.distinct_keys(fresh, loads.PLACE_KEYS), inputs.states)
+    places = durable(read_table(store, "places").unionByName(new_pairs).distinct())
+    check_keys(places, "places")
+    store.write("places", places)
+
+    years = winners.select("year").distinct()
+    ledger_parts = durable(ledger.join(years, "year", "left_semi").unionByName(fresh))
+    check_keys(ledger_parts, "course_years")
+    store.replace_partitions(COURSE_LEDGER, ledger_parts)
+
+    table_parts = durable(loads.course_years_from_winners(read_table(store, COURSE_LEDGER).join(years, "year", "left_semi")))
+    check_places(table_parts, read_table(store, "places"), "course_years")
+    store.replace_partitions("course_years", table_parts)
+    return read_table(store, "course_years")

@@ -109,6 +109,13 @@ class Sources:
         self.source_dir = source_dir
         self._scans: dict[str, DataFrame] = {}
 
+    def replacing(self, **frames: DataFrame) -> "Sources":
+        """The same folder with some raw tables replaced by the given frames."""
+        out = Sources(self.spark, self.source_dir)
+        out._scans.update(self._scans)
+        out._scans.update(frames)
+        return out
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             if name not in self._scans:
