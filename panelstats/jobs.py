@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.plans import analytics, audits, estimates, reports, warehouse
+from panelstats.plans import analytics, audits, estimates, linking, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources import csv_lines
@@ -446,3 +446,17 @@ def merge_course_release(
     if name is None:
         raise warehouse.LoadError("no course release delivered")
     return warehouse.merge_course_release(spark, i, _location(spark, location), name)
+
+
+# ------------------------------------------------------------------ linking
+
+
+def institution_name_grouping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spelling variants of institution names per code, from rows and raw lines."""
+    i = Inputs(spark, source_dir)
+    return linking.institution_name_grouping(i.raw.course_rows, csv_lines.ingest(i.raw.course_lines))
+
+
+def school_identity_linking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each delivered school line with the identity of its school."""
+    return linking.school_identity_linking(Inputs(spark, source_dir).school_lines)
