@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.plans import analytics, audits, estimates, linking, reports, warehouse
+from panelstats.plans import analytics, audits, estimates, linking, models, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources import csv_lines
@@ -460,3 +460,21 @@ def institution_name_grouping(spark: SparkSession, source_dir: str) -> DataFrame
 def school_identity_linking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivered school line with the identity of its school."""
     return linking.school_identity_linking(Inputs(spark, source_dir).school_lines)
+
+
+# ------------------------------------------------------------------ models
+
+
+def school_score_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-year score forecast per school from its earlier years."""
+    return models.school_score_forecast(Inputs(spark, source_dir).school_years)
+
+
+def grade_band_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted grade band per graded offering from its exam parts."""
+    return models.grade_band_classifier(Inputs(spark, source_dir).course_years)
+
+
+def school_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile (k-means cluster) of every scored school."""
+    return models.school_profile_clusters(Inputs(spark, source_dir).school_years)
