@@ -15,10 +15,14 @@ STATE_TABLE_LIMIT = 1000
 
 
 def checked_dictionary(mapping: DataFrame, limit: int = STATE_TABLE_LIMIT) -> DataFrame:
-    """Broadcast a small dictionary after proving its size."""
-    n = mapping.count()
-    if n > limit:
-        raise ValueError(f"dictionary has {n} rows, more than the {limit} allowed for broadcast")
+    """Mark a dictionary for broadcast once its size is proven small.
+
+    The count reads at most ``limit + 1`` rows. A larger mapping is returned
+    without the hint, so the join that uses it shuffles both sides on the
+    key instead of copying an unbounded table to every executor.
+    """
+    if mapping.limit(limit + 1).count() > limit:
+        return mapping
     return F.broadcast(mapping)
 
 
