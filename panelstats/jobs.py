@@ -197,6 +197,11 @@ def state_year_course_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.state_year_course_means(i.course_years, i.states)
 
 
+def course_state_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.course_state_trend(i.course_years, i.states)
+
+
 def course_state_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return analytics.course_state_ranking(i.course_years, i.states)

@@ -34,8 +34,11 @@ from panelstats.plans.reports import (
     _state_name,
     _sql_band,
     _sql_category,
+    _sql_change,
     _sql_trend,
+    _sql_year_means,
     institution_category,
+    state_trend,
     sql_rmean,
     sql_round,
 )
@@ -376,6 +379,16 @@ def state_year_course_means(course_years: DataFrame, places: DataFrame, years=CO
     )
 
 
+def course_state_trend(course_years: DataFrame, places: DataFrame, years=COURSE_YEARS) -> DataFrame:
+    """Mean course grade per state and exam year, with the change and its
+    direction from the first to the last year.
+
+    The course counterpart of the school state trend: the same plan over
+    graded offerings, for states graded in both end years.
+    """
+    return state_trend(course_years, places, years)
+
+
 def course_state_ranking(course_years: DataFrame, places: DataFrame, k: int = 10) -> DataFrame:
     """Best states by mean grade, with institution count, range and median."""
     stats = _scored(course_years).groupBy("state_code").agg(
@@ -716,6 +729,19 @@ SELECT g.state_code, n.state_name, mean_2021, mean_2022, mean_2023, offerings FR
 """
 )
 
+COURSE_STATE_TREND_SQL = _q(
+    f""", {STATE_NAMES_SQL},
+t AS ({_sql_year_means(COURSE_YEARS, 'course_years', 'state_code')})
+SELECT t.state_code, n.state_name, {", ".join(f"mean_{y}" for y in COURSE_YEARS)},
+       {_sql_change(f'CAST(m{COURSE_YEARS[0]} AS DECIMAL(38,10))', f'CAST(m{COURSE_YEARS[-1]} AS DECIMAL(38,10))')}
+           AS change,
+       {_sql_trend(f'm{COURSE_YEARS[0]}', f'm{COURSE_YEARS[-1]}')} AS trend
+FROM t LEFT JOIN state_names n ON n.state_code = t.state_code
+WHERE m{COURSE_YEARS[0]} IS NOT NULL AND m{COURSE_YEARS[-1]} IS NOT NULL
+ORDER BY change DESC, t.state_code NULLS FIRST
+"""
+)
+
 COURSE_STATE_RANKING_SQL = _q(
     f""", {STATE_NAMES_SQL},
 g AS (

@@ -33,7 +33,7 @@ UNORDERED = [
     "municipality_coverage",
     "state_education_profile",
 ]
-ORDERED = ["municipality_ranking", "school_improvement_leaders", "course_state_ranking"]
+ORDERED = ["municipality_ranking", "school_improvement_leaders", "course_state_ranking", "course_state_trend"]
 
 
 @pytest.mark.parametrize("name", UNORDERED + ORDERED)
