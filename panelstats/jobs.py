@@ -160,6 +160,10 @@ def municipality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.municipality_trend(Inputs(spark, source_dir).school_years)
 
 
+def school_score_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.school_score_volatility(Inputs(spark, source_dir).school_years)
+
+
 def institution_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.institution_scorecard(Inputs(spark, source_dir).course_years)
 

@@ -258,6 +258,59 @@ def municipality_trend(school_years: DataFrame, years=SCHOOL_YEARS) -> DataFrame
     )
 
 
+def school_score_volatility(school_years: DataFrame, min_years: int = 2) -> DataFrame:
+    """How much each school's score swings across assessment years, against
+    the typical swing of its network.
+
+    Schools scored in at least ``min_years`` years get the sample standard
+    deviation of their scores (``score_spread``); ``network_spread`` is the
+    mean spread of schools in the same network, taken from each school's
+    latest row, and ``above_network`` flags schools that swing more. Both
+    steps are grouped aggregates; the per-network means are one row per
+    network, joined back to the schools.
+    """
+    latest = F.max_by(F.struct("network", "state_code"), F.col("year"))
+    per_school = (
+        _scored(school_years)
+        .groupBy("school_id")
+        .agg(
+            latest.alias("_latest"),
+            _count().alias("scored_years"),
+            mean_rounded("score").alias("mean_score"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.stddev_samp("score").alias("score_spread"),
+        )
+        .where(F.col("scored_years") >= min_years)
+        .select(
+            "school_id",
+            F.col("_latest.state_code").alias("state_code"),
+            F.col("_latest.network").alias("network"),
+            "scored_years",
+            "mean_score",
+            "min_score",
+            "max_score",
+            "score_spread",
+        )
+    )
+    per_network = per_school.groupBy(F.col("network").alias("_network")).agg(
+        F.avg("score_spread").alias("network_spread")
+    )
+    joined = per_school.join(per_network, per_school["network"].eqNullSafe(per_network["_network"]))
+    return joined.select(
+        "school_id",
+        "state_code",
+        "network",
+        F.col("scored_years").cast("bigint").alias("scored_years"),
+        "mean_score",
+        "min_score",
+        "max_score",
+        "score_spread",
+        "network_spread",
+        (F.col("score_spread") > F.col("network_spread")).alias("above_network"),
+    )
+
+
 # ------------------------------------------------------------- course tables
 
 
@@ -643,6 +696,23 @@ WHERE m2017 IS NOT NULL AND m2023 IS NOT NULL
 """
 )
 
+SCHOOL_SCORE_VOLATILITY_SQL = _q(
+    f"""
+, per_school AS (
+    SELECT school_id, first(state_code ORDER BY year DESC) AS state_code,
+           first(network ORDER BY year DESC) AS network, count(*) AS scored_years,
+           {sql_rmean('score')} AS mean_score, min(score) AS min_score, max(score) AS max_score,
+           stddev_samp(score) AS score_spread
+    FROM school_years WHERE score IS NOT NULL GROUP BY school_id HAVING count(*) >= 2
+), per_network AS (
+    SELECT network, avg(score_spread) AS network_spread FROM per_school GROUP BY network
+)
+SELECT s.school_id, s.state_code, s.network, s.scored_years, s.mean_score, s.min_score, s.max_score,
+       s.score_spread, n.network_spread, s.score_spread > n.network_spread AS above_network
+FROM per_school s JOIN per_network n ON s.network IS NOT DISTINCT FROM n.network
+"""
+)
+
 INSTITUTION_SCORECARD_SQL = _q(
     f"""
 SELECT institution_id, institution_name, {_sql_category('institution_name')} AS category, offerings, scored,

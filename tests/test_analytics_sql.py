@@ -17,6 +17,7 @@ UNORDERED = [
     "school_rank_in_municipality",
     "school_attribute_changes",
     "municipality_trend",
+    "school_score_volatility",
     "institution_scorecard",
     "institution_categories",
     "course_area_trend",

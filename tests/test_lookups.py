@@ -6,6 +6,7 @@ from panelstats.operators.joins import checked_dictionary
 
 
 def test_small_dictionary_is_broadcast_and_large_one_is_not(spark):
+    # Made-up dictionary and fact rows, with an unknown and a NULL code.
     mapping = spark.createDataFrame([("SP", "São Paulo"), ("RJ", "Rio de Janeiro"), ("MG", "Minas Gerais")],
                                     "state_code string, state_name string")
     facts = spark.createDataFrame([("SP", 1), ("MG", 2), ("XX", 3), (None, 4)], "state_code string, n int")
