@@ -201,6 +201,10 @@ def state_year_course_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.state_year_course_means(i.course_years, i.states)
 
 
+def area_grade_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.area_grade_shift(Inputs(spark, source_dir).course_years)
+
+
 def course_state_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return analytics.course_state_trend(i.course_years, i.states)

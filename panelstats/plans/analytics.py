@@ -432,6 +432,42 @@ def state_year_course_means(course_years: DataFrame, places: DataFrame, years=CO
     )
 
 
+def area_grade_shift(course_years: DataFrame) -> DataFrame:
+    """Grade band movements per assessment area between consecutive cycles.
+
+    For each institution and area, every graded offering with a known exam
+    year is paired with the same institution's previous such offering of
+    that area (an offering without a year has no place in the sequence). Per area the
+    job counts those transitions, how many moved up, down or kept their
+    band, their shares, and the mean band change. The window runs per
+    (institution, area), whose rows are one per exam year, so no window
+    partition grows with the data.
+    """
+    w = Window.partitionBy("institution_id", "course_name").orderBy("year")
+    pairs = (
+        course_years.where(F.col("grade").isNotNull() & F.col("year").isNotNull())
+        .select("course_name", "grade", F.lag("grade").over(w).alias("_prev"))
+        .where(F.col("_prev").isNotNull())
+    )
+    per_area = pairs.groupBy("course_name").agg(
+        _count().alias("transitions"),
+        F.count(F.when(F.col("grade") > F.col("_prev"), 1)).alias("moved_up"),
+        F.count(F.when(F.col("grade") < F.col("_prev"), 1)).alias("moved_down"),
+        F.count(F.when(F.col("grade") == F.col("_prev"), 1)).alias("unchanged"),
+        F.sum(F.col("grade") - F.col("_prev")).cast("bigint").alias("_change"),
+    )
+    return per_area.select(
+        "course_name",
+        "transitions",
+        "moved_up",
+        "moved_down",
+        "unchanged",
+        _rounded_sum_ratio("moved_up", "transitions", 4).alias("share_up"),
+        _rounded_sum_ratio("moved_down", "transitions", 4).alias("share_down"),
+        _rounded_sum_ratio("_change", "transitions", 3).alias("mean_change"),
+    )
+
+
 def course_state_trend(course_years: DataFrame, places: DataFrame, years=COURSE_YEARS) -> DataFrame:
     """Mean course grade per state and exam year, with the change and its
     direction from the first to the last year.
@@ -760,6 +796,26 @@ FROM course_years WHERE general_std IS NOT NULL AND subject_std IS NOT NULL GROU
 """
 )
 
+AREA_GRADE_SHIFT_SQL = _q(
+    f"""
+, pairs AS (
+    SELECT course_name, grade,
+           lag(grade) OVER (PARTITION BY institution_id, course_name ORDER BY year) AS prev
+    FROM course_years WHERE grade IS NOT NULL AND year IS NOT NULL
+), per_area AS (
+    SELECT course_name, count(*) AS transitions, count(*) FILTER (WHERE grade > prev) AS moved_up,
+           count(*) FILTER (WHERE grade < prev) AS moved_down, count(*) FILTER (WHERE grade = prev) AS unchanged,
+           CAST(sum(grade - prev) AS BIGINT) AS change
+    FROM pairs WHERE prev IS NOT NULL GROUP BY course_name
+)
+SELECT course_name, transitions, moved_up, moved_down, unchanged,
+       {_sql_rratio('moved_up', 'transitions', 4)} AS share_up,
+       {_sql_rratio('moved_down', 'transitions', 4)} AS share_down,
+       {_sql_rratio('change', 'transitions', 3)} AS mean_change
+FROM per_area
+"""
+)
+
 PARTICIPATION_RATE_SQL = _q(
     f"""
 SELECT state_code, year, offerings, enrolled, participants, {_sql_rratio('participants', 'enrolled', 4)} AS rate

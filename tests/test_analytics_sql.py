@@ -33,6 +33,7 @@ UNORDERED = [
     "delivery_mode_comparison",
     "municipality_coverage",
     "state_education_profile",
+    "area_grade_shift",
 ]
 ORDERED = ["municipality_ranking", "school_improvement_leaders", "course_state_ranking", "course_state_trend"]
 
