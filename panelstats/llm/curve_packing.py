@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.llm.texts import map_batches, texts_of
-from panelstats.llm.tokenization import WordEncoder
+from panelstats.llm.tokenization import Encoder
 
 BUCKETS = 4096
 DIMENSIONS = 3
@@ -98,7 +98,7 @@ def packed_along_curve(
     ordered = rows.repartitionByRange("curve_key", tie).sortWithinPartitions("curve_key", tie, "doc_id")
 
     def make():
-        encoder, end = WordEncoder(tokenizer_dir), np.array([end_id], "<u4").tobytes()
+        encoder, end = Encoder(tokenizer_dir), np.array([end_id], "<u4").tobytes()
         sequence, filled = TaskContext.get().partitionId() << 33, 0
 
         def work(batch):

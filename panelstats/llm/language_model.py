@@ -30,8 +30,8 @@ KNOWN_SHARE = 1e-6
 CLASSES = 2048
 STATES = 8
 #: Documents for the first, rough training of the states.
-SEED_ROWS = 2_000
-SEED_PASSES = 12
+SEED_ROWS = 1_000
+SEED_PASSES = 8
 #: Baum-Welch passes over all training documents.
 PASSES = 2
 #: Training texts are cut into runs of so many words, which bounds a task's memory.

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelstats.llm.texts import texts_of
-from panelstats.llm.tokenization import WordEncoder
+from panelstats.llm.tokenization import Encoder
 
 #: Ids gathered in a task before they are packed and given out, 4 bytes each.
 BUFFERED_IDS = 4_000_000
@@ -103,7 +103,7 @@ def packed_token_ids(
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, done = WordEncoder(tokenizer_dir), TaskContext.get().partitionId(), 0
+        encoder, shard, done = Encoder(tokenizer_dir), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u2")
         counting = np.arange(length, dtype="<u2")
 

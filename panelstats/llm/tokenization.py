@@ -1,15 +1,11 @@
-"""Fast byte-level BPE encoding with a cache of words.
-
-The split pattern of the vocabulary never joins characters across a single
-space between two words, so a text's ids are those of its words one after
-another. Each distinct word is encoded once per task.
-"""
+"""Byte-level BPE ids of texts, with a public vocabulary."""
 
 from __future__ import annotations
 
 import base64
+import sys
+from array import array
 
-import numpy as np
 import tiktoken
 
 from panelstats.llm.texts import tokenizer_file
@@ -19,8 +15,6 @@ PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Words kept in a task's cache, about 100 MB, before it starts afresh.
-CACHED_WORDS = 400_000
 
 
 def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> dict[bytes, int]:
@@ -29,33 +23,17 @@ def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> dict[bytes,
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class WordEncoder(dict):
-    """Encodes texts to ids; as a dict, it maps a word to the bytes of its ids."""
+class Encoder:
+    """Encodes whole texts; strings that look like special tokens are ordinary text."""
 
     def __init__(self, folder: str | None = None):
-        super().__init__()
-        ranks = read_ranks(folder)
         self.bpe = tiktoken.Encoding(
-            "words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "public", pat_str=PATTERN, mergeable_ranks=read_ranks(folder), special_tokens={}
         )
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        # White space at a word's edge can join the space before it: such texts are encoded whole.
-        joins = not word or word[0].isspace() or word[-1].isspace()
-        ids = self[word] = None if joins else self.whole(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        first, *words = text.split(" ")
-        if not first or first[-1].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, words))
-        except TypeError:
-            return self.whole(text)
+        """The ids as little-endian unsigned 32-bit integers."""
+        ids = array("I", self.bpe.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
