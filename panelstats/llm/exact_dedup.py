@@ -18,8 +18,12 @@ from panelstats.session import durable, shared_dir
 
 #: Characters that do not count when texts are compared: the space and 9 to 13.
 IGNORED = " \t\n\x0b\x0c\r"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
+    # Each partition has a small store: without this, space reserved for logs outgrows the data.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: The same result over a table of documents with unique identifiers.
 EXACT_DUPLICATES_SQL = r"""
@@ -64,8 +68,9 @@ def digest_groups(spark: SparkSession, folder: str) -> DataFrame:
         groups.write.mode("overwrite").parquet(f"{folder}/groups-{batch_id}")
         written.append(f"{folder}/groups-{batch_id}")
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKS_DB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("complete")
@@ -76,10 +81,11 @@ def digest_groups(spark: SparkSession, folder: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     if written:
         return spark.read.parquet(written[-1])
     empty = spark.read.parquet(digests).groupBy("digest")
