@@ -67,21 +67,31 @@ class Vocabulary:
 
 
 class Reader(dict):
-    """Maps words to symbols, with a bounded cache for the words of the classes."""
+    """Maps words to codes: known words first, then the classes of all others."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__(vocabulary.symbols)
-        self.vocabulary, self.most = vocabulary, len(vocabulary.symbols) + 500_000
+        known = vocabulary.known
+        super().__init__(zip(known, range(len(known))))
+        self.known, self.most = len(known), len(known) + 500_000
+        own = (vocabulary.symbols.get(word) for word in known)
+        #: For each code, its symbol and log10 of the count plus one.
+        self.symbol_of = np.array(
+            [class_of(w) if s is None else s for w, s in zip(known, own)] + list(range(CLASSES)), np.int32
+        )
+        self.log_of = np.log10(np.array([*known.values(), *[0] * CLASSES]) + 1.0)
 
     def __missing__(self, word: bytes) -> int:
-        symbol = class_of(word)
+        code = self.known + class_of(word)
         if len(self) < self.most:
-            self[word] = symbol
-        return symbol
+            self[word] = code
+        return code
+
+    def codes(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
     def symbols(self, words: list[bytes]) -> np.ndarray:
         """The symbols of a text, with its end."""
-        return np.fromiter([*map(self.__getitem__, words), CLASSES], np.int32, len(words) + 1)
+        return np.append(self.symbol_of[self.codes(words)], np.int32(CLASSES))
 
 
 @dataclass
@@ -262,38 +272,34 @@ def score_texts(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMod
 
     def make():
         vocabulary, model = shared.value
-        reader, known = Reader(vocabulary), vocabulary.known
+        reader = Reader(vocabulary)
         row = TaskContext.get().partitionId() << 33
         base_total = math.log10(vocabulary.total + vocabulary.distinct + 1)
-        class_logs = np.log10(vocabulary.class_totals)
         end_log = math.log10(vocabulary.texts + 1)
-        # For known words: log10 of the count plus one.
-        logs = {word: math.log10(n + 1) for word, n in known.items()}
+        class_logs = np.log10(vocabulary.class_totals)
 
         def work(batch):
             nonlocal row
-            out: list[list] = [[] for _ in range(8)]
+            out: list[list] = [[] for _ in range(7)]
             texts = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = words_of(text)
-                symbols = reader.symbols(words)
-                found = [*filter(None, map(logs.get, words))]
-                rare = Counter(w for w in words if w not in logs) if len(found) < len(words) else {}
-                in_class = symbols[symbols < CLASSES]
-                # Words of a class: log10 of (count + 1) / total of the class.
-                classed = sum(logs.get(w, 0.0) for w, s in zip(words, symbols.tolist()) if s < CLASSES)
-                texts.append(symbols)
+                codes = reader.codes(words)
+                symbols, logs = reader.symbol_of[codes], reader.log_of[codes]
+                rare = np.flatnonzero(codes >= reader.known)
+                in_class = symbols < CLASSES
+                texts.append(np.append(symbols, np.int32(CLASSES)))
                 for column, value in zip(
                     out,
                     (
                         row,
                         doc,
                         len(words) + 1,
-                        len(found) + bool(vocabulary.texts),
-                        math.fsum(found) + end_log - base_total * (len(words) + 1),
-                        classed - float(class_logs[in_class].sum()),
-                        list(rare.keys()),
-                        list(rare.values()),
+                        len(words) - len(rare) + bool(vocabulary.texts),
+                        float(logs.sum()) + end_log - base_total * (len(words) + 1),
+                        # Within its class, a word has (count + 1) / total of the class.
+                        float(logs[in_class].sum() - class_logs[symbols[in_class]].sum()),
+                        [words[i] for i in rare],
                     ),
                 ):
                     column.append(value)
@@ -311,19 +317,17 @@ def score_texts(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovMod
             texts.select("doc_id", "text"),
             make,
             f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
-            "rare array<binary>, times array<long>",
+            "rare array<binary>",
         )
     )
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
-        "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times")
-    )
     found = (
-        rare.join(counts, "word")
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(counts, "word")
         .groupBy("row")
-        .agg(F.sum("times").alias("seen"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
+        .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
     )
     more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare", "times").join(found, "row", "left").select(
+    return scored.drop("rare").join(found, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),

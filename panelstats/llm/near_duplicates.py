@@ -23,10 +23,13 @@ from panelstats.llm.texts import map_batches, texts_of
 from panelstats.session import durable
 
 #: Groups that shingles are hashed into: the dimensions of a point.
-GROUPS = 128
+GROUPS = 512
 #: Shingles in this share of the documents are frequent and come last among the keys.
 FREQUENT_SHARE = 1 / 2000
 FREQUENT_LEAST = 20
+#: Rounds of comparing all sets of a key with one of them, and sets chosen that way in each.
+ROUNDS = 2
+HUBS = 3
 #: Sets of one key that a task searches together.
 BLOCK = 1000
 #: Points in a leaf of the R-tree.
@@ -74,9 +77,15 @@ def digest(shingles: np.ndarray) -> bytes | None:
 
 
 def point(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each group."""
+    """How many shingles fall into each group, one byte each; 255 stands for any larger count."""
     counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-    return counts.astype("<u4").tobytes()
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def overlap_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of the smaller counts, or no bound where both counts are cut off."""
+    least = np.minimum(a, b)
+    return np.where((least == 255).any(-1), 2**40, least.sum(-1, dtype=np.int64))
 
 
 class CountTree:
@@ -91,10 +100,10 @@ class CountTree:
 
     def reachable(self, size: int, counts: np.ndarray, percent: int) -> np.ndarray:
         """Places of all points whose bound on the overlap allows the similarity."""
-        enough = (100 + percent) * np.minimum(self.tops, counts).sum(1) >= percent * (self.least + size)
+        enough = (100 + percent) * overlap_bound(self.tops, counts) >= percent * (self.least + size)
         places = (np.flatnonzero(enough)[:, None] * LEAF + np.arange(LEAF)).ravel()
         places = places[places < len(self.sizes)]
-        bound = np.minimum(self.points[places], counts).sum(1)
+        bound = overlap_bound(self.points[places], counts)
         return self.order[places[(100 + percent) * bound >= percent * (self.sizes[places] + size)]]
 
 
@@ -173,9 +182,9 @@ def bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def make():
         def work(batch):
             a, b = batch.column(2), batch.column(3)
-            counts = [np.frombuffer(b"".join(x.field(1).to_pylist()), "<u4").reshape(-1, GROUPS) for x in (a, b)]
+            counts = [np.frombuffer(b"".join(x.field(1).to_pylist()), np.uint8).reshape(-1, GROUPS) for x in (a, b)]
             sizes = a.field(0).to_numpy() + b.field(0).to_numpy()
-            use = (100 + percent) * np.minimum(*counts).sum(1, dtype=np.int64) >= percent * sizes
+            use = (100 + percent) * overlap_bound(*counts) >= percent * sizes
             return [[x for x, u in zip(batch.column(i).to_pylist(), use) if u] for i in (0, 1)]
 
         return work
@@ -221,16 +230,31 @@ def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, per
     return map_batches(joined, compare, "a binary, b binary")
 
 
+def star_pairs(keyed: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs of each node with one node of the same key, unless they are connected.
+
+    The node is the first in one of ``HUBS`` random orders, new ones in each turn, so
+    large groups of copies meet few such nodes, whatever the number of keys they share.
+    """
+    placed = keyed.withColumn("root", F.col("node"))
+    if roots is not None:
+        placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    order = F.xxhash64("node", F.pmod("key", F.lit(HUBS)) + turn * HUBS)
+    hubs = placed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("hub"))
+    pairs = placed.join(hubs, "key").where("root != hub.root")
+    return pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
+
+
 def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs under a common key that are not connected yet and may be similar enough.
 
-    Within a key, the nodes outside its first node's component are looked up among
-    all nodes of the key. Those are dealt to blocks of bounded size, each an R-tree.
+    Within a key, the nodes outside its largest component are looked up among all
+    nodes of the key. Those are dealt to blocks of bounded size, each an R-tree.
     """
     placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     hubs = placed.groupBy("key").agg(
         F.count("*").alias("sets"), F.min("root").alias("first"), F.max("root").alias("last"),
-        F.min_by("root", "node").alias("hub"),
+        F.mode("root").alias("hub"),
     ).where("first != last")
     members = placed.join(hubs, "key").join(nodes.select("node", "n", "point"), "node")
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
@@ -248,7 +272,7 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
                 parts = sets.values
                 names, roots = parts.field(0).to_pylist(), parts.field(1).to_pylist()
                 sizes = parts.field(2).to_numpy()
-                points = np.frombuffer(b"".join(parts.field(3).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+                points = np.frombuffer(b"".join(parts.field(3).to_pylist()), np.uint8).reshape(-1, GROUPS)
                 asks, own = parts.field(4).to_pylist(), np.array(parts.field(5).to_pylist())
                 here = np.flatnonzero(own)
                 if not len(here):
@@ -287,11 +311,14 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"))
     )
     keys = nodes.select("node", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    keyed = durable(keys.join(hubs, "key"))
-    stars = keyed.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = durable(verified(durable(bounded(stars, nodes, percent)), nodes, rows, size, percent))
-    roots = connected(links)
+    shared = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    keyed = durable(keys.join(shared, "key"))
+    links = roots = None
+    for turn in range(ROUNDS):
+        stars = durable(bounded(star_pairs(keyed, roots, turn), nodes, percent))
+        found = verified(stars, nodes, rows, size, percent)
+        links = durable(found if links is None else links.unionByName(found))
+        roots = connected(links)
     rest = durable(unconnected_pairs(keyed.where("sets > 2").select("key", "node"), roots, nodes, percent))
     if not rest.isEmpty():
         roots = connected(links.unionByName(verified(rest, nodes, rows, size, percent)))
