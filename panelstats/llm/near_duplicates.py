@@ -27,9 +27,8 @@ GROUPS = 512
 #: Shingles in this share of the documents are frequent and come last among the keys.
 FREQUENT_SHARE = 1 / 2000
 FREQUENT_LEAST = 20
-#: Rounds of comparing all sets of a key with one of them, and sets chosen that way in each.
-ROUNDS = 2
-HUBS = 3
+#: Random orders; the first set of a key in one of them is compared with all others of the key.
+HUBS = 6
 #: Sets of one key that a task searches together.
 BLOCK = 1000
 #: Points in a leaf of the R-tree.
@@ -230,24 +229,24 @@ def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, per
     return map_batches(joined, compare, "a binary, b binary")
 
 
-def star_pairs(keyed: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of each node with one node of the same key, unless they are connected.
+def star_pairs(keyed: DataFrame) -> DataFrame:
+    """Pairs of each node with one node of the same key.
 
-    The node is the first in one of ``HUBS`` random orders, new ones in each turn, so
-    large groups of copies meet few such nodes, whatever the number of keys they share.
+    That is the first in one of ``HUBS`` random orders, so large groups of copies
+    meet few such nodes, whatever the number of keys they share.
     """
-    placed = keyed.withColumn("root", F.col("node"))
-    if roots is not None:
-        placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    order = F.xxhash64("node", F.pmod("key", F.lit(HUBS)) + turn * HUBS)
-    hubs = placed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("hub"))
-    pairs = placed.join(hubs, "key").where("root != hub.root")
-    return pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
+    order = F.xxhash64("node", F.pmod("key", F.lit(HUBS)))
+    hubs = keyed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node"))["node"].alias("hub"))
+    pairs = keyed.join(hubs, "key").where("node != hub")
+    return pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
 
 
 def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs under a common key that are not connected yet and may be similar enough.
 
+    ``keyed`` has the keys of three nodes or more; a pair that is alone under a key
+    has been compared before. Each pair is given once, under its least common key.
+
     Within a key, the nodes outside its largest component are looked up among all
     nodes of the key. Those are dealt to blocks of bounded size, each an R-tree.
     """
@@ -256,19 +255,19 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
         F.count("*").alias("sets"), F.min("root").alias("first"), F.max("root").alias("last"),
         F.mode("root").alias("hub"),
     ).where("first != last")
-    members = placed.join(hubs, "key").join(nodes.select("node", "n", "point"), "node")
+    members = placed.join(hubs, "key").join(nodes.select("node", "n", "point", "keys"), "node")
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     asks = F.col("root") != F.col("hub")
     dealt = members.withColumn(
         "block", F.explode(F.when(asks, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own)))
-    ).select("key", "block", F.struct("node", "root", "n", "point", asks.alias("asks"), (F.col("block") == own).alias("own")).alias("set"))
+    ).select("key", "block", F.struct("node", "root", "n", "point", asks.alias("asks"), (F.col("block") == own).alias("own"), "keys").alias("set"))
     groups = dealt.groupBy("key", "block").agg(F.collect_list("set").alias("sets"))
 
     def make():
         def work(batch):
             a, b = [], []
-            for sets in batch.column(0):
+            for key, sets in zip(batch.column(0).to_pylist(), batch.column(1)):
                 parts = sets.values
                 names, roots = parts.field(0).to_pylist(), parts.field(1).to_pylist()
                 sizes = parts.field(2).to_numpy()
@@ -277,18 +276,21 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
                 here = np.flatnonzero(own)
                 if not len(here):
                     continue
+                keys = [set(k) for k in parts.field(6).to_pylist()]
                 tree = CountTree(sizes[here], points[here])
                 for i in np.flatnonzero(asks):
                     for j in here[tree.reachable(sizes[i], points[i], percent)]:
-                        # Both ask: the pair is found twice, and once is enough.
-                        if roots[i] != roots[j] and not (asks[j] and names[i] > names[j]):
+                        # When both ask, the pair is found twice, and under each common key: once is enough.
+                        if roots[i] == roots[j] or asks[j] and names[i] > names[j]:
+                            continue
+                        if min(keys[i] & keys[j]) == key:
                             a.append(names[i])
                             b.append(names[j])
             return [a, b]
 
         return work
 
-    return map_batches(groups.select("sets"), make, "a binary, b binary").distinct()
+    return map_batches(groups.select("key", "sets"), make, "a binary, b binary")
 
 
 def near_duplicates(
@@ -313,12 +315,9 @@ def near_duplicates(
     keys = nodes.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     keyed = durable(keys.join(shared, "key"))
-    links = roots = None
-    for turn in range(ROUNDS):
-        stars = durable(bounded(star_pairs(keyed, roots, turn), nodes, percent))
-        found = verified(stars, nodes, rows, size, percent)
-        links = durable(found if links is None else links.unionByName(found))
-        roots = connected(links)
+    stars = durable(bounded(star_pairs(keyed), nodes, percent))
+    links = durable(verified(stars, nodes, rows, size, percent))
+    roots = connected(links)
     rest = durable(unconnected_pairs(keyed.where("sets > 2").select("key", "node"), roots, nodes, percent))
     if not rest.isEmpty():
         roots = connected(links.unionByName(verified(rest, nodes, rows, size, percent)))

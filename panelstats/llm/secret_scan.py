@@ -32,9 +32,7 @@ HINTS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "bearer")
 KINDS = ("assign", "access", "hex", "strong")
 #: Rows of a keyboard; a walk follows one of them in either direction.
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0?[1-9]|1[0-2])(?:[-/.]?(?:0?[1-9]|[12]\d|3[01]))?)?", re.ASCII)
-#: Log10 of the guesses for a date: days in two centuries.
-DATE_COST = math.log10(200 * 365)
+DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(0?[1-9]|1[0-2])(?:[-/.]?(0?[1-9]|[12]\d|3[01]))?)?", re.ASCII)
 #: Characters of a value that are judged at once; a longer one is judged piece by piece.
 WINDOW = 64
 
@@ -79,7 +77,9 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
                 if end - start >= 3:
                     spans.append((end, size * each + math.log10((end - start) // size)))
         if date := DATE.match(value, start):
-            spans.append((date.end(), DATE_COST))
+            # Years of two centuries, with a month and a day if the date has them.
+            guesses = 200 * (12 if date[1] else 1) * (31 if date[2] else 1)
+            spans.append((date.end(), math.log10(guesses)))
         for end, cost in spans:
             best[end] = min(best[end], now + cost)
     return best[-1]
