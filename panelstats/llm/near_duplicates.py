@@ -255,7 +255,14 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
         F.count("*").alias("sets"), F.min("root").alias("first"), F.max("root").alias("last"),
         F.mode("root").alias("hub"),
     ).where("first != last")
-    members = placed.join(hubs, "key").join(nodes.select("node", "n", "point", "keys"), "node")
+    # Points travel once per node, with the keys that are left for it.
+    members = (
+        placed.join(hubs, "key")
+        .groupBy("node")
+        .agg(F.first("root").alias("root"), F.collect_list(F.struct("key", "sets", "hub")).alias("left"))
+        .join(nodes.select("node", "n", "point"), "node")
+        .select("node", "root", "n", "point", F.col("left.key").alias("keys"), F.inline("left"))
+    )
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     asks = F.col("root") != F.col("hub")
