@@ -93,9 +93,10 @@ def round_exact(c: Column | str, digits: int = 3) -> Column:
     return F.round(_col(c), digits).cast("double")
 
 
-# Scores carry few decimals; summing them as decimals keeps means exact and
-# independent of partitioning, so a halfway mean always rounds the same way.
-EXACT_TYPE = "decimal(20,6)"
+# Summing scores as decimals keeps means exact and independent of partitioning,
+# so a halfway mean always rounds the same way. Twelve decimals and values up to
+# 10**25 fit.
+EXACT_TYPE = "decimal(38,12)"
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -73,10 +73,11 @@ def parse_decimal_comma(c: Column | str) -> Column:
     """Parse a number written with a decimal comma (``5,4``) or dot (``5.4``).
 
     Every comma becomes a dot, so ``1.234,5`` is junk and gives NULL rather
-    than a silently wrong thousand-separated value. Missing tokens and junk
-    give NULL.
+    than a silently wrong thousand-separated value. Missing tokens, junk and
+    numbers too large for a double give NULL.
     """
-    return _number_text(_col(c), True).try_cast("double")
+    value = _number_text(_col(c), True).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.plans import analytics, audits, estimates, linking, models, reports, warehouse
+from panelstats.plans import analytics, audits, comparisons, estimates, linking, models, reports, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.session import default_location
 from panelstats.sources import csv_lines
@@ -30,6 +30,7 @@ def load_school_years(spark: SparkSession, source_dir: str, location: str | None
     inputs = Inputs(spark, source_dir)
     store = Store(spark, _location(spark, location))
     _, table = warehouse.build_school_years(inputs)
+    warehouse.mark(store, "changed")
     store.write("school_years", table)
     return warehouse.read_table(store, "school_years")
 
@@ -39,6 +40,7 @@ def load_course_years(spark: SparkSession, source_dir: str, location: str | None
     inputs = Inputs(spark, source_dir)
     store = Store(spark, _location(spark, location))
     winners, table = warehouse.build_course_years(inputs)
+    warehouse.mark(store, "changed")
     store.write("course_years", table)
     store.write(warehouse.COURSE_LEDGER, warehouse.loads.project(winners, warehouse.loads.COURSE_YEARS_SCHEMA))
     return warehouse.read_table(store, "course_years")
@@ -52,6 +54,7 @@ def load_places(spark: SparkSession, source_dir: str, location: str | None = Non
     course_win, _ = warehouse.build_course_years(inputs)
     places = warehouse.durable(warehouse.loads.places(school_win, course_win, inputs.states))
     warehouse.check_keys(places, "places")
+    warehouse.mark(store, "changed")
     store.write("places", places)
     return warehouse.read_table(store, "places")
 
@@ -72,10 +75,10 @@ def reset_tables(spark: SparkSession, source_dir: str, location: str | None = No
 
 
 def export_reports(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Store the tables if they are missing, then write the five reports."""
+    """Store the tables unless they hold this source already, then write the five reports."""
     loc = _location(spark, location)
     store = Store(spark, loc)
-    if warehouse.last_run_status(store) != "committed":
+    if warehouse.last_run_status(store, source_dir) != "committed":
         warehouse.rebuild_warehouse(spark, Inputs(spark, source_dir), loc)
     return warehouse.export_reports(spark, loc)
 
@@ -336,6 +339,27 @@ def course_offerings_by_campus(spark: SparkSession, source_dir: str, location: s
     return store.read("course_offerings_by_campus")
 
 
+# ------------------------------------------------------------------ comparisons
+
+
+def school_growth_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparisons.school_growth_against_peers(Inputs(spark, source_dir).school_years)
+
+
+def institution_rank_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparisons.institution_rank_by_area(Inputs(spark, source_dir).course_years)
+
+
+def pupil_weighted_state_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return comparisons.pupil_weighted_state_means(i.school_years, i.raw.school_census)
+
+
+def release_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = Inputs(spark, source_dir).raw
+    return comparisons.release_revision_diff(raw.course_rows, raw.course_corrections)
+
+
 # ------------------------------------------------------------------ raw CSV
 
 
@@ -356,10 +380,13 @@ def load_course_years_from_csv(spark: SparkSession, source_dir: str, location: s
     i = Inputs(spark, source_dir)
     store = Store(spark, _location(spark, location))
     aligned = csv_lines.ingest(i.raw.course_lines)
-    table = warehouse.durable(warehouse.loads.course_years_from_lines(aligned, i.raw.release_files))
-    warehouse.check_states(table, i.states, "course_years")
+    winners = warehouse.durable(warehouse.loads.course_winners_from_lines(aligned, i.raw.release_files))
+    warehouse.check_states(winners, i.states, "course_years")
+    table = warehouse.loads.course_years_from_winners(winners)
     warehouse.check_keys(table, "course_years")
+    warehouse.mark(store, "changed")
     store.write("course_years", table)
+    store.write(warehouse.COURSE_LEDGER, warehouse.loads.project(winners, warehouse.loads.COURSE_YEARS_SCHEMA))
     return warehouse.read_table(store, "course_years")
 
 

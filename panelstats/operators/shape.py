@@ -12,6 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: A list of files up to this length, about 10 MB, may be copied to every executor.
+FILE_LIST_LIMIT = 100_000
+
+
+def is_short(files: DataFrame, limit: int = FILE_LIST_LIMIT) -> bool:
+    """Whether a list of files is short enough to broadcast; reads ``limit + 1`` rows at most."""
+    return files.limit(limit + 1).count() <= limit
+
+
 def strip_footer(
     lines: DataFrame,
     footers: DataFrame,
@@ -26,20 +35,20 @@ def strip_footer(
     line. A file's footer starts after its highest line number minus the
     footer size (line numbers are unique within a file). The highest line
     per file comes from a grouped maximum, reduced in every partition before
-    the shuffle, so a large file never lands in one task; the per-file
-    result has one row per file.
+    the shuffle. The result has at most one row per listed file and is
+    broadcast when the list is short enough, so the lines of a large file
+    stay where they are read.
     """
-    sizes = footers.select(
-        F.col(footer_file_col).alias("_file"),
-        F.coalesce(F.col(footer_rows_col), F.lit(0)).alias("_footer"),
+    sizes = footers.where(F.col(footer_rows_col) > 0).select(
+        F.col(footer_file_col).alias("_file"), F.col(footer_rows_col).alias("_footer")
     )
     last = lines.groupBy(F.col(file_col).alias("_file")).agg(F.max(line_col).alias("_last"))
-    cut = last.join(sizes, "_file", "left").select(
-        "_file", (F.col("_last") - F.coalesce(F.col("_footer"), F.lit(0))).alias("_cut")
-    )
+    cut = last.join(sizes, "_file").select("_file", (F.col("_last") - F.col("_footer")).alias("_cut"))
+    if is_short(sizes):
+        cut = F.broadcast(cut)
     return (
         lines.join(cut, F.col(file_col) == F.col("_file"), "left")
-        .where(F.col(line_col) <= F.col("_cut"))
+        .where(F.col("_cut").isNull() | (F.col(line_col) <= F.col("_cut")))
         .drop("_file", "_cut")
     )
 

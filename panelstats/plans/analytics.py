@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import (
+    EXACT_TYPE,
     CATEGORY_PREFIXES,
     QUALITY_BANDS,
     QUALITY_DEFAULT,
@@ -149,7 +150,7 @@ def school_improvement_leaders(school_years: DataFrame, k: int = 50) -> DataFram
         "school_id", "school_name", "state_code", "municipality", F.col("score").alias("score_2023")
     )
     both = b.join(a, "school_id")
-    change = F.col("score_2023").cast("decimal(20,6)") - F.col("score_2017").cast("decimal(20,6)")
+    change = F.col("score_2023").cast(EXACT_TYPE) - F.col("score_2017").cast(EXACT_TYPE)
     both = both.withColumn("_change", change)
     return top_k(both, [F.col("_change").desc(), F.col("school_id")], k).select(
         "school_id",
@@ -373,7 +374,7 @@ def grade_band_distribution(course_years: DataFrame) -> DataFrame:
 def score_component_gap(course_years: DataFrame) -> DataFrame:
     """General against subject part of the exam, per assessed area."""
     rows = course_years.where(F.col("general_std").isNotNull() & F.col("subject_std").isNotNull())
-    gap = F.col("subject_std").cast("decimal(20,6)") - F.col("general_std").cast("decimal(20,6)")
+    gap = F.col("subject_std").cast(EXACT_TYPE) - F.col("general_std").cast(EXACT_TYPE)
     return rows.groupBy("course_name").agg(
         _count().alias("offerings"),
         mean_rounded("general_std").alias("mean_general_std"),
@@ -411,7 +412,7 @@ def weighted_course_means(course_years: DataFrame) -> DataFrame:
     """Plain and participant-weighted mean grade per area and exam year."""
     rows = _scored(course_years)
     positive = F.col("participants") > 0
-    weighted = F.when(positive, F.col("score").cast("decimal(20,6)") * F.col("participants"))
+    weighted = F.when(positive, F.col("score").cast(EXACT_TYPE) * F.col("participants"))
     weight = F.when(positive, F.col("participants"))
     return rows.groupBy("course_name", "year").agg(
         _count().alias("offerings"),

@@ -235,8 +235,8 @@ def course_winners_from_raw(course_rows: DataFrame) -> DataFrame:
     return course_winners(course_typed(course_graded(course_rows)))
 
 
-def course_years_from_lines(aligned: DataFrame, release_files: DataFrame) -> DataFrame:
-    """Course offerings loaded straight from aligned raw CSV lines.
+def course_winners_from_lines(aligned: DataFrame, release_files: DataFrame) -> DataFrame:
+    """First graded row per offering, straight from aligned raw CSV lines.
 
     Lines are ordered by their file's release year, then file name, then
     line number; that order decides which row of a key is kept.
@@ -244,8 +244,12 @@ def course_years_from_lines(aligned: DataFrame, release_files: DataFrame) -> Dat
     years = release_files.select("file_name", F.col("release_year").alias("_release_year"))
     rows = aligned.join(years, "file_name", "left")
     typed = course_typed(course_graded(rows), keep=("_release_year", "file_name", "line_no", "delivery_mode"))
-    winners = course_winners(typed, order=("_release_year", "file_name", "line_no"))
-    return course_years_from_winners(winners)
+    return course_winners(typed, order=("_release_year", "file_name", "line_no"))
+
+
+def course_years_from_lines(aligned: DataFrame, release_files: DataFrame) -> DataFrame:
+    """Course offerings loaded straight from aligned raw CSV lines."""
+    return course_years_from_winners(course_winners_from_lines(aligned, release_files))
 
 
 def course_years(course_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import (
+    EXACT_TYPE,
     CATEGORY_PREFIXES,
     INSTITUTION_DEFAULT,
     INSTITUTION_RULES,
@@ -183,7 +184,7 @@ def school_quality_bands(school_years: DataFrame, min_years: int = 2) -> DataFra
         .groupBy(*SCHOOL_IDENTITY)
         .agg(
             F.count_distinct("year").alias("years"),
-            F.sum(F.col("score").cast("decimal(20,6)")).alias("_sum"),
+            F.sum(F.col("score").cast(EXACT_TYPE)).alias("_sum"),
             F.count(F.lit(1)).alias("_n"),
             mean_double("math_score").alias("mean_math"),
             mean_double("language_score").alias("mean_language"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from panelstats.operators.joins import join_null_safe
 from panelstats.plans import loads, reports
 from panelstats.plans.inputs import Inputs
 from panelstats.session import durable
-from panelstats.sources.store import Store
+from panelstats.sources.store import Store, is_missing
 
 TABLE_ORDER = ("places", "school_years", "course_years")
 # Winning first row of every course key, with or without a municipality;
@@ -111,19 +112,29 @@ def build_all(inputs: Inputs) -> Built:
     return Built(places, school_years, course_years, ledger)
 
 
-def _marker(store: Store, run_id: str, status: str) -> None:
-    spark = store.spark
-    spark.createDataFrame([(run_id, status)], "run_id string, status string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(store.path(MARKER))
+MARKER_SCHEMA = "run_id string, status string, source string"
 
 
-def last_run_status(store: Store) -> str | None:
-    """``'committed'``, ``'started'`` (a run was stopped) or None."""
+def mark(store: Store, status: str, source: str | None = None, run_id: str | None = None) -> None:
+    """Record what the stored tables hold: a finished refresh of ``source``, or something else."""
+    rows = store.spark.createDataFrame([(run_id, status, source)], MARKER_SCHEMA)
+    rows.coalesce(1).write.mode("overwrite").json(store.path(MARKER))
+
+
+def last_run_status(store: Store, source: str) -> str | None:
+    """``'committed'`` if the last write was a full refresh of ``source``.
+
+    Otherwise ``'started'`` (it was stopped), ``'changed'`` (single tables were
+    written or reset since, or another source was loaded) or None.
+    """
     try:
-        row = store.spark.read.schema("run_id string, status string").json(store.path(MARKER)).first()
-    except Exception:
-        return None
+        row = store.spark.read.schema(MARKER_SCHEMA).json(store.path(MARKER)).first()
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+    if row and row["status"] == "committed" and row["source"] != source:
+        return "changed"
     return row["status"] if row else None
 
 
@@ -160,12 +171,12 @@ def rebuild_warehouse(
     store = Store(spark, location)
     built = build_all(inputs)
     run_id = uuid.uuid4().hex
-    _marker(store, run_id, "started")
+    mark(store, "started", inputs.raw.source_dir, run_id)
     for name in TABLE_ORDER + (COURSE_LEDGER,):
         store.write(name, built.table(name))
         if on_step:
             on_step(name)
-    _marker(store, run_id, "committed")
+    mark(store, "committed", inputs.raw.source_dir, run_id)
     return table_counts(store)
 
 
@@ -185,6 +196,7 @@ def reset_tables(spark: SparkSession, location: str) -> DataFrame:
     before the facts, so a reader never sees facts without their dimension.
     """
     store = Store(spark, location)
+    mark(store, "changed")
     # Empty the facts first, then replace the dimension, then create the
     # facts again after it; each write replaces the folder's contents.
     for name in ("course_years", "school_years", "places", "school_years", "course_years"):

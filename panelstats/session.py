@@ -33,9 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
 def default_location(spark: SparkSession, name: str = "warehouse") -> str:
     """A folder for stored tables inside the shared checkpoint folder.
 
-    A session may set ``panelstats.location`` to keep tables elsewhere.
+    A session may set ``spark.panelstats.location`` to keep tables elsewhere.
     """
-    configured = spark.conf.get("panelstats.location", None)
+    configured = spark.conf.get("spark.panelstats.location", None)
     if configured:
         return configured.rstrip("/")
     return f"{shared_dir(spark).rstrip('/')}/panelstats/{name}"

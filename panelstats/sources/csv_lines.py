@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.functions.parsing import header_key, header_key_text, null_if_missing
+from panelstats.operators.shape import is_short
 
 CHARSET = "ISO-8859-1"
 
@@ -132,6 +133,9 @@ def classify_lines(lines: DataFrame, conformed: DataFrame, width: int) -> DataFr
         decoded(lines.where(F.col("line_no") == 0))
         .select("file_name", field_count(F.col("text")).alias("_header_fields"))
     )
+    # One row per file: copied to the lines, so that a large file stays spread out.
+    if is_short(lines.where(F.col("line_no") == 0).select("file_name")):
+        header_width = F.broadcast(header_width)
     data = decoded(lines.where(F.col("line_no") > 0)).join(header_width, "file_name", "left")
     n = field_count(F.col("text"))
     status = (
@@ -158,7 +162,10 @@ def align(classified: DataFrame, conformed: DataFrame, width: int) -> DataFrame:
     kept = classified.where(F.col("status").isin("ok", "short"))
     fields = split_fields(F.col("text"), width)
     with_fields = kept.select("file_name", "line_no", *[c for c in ("line_id",) if c in kept.columns], fields.alias("_f"))
-    joined = with_fields.join(positions_per_file(conformed), "file_name", "left")
+    positions = positions_per_file(conformed)
+    if is_short(conformed.select("file_name").distinct()):
+        positions = F.broadcast(positions)
+    joined = with_fields.join(positions, "file_name", "left")
     return joined.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
@@ -183,9 +190,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     width = widest_header(lines)
     conformed = conform_headers(lines, width)
     c = classify_lines(lines, conformed, width)
-    return c.groupBy("file_name").agg(
+    counts = c.groupBy("file_name").agg(
         F.count(F.when(F.col("status") == "blank", 1)).alias("blank_lines"),
         F.count(F.when(F.col("status") == "long", 1)).alias("long_lines"),
         F.count(F.when(F.col("status") == "short", 1)).alias("short_lines"),
         F.count(F.when(F.col("status").isin("ok", "short"), 1)).alias("kept_lines"),
     )
+    # A file with nothing but a header has a row of zeros.
+    return lines.select("file_name").distinct().join(counts, "file_name", "left").na.fill(0)

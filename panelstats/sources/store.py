@@ -6,6 +6,7 @@ rewrites the years it touches and year filters prune whole folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,11 @@ PARTITION_COLUMNS = {
 }
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a table could not be read because nothing has been written there."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class Store:
     """A folder of stored tables, one Parquet folder per table."""
 
@@ -31,8 +37,10 @@ class Store:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if is_missing(error):
+                return False
+            raise
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Scan a stored table, columns in declared order when a schema is given."""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 SCHOOL_YEARS = (2017, 2019, 2021, 2023)
 SCHOOL_METRICS = ("score", "math", "language", "standard")
 
-RAW_TABLES = ("school_rows", "course_rows", "course_lines", "release_files", "state_codes")
+RAW_TABLES = ("school_rows", "course_rows", "course_lines", "release_files", "state_codes", "course_corrections", "school_census")
 
 
 def _text(*names: str) -> list[T.StructField]:
@@ -88,6 +88,12 @@ RAW_SCHEMAS = {
     "state_codes": T.StructType(_text("state_code", "state_name")),
 }
 
+# A corrected delivery has the columns of the first one.
+RAW_SCHEMAS["course_corrections"] = RAW_SCHEMAS["course_rows"]
+RAW_SCHEMAS["school_census"] = T.StructType(
+    [*_text("school_code"), *[T.StructField(f"pupils_{y}", T.IntegerType()) for y in SCHOOL_YEARS]]
+)
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"

@@ -19,15 +19,18 @@ batches only add keys they have not seen before.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelstats.functions.labels import mean_rounded
 from panelstats.plans import loads
 from panelstats.plans.audits import course_quarantine
 from panelstats.sources import csv_lines
+from panelstats.sources.store import is_missing
 from panelstats.sources.tables import RAW_SCHEMAS
 
 BATCH = "batch_id"
@@ -67,7 +70,9 @@ class BatchTables:
         full = _with_batch(schema)
         try:
             df = self.spark.read.schema(full).parquet(self.path(name))
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], full).drop(BATCH)
         return df.where(F.col(BATCH) < batch_id).drop(BATCH)
 
@@ -76,7 +81,9 @@ class BatchTables:
         full = _with_batch(schema)
         try:
             df = self.spark.read.schema(full).parquet(self.path(name)).where(F.col(BATCH) < batch_id)
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], full).drop(BATCH)
         last = df.agg(F.max(BATCH)).first()[0]
         if last is None:
@@ -87,17 +94,18 @@ class BatchTables:
         full = _with_batch(schema)
         try:
             return self.spark.read.schema(full).parquet(self.path(name)).drop(BATCH)
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], _with_batch(schema)).drop(BATCH)
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of ``<table>.parquet`` files (or any files named by the glob) as a stream."""
+    """Rows of ``<table>*.parquet`` as a stream, single files and folders of part files alike."""
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 
@@ -114,37 +122,35 @@ def run_available(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
 
 # ------------------------------------------------------------------ courses
 
-LEDGER_SCHEMA = loads.COURSE_YEARS_SCHEMA
+LEDGER_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), *loads.COURSE_YEARS_SCHEMA.fields])
 COURSE_KEY = list(loads.COURSE_KEY)
 
 
+def earlier_rows(winners: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's first row per key, unless the ledger has one with a smaller ``row_id``.
+
+    Files need not arrive in row order, so a later batch can hold a key's first row.
+    """
+    seen = ledger.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("row_id").alias("_seen"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    new = winners.join(seen, same, "left").where(F.col("_seen").isNull() | (F.col("row_id") < F.col("_seen")))
+    return new.drop("_seen", *[f"_{k}" for k in keys])
+
+
+def current_course_years(tables: BatchTables) -> DataFrame:
+    """The stored offerings: the first row of each key over all batches so far."""
+    return loads.course_years_from_winners(loads.course_winners(tables.read("course_first_rows", LEDGER_SCHEMA)))
+
+
 def course_batch(tables: BatchTables, states: DataFrame) -> Callable[[DataFrame, int], None]:
     """The per-batch work of the streaming course load."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = loads.course_typed(loads.course_graded(batch))
         winners = loads.course_winners(typed)
-        seen = tables.before("course_first_rows", batch_id, LEDGER_SCHEMA).select(*COURSE_KEY)
-        new = winners.alias("w").join(
-            seen.alias("s"),
-            [F.col(f"w.{k}").eqNullSafe(F.col(f"s.{k}")) for k in COURSE_KEY],
-            "left_anti",
-        )
+        new = earlier_rows(winners, tables.before("course_first_rows", batch_id, LEDGER_SCHEMA), COURSE_KEY)
         first_rows = loads.project(new, LEDGER_SCHEMA).cache()
         tables.put("course_first_rows", first_rows, batch_id)
-        tables.put("course_years", loads.course_years_from_winners(first_rows), batch_id)
-        stored = loads.course_years_from_winners(first_rows).where(F.col("score").isNotNull())
-        running = tables.latest_before("state_course_totals", batch_id, TOTALS_SCHEMA)
-        delta = stored.groupBy("state_code").agg(
-            F.count(F.lit(1)).alias("offerings"),
-            F.sum(F.col("score").cast("decimal(20,6)")).cast("decimal(38,6)").alias("score_sum"),
-        )
-        totals = (
-            running.unionByName(delta)
-            .groupBy("state_code")
-            .agg(F.sum("offerings").alias("offerings"), F.sum("score_sum").cast("decimal(38,6)").alias("score_sum"))
-        )
-        tables.put("state_course_totals", totals, batch_id)
         # Rows of keys already stored by an earlier batch count as duplicates.
         dropped = course_quarantine(batch, new.select("row_id", "municipality")).select(
             "row_id", "source_file", "reason"
@@ -155,24 +161,18 @@ def course_batch(tables: BatchTables, states: DataFrame) -> Callable[[DataFrame,
     return process
 
 
-TOTALS_SCHEMA = "state_code string, offerings bigint, score_sum decimal(38,6)"
-
-
 def stream_course_years(spark: SparkSession, folder: str, states: DataFrame, location: str) -> DataFrame:
     """Keep course_years current from a stream of raw course rows."""
     tables = BatchTables(spark, f"{location}/state")
     run_available(stream_source(spark, folder, "course_rows"), course_batch(tables, states), f"{location}/checkpoint")
-    return tables.read("course_years", LEDGER_SCHEMA)
+    return current_course_years(tables)
 
 
 def state_course_means(spark: SparkSession, location: str) -> DataFrame:
-    """Latest running offerings and mean grade per state code."""
-    tables = BatchTables(spark, f"{location}/state")
-    latest = tables.latest_before("state_course_totals", 2**62, _schema(spark, TOTALS_SCHEMA))
-    return latest.select(
-        "state_code",
-        "offerings",
-        F.round(F.col("score_sum").cast("decimal(24,6)") / F.col("offerings"), 3).cast("double").alias("mean_score"),
+    """Offerings and mean grade per state code over all batches so far."""
+    stored = current_course_years(BatchTables(spark, f"{location}/state")).where(F.col("score").isNotNull())
+    return stored.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("offerings"), mean_rounded("score").alias("mean_score")
     )
 
 
@@ -213,11 +213,9 @@ def school_batch(tables: BatchTables, release_files: DataFrame) -> Callable[[Dat
         tables.put("school_held", marked.where(~F.col("_safe")).select(*SCHOOL_LINE_SCHEMA.fieldNames()), batch_id)
         tables.put("school_progress", last, batch_id)
         winners = loads.school_winners(loads.school_candidates(loads.school_long(released)))
-        seen = tables.before("school_first_rows", batch_id, FIRST_SCHOOL_SCHEMA).select("school_code", "year")
-        new = winners.join(seen, ["school_code", "year"], "left_anti")
+        new = earlier_rows(winners, tables.before("school_first_rows", batch_id, FIRST_SCHOOL_SCHEMA), loads.SCHOOL_KEY)
         first_rows = new.select(*FIRST_SCHOOL_SCHEMA.fieldNames()).cache()
         tables.put("school_first_rows", first_rows, batch_id)
-        tables.put("school_years", loads.school_years_from_winners(first_rows).drop(*PROGRESS_COLUMNS), batch_id)
         first_rows.unpersist()
         last.unpersist()
 
@@ -239,10 +237,6 @@ FIRST_SCHOOL_SCHEMA = (
     .add("language_score", "double")
     .add("standard_score", "double")
 )
-STREAM_SCHOOL_SCHEMA = T.StructType(
-    [f for f in loads.SCHOOL_YEARS_SCHEMA.fields if f.name not in PROGRESS_COLUMNS]
-)
-
 
 def stream_school_years(spark: SparkSession, folder: str, release_files: DataFrame, location: str) -> DataFrame:
     """Load school result lines as they arrive into school_years."""
@@ -250,7 +244,8 @@ def stream_school_years(spark: SparkSession, folder: str, release_files: DataFra
     run_available(
         stream_source(spark, folder, "school_rows"), school_batch(tables, release_files), f"{location}/checkpoint"
     )
-    return tables.read("school_years", STREAM_SCHOOL_SCHEMA)
+    first = loads.school_winners(tables.read("school_first_rows", FIRST_SCHOOL_SCHEMA))
+    return loads.school_years_from_winners(first).drop(*PROGRESS_COLUMNS)
 
 
 # ------------------------------------------------------------------ raw CSV

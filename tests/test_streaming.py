@@ -56,6 +56,23 @@ def test_course_stream_equals_batch_across_restart(spark, request, which):
     _same(streams.stream_course_years(spark, folder, inputs.states, state), inputs.course_years)
 
 
+def test_streams_of_part_files_in_reverse_order_equal_the_batch_load(spark, small_dir):
+    """A table stored as a folder whose last rows arrive first keeps each key's first row."""
+    inputs = Inputs(spark, small_dir)
+    folder, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
+    for table in ("course_rows", "school_rows"):
+        parts = os.path.join(folder, f"{table}.parquet")
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        middle = rows.agg(F.avg("row_id")).first()[0]
+        for chunk in (rows.where(F.col("row_id") > middle), rows.where(F.col("row_id") <= middle)):
+            chunk.coalesce(1).write.mode("append").parquet(parts)
+            time.sleep(1.1)
+    courses = streams.stream_course_years(spark, folder, inputs.states, f"{state}/courses")
+    _same(courses, inputs.course_years)
+    schools = streams.stream_school_years(spark, folder, inputs.raw.release_files, f"{state}/schools")
+    _same(schools, inputs.school_years.drop("progress_1", "progress_2", "progress_3", "progress_4"))
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_school_stream_holds_back_footers(spark, request, which):
     source = request.getfixturevalue(which)
