@@ -24,7 +24,7 @@ MOST_BROADCAST_SOURCES = 100_000
 
 def words_in(text: Column) -> Column:
     """The number of words between white space; 0 for a missing text."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def entropy_of(share: Column, exponent: float) -> tuple[Column, Column]:
