@@ -25,7 +25,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words before a value that make it a credential, beyond those of the fixed pattern.
 CONTEXT = re.compile(
     r"""(?ai:password|passwd|passphrase|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?|bearer)"""
-    r"""["']?\x20*[:=]\x20*["']?([^\s"'<>]{8,256})"""
+    r"""["']?\x20*[:=]\x20*["']?([^\s"'<>]{8,})"""
 )
 #: Cheap test before CONTEXT and ASSIGN, which look for these words in any case.
 HINTS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "bearer")
