@@ -33,6 +33,8 @@ HUBS = 6
 BLOCK = 1000
 #: Points in a leaf of the R-tree.
 LEAF = 16
+#: Least keys of a set that travel with each of its points, to skip pairs met under a lesser key.
+LEAST_KEYS = 64
 #: Up to so many documents are looked up by a broadcast of their identifiers, 16 MB; beyond, by shuffle.
 MOST_BROADCAST = 1_000_000
 #: Words whose hashes a task keeps before it starts afresh.
@@ -245,7 +247,8 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
     """Pairs under a common key that are not connected yet and may be similar enough.
 
     ``keyed`` has the keys of three nodes or more; a pair that is alone under a key
-    has been compared before. Each pair is given once, under its least common key.
+    has been compared before. A pair is found under its least common key; most of its
+    other keys are skipped by the few least keys that each set carries.
 
     Within a key, the nodes outside its largest component are looked up among all
     nodes of the key. Those are dealt to blocks of bounded size, each an R-tree.
@@ -261,7 +264,10 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
         .groupBy("node")
         .agg(F.first("root").alias("root"), F.collect_list(F.struct("key", "sets", "hub")).alias("left"))
         .join(nodes.select("node", "n", "point"), "node")
-        .select("node", "root", "n", "point", F.col("left.key").alias("keys"), F.inline("left"))
+        .select(
+            "node", "root", "n", "point",
+            F.slice(F.sort_array("left.key"), 1, LEAST_KEYS).alias("keys"), F.inline("left"),
+        )
     )
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
@@ -287,17 +293,17 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
                 tree = CountTree(sizes[here], points[here])
                 for i in np.flatnonzero(asks):
                     for j in here[tree.reachable(sizes[i], points[i], percent)]:
-                        # When both ask, the pair is found twice, and under each common key: once is enough.
+                        # When both ask, the pair is found twice: once is enough.
                         if roots[i] == roots[j] or asks[j] and names[i] > names[j]:
                             continue
-                        if min(keys[i] & keys[j]) == key:
+                        if min(keys[i] & keys[j], default=key) >= key:
                             a.append(names[i])
                             b.append(names[j])
             return [a, b]
 
         return work
 
-    return map_batches(groups.select("key", "sets"), make, "a binary, b binary")
+    return map_batches(groups.select("key", "sets"), make, "a binary, b binary").distinct()
 
 
 def near_duplicates(
