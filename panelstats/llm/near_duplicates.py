@@ -23,9 +23,10 @@ from panelstats.llm.texts import map_batches, texts_of
 from panelstats.session import durable
 
 #: Groups that shingles are hashed into: the dimensions of a point.
-GROUPS = 512
+GROUPS = 256
 #: Shingles in this share of the documents are frequent and come last among the keys.
-FREQUENT_SHARE = 1 / 2000
+#: There are 20,000 times the mean set size at most: 48 MB for sets of 300.
+FREQUENT_SHARE = 1 / 20_000
 FREQUENT_LEAST = 20
 #: Random orders; the first set of a key in one of them is compared with all others of the key.
 HUBS = 6
@@ -34,7 +35,7 @@ BLOCK = 1000
 #: Points in a leaf of the R-tree.
 LEAF = 16
 #: Least keys of a set that travel with each of its points, to skip pairs met under a lesser key.
-LEAST_KEYS = 64
+LEAST_KEYS = 8
 #: Up to so many documents are looked up by a broadcast of their identifiers, 16 MB; beyond, by shuffle.
 MOST_BROADCAST = 1_000_000
 #: Words whose hashes a task keeps before it starts afresh.
@@ -117,7 +118,7 @@ def frequent_shingles(rows: DataFrame, size: int) -> np.ndarray:
         def work(batch):
             sets = [shingler.shingles(text) for text in batch.column(0).to_pylist()]
             found, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            # What is frequent among all documents is as frequent in some batch.
+            # Leaves out most rare shingles. The counts only order the keys, so they need not be exact.
             often = counts >= max(2, FREQUENT_SHARE * len(sets))
             return [found[often].astype(np.int64), counts[often]]
 
