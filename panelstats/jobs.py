@@ -74,13 +74,18 @@ def reset_tables(spark: SparkSession, source_dir: str, location: str | None = No
     return warehouse.reset_tables(spark, _location(spark, location))
 
 
-def export_reports(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Store the tables unless they hold this source already, then write the five reports."""
+def export_reports(
+    spark: SparkSession, source_dir: str, location: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Store the tables unless they hold this source already, then write the five reports.
+
+    ``file_format`` is ``parquet``, or ``csv`` for text files with a header.
+    """
     loc = _location(spark, location)
     store = Store(spark, loc)
     if warehouse.last_run_status(store, source_dir) != "committed":
         warehouse.rebuild_warehouse(spark, Inputs(spark, source_dir), loc)
-    return warehouse.export_reports(spark, loc)
+    return warehouse.export_reports(spark, loc, file_format=file_format)
 
 
 def refresh_all(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -371,6 +376,11 @@ def ingest_course_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_lines.ingest(Inputs(spark, source_dir).raw.course_lines).drop("line_id")
 
 
+def read_course_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The aligned text table of the course CSV files at ``path``, as they were delivered."""
+    return csv_lines.ingest(csv_lines.read_lines(spark, path))
+
+
 def malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_lines.malformed_lines(Inputs(spark, source_dir).raw.course_lines)
 

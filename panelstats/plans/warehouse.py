@@ -222,11 +222,14 @@ def standard_reports(school_years: DataFrame, course_years: DataFrame, places: D
     }
 
 
-def export_reports(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def export_reports(
+    spark: SparkSession, location: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Compute the five reports from stored tables and replace their results.
 
     Each report is small (one row per group at most) and is written as one
-    ordered file, so its row order survives in the output.
+    ordered file, so its row order survives in the output. Files of the format
+    ``csv`` are UTF-8 text with a header, in folders of their own.
     """
     store = Store(spark, location)
     output = (output or f"{store.location}/reports").rstrip("/")
@@ -235,10 +238,10 @@ def export_reports(spark: SparkSession, location: str, output: str | None = None
     )
     counts = []
     for name, df in frames.items():
-        path = f"{output}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        path = f"{output}/{name}" if file_format == "parquet" else f"{output}/{file_format}/{name}"
+        df.coalesce(1).write.mode("overwrite").option("header", True).format(file_format).save(path)
         counts.append(
-            spark.read.parquet(path)
+            spark.read.format(file_format).option("header", True).load(path)
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(name).alias("report"), "rows")
         )

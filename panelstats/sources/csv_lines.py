@@ -14,11 +14,13 @@ the widest header (one number) and the list of unmatched required headers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from panelstats.functions.parsing import header_key, header_key_text, null_if_missing
 from panelstats.operators.shape import is_short
+from panelstats.session import durable
 
 CHARSET = "ISO-8859-1"
 
@@ -48,6 +50,31 @@ OPTIONAL_COLUMNS = ("course_code", "delivery_mode")
 ALIGNED_COLUMNS = tuple(name for _, name in COURSE_HEADERS)
 
 
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every physical line of the CSV files at ``path``: ``file_name``, ``line_no`` from 0 and ``raw`` bytes.
+
+    Large files are read in blocks by many tasks. A line's number is its place in its
+    block plus the lines of the blocks before. File names must be unique.
+    """
+    scanned = durable(
+        spark.read.text(path).select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").cast("binary").alias("raw"),
+        )
+    )
+    blocks = scanned.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")
+    shifts = blocks.select("file_name", "_block", shift.alias("_shift"))
+    if is_short(blocks):
+        shifts = F.broadcast(shifts)
+    return scanned.join(shifts, ["file_name", "_block"]).select(
+        "file_name", (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "raw"
+    )
+
+
 def decoded(lines: DataFrame, raw_col: str = "raw", charset: str = CHARSET) -> DataFrame:
     """Add the line decoded to text."""
     return lines.withColumn("text", F.decode(F.col(raw_col), charset))

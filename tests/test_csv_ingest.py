@@ -119,3 +119,29 @@ def test_load_from_csv_matches_load_sql(spark, request, which):
     got = jobs.load_course_years_from_csv(spark, source)
     expected = con.execute(sql).fetchall()
     assert sorted(rows_of_spark(got), key=str) == sorted([tuple(r) for r in expected], key=str)
+
+
+def test_files_on_disk_give_the_same_table(spark, small_dir, tmp_path):
+    """Files are cut into many blocks, and still number their lines from 0."""
+    lines = duck(small_dir).execute("SELECT * FROM course_lines ORDER BY file_name, line_no").df()
+    for name, group in lines.groupby("file_name"):
+        (tmp_path / name).write_bytes(b"\r\n".join(bytes(raw) for raw in group["raw"]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = csv_lines.read_lines(spark, str(tmp_path)).collect()
+        found = rows_of_spark(jobs.read_course_csv(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    stored = [(r.file_name, r.line_no, bytes(r.raw)) for r in lines.itertuples()]
+    assert sorted((r.file_name, r.line_no, bytes(r.raw)) for r in read) == sorted(stored)
+    expected = rows_of_spark(jobs.ingest_course_csv(spark, small_dir))
+    assert sorted(found, key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_reports_as_text(spark, small_dir, tmp_path):
+    counts = {r.report: r.rows for r in jobs.export_reports(spark, small_dir, str(tmp_path), "csv").collect()}
+    for name, rows in counts.items():
+        (file,) = (tmp_path / "reports" / "csv" / name).glob("*.csv")
+        with file.open(encoding="utf-8", newline="") as text:
+            assert len(list(csv.reader(text))) == rows + 1 > 1
