@@ -29,8 +29,9 @@ KNOWN_SHARE = 1e-6
 #: Classes of the other words.
 CLASSES = 2048
 STATES = 8
-#: Documents for the first, rough training of the states.
+#: Documents for the first, rough training of the states, with a passage of so many characters each.
 SEED_ROWS = 1_000
+SEED_CHARS = 4_000
 SEED_PASSES = 8
 #: Baum-Welch passes over all training documents.
 PASSES = 2
@@ -210,12 +211,14 @@ def symbol_shares(vocabulary: Vocabulary) -> np.ndarray:
 def train(texts: DataFrame, vocabulary: Vocabulary, seed: int = 3) -> HiddenMarkovModel:
     """Latent states from all ``texts``.
 
-    A rough model comes from ``SEED_ROWS`` texts. Each pass then takes the expected
+    A rough model comes from passages of ``SEED_ROWS`` texts, anywhere in them. Each pass then takes the expected
     counts of every text, summed over all partitions, as the next model.
     """
     share, random = symbol_shares(vocabulary), np.random.default_rng(seed)
     reader = Reader(vocabulary)
-    rows = texts.orderBy(F.xxhash64("doc_id", "text")).select(F.substring("text", 1, 4000)).limit(SEED_ROWS).collect()
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SEED_CHARS, F.lit(0)) + 1) + 1
+    passage = F.substring("text", place.cast("int"), F.lit(SEED_CHARS))
+    rows = texts.orderBy(F.xxhash64("doc_id", "text")).select(passage).limit(SEED_ROWS).collect()
     sample = [reader.symbols(words_of(row[0])) for row in rows]
     size = (vocabulary.size, STATES)
     model = HiddenMarkovModel.from_counts(
