@@ -332,8 +332,14 @@ def keys_lost_to_missing_place(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key violations in the three tables, with the first rows of all keys built only once."""
     i = Inputs(spark, source_dir)
-    return audits.integrity_checks(i.places, i.school_years, i.course_years)
+    loads, schools, courses = warehouse.loads, warehouse.durable(i.school_winners), warehouse.durable(i.course_winners)
+    return audits.integrity_checks(
+        loads.places(schools, courses, i.states),
+        loads.school_years_from_winners(schools),
+        loads.course_years_from_winners(courses),
+    )
 
 
 def course_offerings_by_campus(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
