@@ -132,7 +132,10 @@ def school_identity_linking(school_lines: DataFrame) -> DataFrame:
             F.count_distinct(place).alias("identity_places"),
         )
     )
-    return linked.join(summary, "identity", "left").select(
+    # Lines without an identity have nothing to look up; as one null key they would meet in one task.
+    known = linked.where(F.col("identity").isNotNull()).join(summary, "identity")
+    alone = linked.where(F.col("identity").isNull())
+    return known.unionByName(alone, allowMissingColumns=True).select(
         "row_id", "source_file", "line_no", "school_code", "school_name", "network", "state_code", "municipality",
         "identity", "linked_by",
         F.col("identity_lines").cast("bigint"),
