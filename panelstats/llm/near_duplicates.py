@@ -14,13 +14,15 @@ large group of copies costs no more than its size.
 
 from __future__ import annotations
 
+import math
+import zlib
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.llm.texts import map_batches, texts_of
-from panelstats.session import durable
+from panelstats.llm.texts import map_batches, stored, texts_of
 
 #: Groups that shingles are hashed into: the dimensions of a point.
 GROUPS = 256
@@ -35,7 +37,7 @@ BLOCK = 1000
 #: Points in a leaf of the R-tree.
 LEAF = 16
 #: Least keys of a set that travel with each of its points, to skip pairs met under a lesser key.
-LEAST_KEYS = 8
+LEAST_KEYS = 3
 #: Up to so many documents are looked up by a broadcast of their identifiers, 16 MB; beyond, by shuffle.
 MOST_BROADCAST = 1_000_000
 #: Words whose hashes a task keeps before it starts afresh.
@@ -79,9 +81,16 @@ def digest(shingles: np.ndarray) -> bytes | None:
 
 
 def point(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each group, one byte each; 255 stands for any larger count."""
+    """How many shingles fall into each group, packed; 255 stands for any larger count."""
     counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    # Small counts are frequent, so a code for single bytes halves them.
+    packer = zlib.compressobj(6, zlib.DEFLATED, -9, 9, zlib.Z_HUFFMAN_ONLY)
+    return packer.compress(np.minimum(counts, 255).astype(np.uint8).tobytes()) + packer.flush()
+
+
+def unpacked(points: list[bytes]) -> np.ndarray:
+    """One row of counts for each packed point."""
+    return np.frombuffer(b"".join(zlib.decompress(p, -9) for p in points), np.uint8).reshape(-1, GROUPS)
 
 
 def overlap_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -130,7 +139,7 @@ def frequent_shingles(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def shingle_sets(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, its set's name ``node``, ``n`` shingles, ``point`` and ``keys``."""
+    """Per row: ``doc_id``, its set's ``name``, ``n`` shingles, ``point`` and ``keys``."""
     frequent = rows.sparkSession.sparkContext.broadcast(frequent_shingles(rows, size))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
@@ -151,7 +160,7 @@ def shingle_sets(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
         return work
 
-    return map_batches(rows, make, f"doc_id {kind}, node binary, n long, point binary, keys array<long>")
+    return map_batches(rows, make, f"doc_id {kind}, name binary, n long, point binary, keys array<long>")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -160,7 +169,7 @@ def connected(links: DataFrame) -> DataFrame:
     Alternates two steps: larger neighbours move to a node's least neighbour, then
     smaller ones do. Neither makes more rows than there are links.
     """
-    edges = durable(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     mark = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
     before = mark(edges)
     while before[0]:
@@ -169,7 +178,7 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = durable(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        edges = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         after = mark(edges)
         if after == before:
             break
@@ -184,7 +193,7 @@ def bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def make():
         def work(batch):
             a, b = batch.column(2), batch.column(3)
-            counts = [np.frombuffer(b"".join(x.field(1).to_pylist()), np.uint8).reshape(-1, GROUPS) for x in (a, b)]
+            counts = [unpacked(x.field(1).to_pylist()) for x in (a, b)]
             sizes = a.field(0).to_numpy() + b.field(0).to_numpy()
             use = (100 + percent) * overlap_bound(*counts) >= percent * sizes
             return [[x for x, u in zip(batch.column(i).to_pylist(), use) if u] for i in (0, 1)]
@@ -192,13 +201,13 @@ def bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         return work
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_", "b_")
-    return map_batches(joined, make, "a binary, b binary")
+    return map_batches(joined, make, "a long, b long")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, from the sets themselves."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = durable(nodes.select("node", "doc_id").join(wanted, "node", "left_semi"))
+    wanted = stored(nodes.select("node", "name", "doc_id").join(wanted, "node", "left_semi"))
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
 
@@ -206,15 +215,16 @@ def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, per
         shingler = Shingler(size)
 
         def work(batch):
-            nodes, sets = batch.column(0).to_pylist(), [shingler.shingles(t) for t in batch.column(1).to_pylist()]
+            nodes, names, texts = (column.to_pylist() for column in batch.columns)
+            sets = map(shingler.shingles, texts)
             # Rows that share an identifier can hold other texts.
-            fits = [(node, s.tobytes()) for node, s in zip(nodes, sets) if digest(s) == node]
+            fits = [(node, s.tobytes()) for node, name, s in zip(nodes, names, sets) if digest(s) == name]
             return [[node for node, _ in fits], [s for _, s in fits]]
 
         return work
 
-    texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"])).select("node", "text")
-    sets = durable(map_batches(texts, make, "node binary, shingles binary").dropDuplicates(["node"]))
+    texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"])).select("node", "name", "text")
+    sets = map_batches(texts, make, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     def compare():
         def work(batch):
@@ -229,19 +239,33 @@ def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, per
 
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_", "b_")
-    return map_batches(joined, compare, "a binary, b binary")
+    return map_batches(joined, compare, "a long, b long")
 
 
-def star_pairs(keyed: DataFrame) -> DataFrame:
-    """Pairs of each node with one node of the same key.
+def star_pairs(keyed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each node with one node of the same key, if their sizes allow the similarity.
 
     That is the first in one of ``HUBS`` random orders, so large groups of copies
     meet few such nodes, whatever the number of keys they share.
     """
     order = F.xxhash64("node", F.pmod("key", F.lit(HUBS)))
-    hubs = keyed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node"))["node"].alias("hub"))
-    pairs = keyed.join(hubs, "key").where("node != hub")
-    return pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    hubs = keyed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "n")).alias("hub"))
+    pairs = keyed.join(hubs, "key").where(
+        f"node != hub.node and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+    )
+    return pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
+
+
+def with_bands(keyed: DataFrame, percent: int) -> DataFrame:
+    """``keyed`` with each key split by set size; sets of similar sizes still share a key.
+
+    A band spans four times the largest ratio of sizes that allows the similarity, on a
+    log scale. A set also joins the next band if a larger partner can lie there.
+    """
+    reach = math.log(100 / percent) + 1e-6
+    bands = [F.floor((F.log("n") + more) / (4 * reach)) for more in (0.0, reach)]
+    split = keyed.withColumn("band", F.explode(F.array_distinct(F.array(*bands))))
+    return split.select(F.xxhash64("key", "band").alias("key"), "node")
 
 
 def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -251,10 +275,10 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
     has been compared before. A pair is found under its least common key; most of its
     other keys are skipped by the few least keys that each set carries.
 
-    Within a key, the nodes outside its largest component are looked up among all
+    Within a key and a band of sizes, the nodes outside its largest component are looked up among all
     nodes of the key. Those are dealt to blocks of bounded size, each an R-tree.
     """
-    placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = with_bands(keyed, percent).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     hubs = placed.groupBy("key").agg(
         F.count("*").alias("sets"), F.min("root").alias("first"), F.max("root").alias("last"),
         F.mode("root").alias("hub"),
@@ -285,7 +309,7 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
                 parts = sets.values
                 names, roots = parts.field(0).to_pylist(), parts.field(1).to_pylist()
                 sizes = parts.field(2).to_numpy()
-                points = np.frombuffer(b"".join(parts.field(3).to_pylist()), np.uint8).reshape(-1, GROUPS)
+                points = unpacked(parts.field(3).to_pylist())
                 asks, own = parts.field(4).to_pylist(), np.array(parts.field(5).to_pylist())
                 here = np.flatnonzero(own)
                 if not len(here):
@@ -304,7 +328,7 @@ def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, perc
 
         return work
 
-    return map_batches(groups.select("key", "sets"), make, "a binary, b binary").distinct()
+    return map_batches(groups.select("key", "sets"), make, "a long, b long").distinct()
 
 
 def near_duplicates(
@@ -320,25 +344,26 @@ def near_duplicates(
     Other columns are not read. An empty table gives an empty result.
     """
     rows = texts_of(docs, id_col, text_col)
-    sets = durable(shingle_sets(rows, size, percent))
-    nodes = durable(
-        sets.where("node is not null")
-        .groupBy("node")
+    sets = stored(shingle_sets(rows, size, percent))
+    nodes = stored(
+        sets.where("name is not null")
+        .groupBy("name")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    keys = nodes.select("node", F.explode("keys").alias("key"))
+    keys = nodes.select("node", "n", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    keyed = durable(keys.join(shared, "key"))
-    stars = durable(bounded(star_pairs(keyed), nodes, percent))
-    links = durable(verified(stars, nodes, rows, size, percent))
+    keyed = stored(keys.join(shared, "key"))
+    stars = stored(bounded(star_pairs(keyed, percent), nodes, percent))
+    links = stored(verified(stars, nodes, rows, size, percent))
     roots = connected(links)
-    rest = durable(unconnected_pairs(keyed.where("sets > 2").select("key", "node"), roots, nodes, percent))
+    rest = stored(unconnected_pairs(keyed.where("sets > 2"), roots, nodes, percent))
     if not rest.isEmpty():
         roots = connected(links.unionByName(verified(rest, nodes, rows, size, percent)))
-    placed = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = nodes.select("node", "name", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    components = placed.join(least, "root").select("node", "component_id")
-    return sets.join(components, "node", "left").select(
+    components = placed.join(least, "root").select("name", "component_id")
+    return sets.join(components, "name", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

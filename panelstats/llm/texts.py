@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelstats.session import shared_dir
+
 #: White space that separates words: the space and the control characters 9 to 13.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -42,6 +45,17 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it from there.
+
+    Like a checkpoint it cuts the lineage and outlives executors, but it is
+    compressed, and later steps read only the columns that they need.
+    """
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number for each document; a missing identifier gets fold 0."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
