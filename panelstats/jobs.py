@@ -27,7 +27,16 @@ def _location(spark: SparkSession, location: str | None) -> str:
 
 def load_school_years(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Validate and store the school_years table; return the stored rows."""
-    inputs = Inputs(spark, source_dir)
+    return _store_school_years(spark, Inputs(spark, source_dir), location)
+
+
+def load_school_years_from_csv(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Read raw CSV school files, load school_years from them and store it."""
+    lines = Inputs(spark, source_dir).raw.school_lines
+    return _store_school_years(spark, Inputs.from_lines(spark, source_dir, school_lines=lines), location)
+
+
+def _store_school_years(spark: SparkSession, inputs: Inputs, location: str | None) -> DataFrame:
     store = Store(spark, _location(spark, location))
     _, table = warehouse.build_school_years(inputs)
     warehouse.mark(store, "changed")
@@ -64,6 +73,27 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, location: str | None
     return warehouse.rebuild_warehouse(spark, Inputs(spark, source_dir), _location(spark, location))
 
 
+def rebuild_from_csv_files(
+    spark: SparkSession, source_dir: str, school_files: str, course_files: str, location: str | None = None
+) -> DataFrame:
+    """Full validated refresh of the three stored tables from delivered CSV files.
+
+    ``school_files`` and ``course_files`` are folders or patterns; the list of
+    releases and the state codes come from ``source_dir``.
+    """
+    inputs = Inputs.from_lines(
+        spark, source_dir, csv_lines.read_lines(spark, school_files), csv_lines.read_lines(spark, course_files)
+    )
+    return warehouse.rebuild_warehouse(spark, inputs, _location(spark, location), source=f"{school_files} {course_files}")
+
+
+def export_text_reports(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Write the five reports of this source as one text file for people to read; return its lines."""
+    i = Inputs(spark, source_dir)
+    frames = warehouse.standard_reports(i.school_years, i.course_years, i.places)
+    return warehouse.export_text(spark, frames, f"{_location(spark, location)}/reports/text")
+
+
 def restart_rebuild(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Rerun a refresh that may have been stopped; ends as one clean run."""
     return warehouse.restart_rebuild(spark, Inputs(spark, source_dir), _location(spark, location))

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from panelstats.plans import loads
+from panelstats.sources import csv_lines
 from panelstats.sources.tables import Sources
 
 
@@ -25,6 +26,20 @@ class Inputs:
         """Fresh plans over the same raw tables, with some tables replaced."""
         return Inputs(self.spark, self.raw.source_dir, self.raw.replacing(**frames))
 
+    @classmethod
+    def from_lines(
+        cls, spark: SparkSession, source_dir: str, school_lines: DataFrame | None = None, course_lines: DataFrame | None = None
+    ) -> "Inputs":
+        """Loads that start from the raw lines of CSV files; the other tables come from ``source_dir``."""
+        inputs = cls(spark, source_dir)
+        if school_lines is not None:
+            inputs.school_lines = csv_lines.ingest_schools(school_lines)
+        if course_lines is not None:
+            inputs.course_winners = loads.course_winners_from_lines(
+                csv_lines.ingest(course_lines), inputs.raw.release_files
+            )
+        return inputs
+
     @cached_property
     def states(self) -> DataFrame:
         return self.raw.state_codes

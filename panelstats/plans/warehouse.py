@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -162,21 +163,24 @@ def rebuild_warehouse(
     inputs: Inputs,
     location: str,
     on_step: Callable[[str], None] | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Validate, then replace places, school_years and course_years.
 
+    ``source`` names what the tables are built from, by default the folder of ``inputs``.
+
     ``on_step`` is called with the name of each finished step, for progress
     reporting. Returns the stored row count per table.
     """
     store = Store(spark, location)
     built = build_all(inputs)
-    run_id = uuid.uuid4().hex
-    mark(store, "started", inputs.raw.source_dir, run_id)
+    run_id, source = uuid.uuid4().hex, source or inputs.raw.source_dir
+    mark(store, "started", source, run_id)
     for name in TABLE_ORDER + (COURSE_LEDGER,):
         store.write(name, built.table(name))
         if on_step:
             on_step(name)
-    mark(store, "committed", inputs.raw.source_dir, run_id)
+    mark(store, "committed", source, run_id)
     return table_counts(store)
 
 
@@ -251,6 +255,36 @@ def export_reports(
     return out
 
 
+# Titles of the reports in the text file.
+REPORT_TITLES = {
+    "state_ranking": "1. RANKING DE ESTADOS POR PERFORMANCE IDEB",
+    "top_courses": "2. TOP CURSOS POR NOTA ENADE",
+    "state_trend": "3. EVOLUÇÃO TEMPORAL DO IDEB POR ESTADO",
+    "institution_mix": "4. ANÁLISE COMPARATIVA DAS CATEGORIAS DE IES",
+    "quality_distribution": "5. DISTRIBUIÇÃO GEOGRÁFICA DAS ESCOLAS POR QUALIDADE (POR MUNICÍPIO)",
+}
+
+
+def export_text(spark: SparkSession, frames: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write reports to one UTF-8 text file under ``path``, replacing the one before.
+
+    Each report has its title, its column names and one line for each row, in its own
+    order. Returns ``report``, ``line_no`` and ``line``. NULLs are written as ``-``.
+    """
+    parts = []
+    for place, (name, df) in enumerate(frames.items()):
+        heads = [(place, name, 0, REPORT_TITLES[name]), (place, name, 1, " | ".join(df.columns))]
+        parts.append(spark.createDataFrame(heads, "place int, report string, line_no int, line string"))
+        line = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in df.columns])
+        # One file has one writer, so its rows are numbered in one task as well.
+        number = (F.monotonically_increasing_id() + 2).cast("int")
+        parts.append(df.coalesce(1).select(F.lit(place).alias("place"), F.lit(name).alias("report"), number.alias("line_no"), line.alias("line")))
+    lines = durable(reduce(DataFrame.unionByName, parts))
+    one = lines.repartition(1).sortWithinPartitions("place", "line_no")
+    one.select("line").write.mode("overwrite").text(path)
+    return lines.select("report", "line_no", "line")
+
+
 def refresh_all(spark: SparkSession, inputs: Inputs, location: str) -> DataFrame:
     """Rebuild the tables, then export the reports only if that succeeded."""
     tables = rebuild_warehouse(spark, inputs, location)

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from panelstats.functions.parsing import header_key, header_key_text, null_if_missing
 from panelstats.operators.shape import is_short
 from panelstats.session import durable
+from panelstats.sources.tables import SCHOOL_YEARS
 
 CHARSET = "ISO-8859-1"
 
@@ -49,6 +50,29 @@ COURSE_HEADERS = (
 OPTIONAL_COLUMNS = ("course_code", "delivery_mode")
 ALIGNED_COLUMNS = tuple(name for _, name in COURSE_HEADERS)
 
+# School result headers: who and where, matched like those of courses.
+SCHOOL_HEADERS = (
+    ("Código da Escola", "school_code"),
+    ("Nome da Escola", "school_name"),
+    ("Rede", "network"),
+    ("Sigla da UF", "state_code"),
+    ("Nome do Município", "municipality"),
+)
+# The metrics of each year; these headers are matched exactly, but for white space around them.
+SCHOOL_METRIC_HEADERS = tuple(
+    (header.format(year), f"{metric}_{year}")
+    for year in SCHOOL_YEARS
+    for header, metric in (
+        ("Nota_ideb_{}", "score"),
+        ("Nota_SAEB_{}_Mat", "math"),
+        ("Nota_SAEB_{}_Port", "language"),
+        ("Nota_padronizada_SAEB_{}", "standard"),
+    )
+)
+SCHOOL_METRIC_COLUMNS = tuple(name for _, name in SCHOOL_METRIC_HEADERS)
+# Notes and sources at the end of every school file.
+SCHOOL_FOOTER = 14
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every physical line of the CSV files at ``path``: ``file_name``, ``line_no`` from 0 and ``raw`` bytes.
@@ -109,23 +133,26 @@ def widest_header(lines: DataFrame, file_col: str = "file_name", line_col: str =
     return int(value or 0)
 
 
-def conform_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
+def conform_headers(
+    lines: DataFrame, width: int | None = None, headers=COURSE_HEADERS, exact_headers=()
+) -> DataFrame:
     """Where each standard column sits in each file's header.
 
     One row per file and standard column: ``position`` is the 0-based index
     of the first header field that matches after trimming, lower-casing and
     removing spaces, ``_`` and ``-`` (accents still matter); ``raw_header`` is
-    that field as written. Unmatched columns get NULLs.
+    that field as written. Unmatched columns get NULLs. ``exact_headers`` must
+    match as they are, but for white space around them.
     """
     width = width or widest_header(lines)
-    headers = decoded(lines.where(F.col("line_no") == 0)).select(
+    fields = decoded(lines.where(F.col("line_no") == 0)).select(
         "file_name", F.posexplode(split_fields(F.col("text"), width)).alias("position", "raw_header")
     ).where(F.col("raw_header").isNotNull())
-    keyed = headers.withColumn("_key", header_key(F.col("raw_header")))
-    standard = F.array(
-        *[F.struct(F.lit(name).alias("column_name"), F.lit(header_key_text(h)).alias("_key")) for h, name in COURSE_HEADERS]
-    )
-    wanted = headers.select("file_name").distinct().select("file_name", F.inline(standard))
+    exact = F.concat(F.lit("="), F.regexp_replace("raw_header", r"^\s+|\s+$", ""))
+    keyed = fields.withColumn("_key", F.explode(F.array(header_key(F.col("raw_header")), exact)))
+    keys = [(name, header_key_text(h)) for h, name in headers] + [(name, f"={h}") for h, name in exact_headers]
+    standard = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(key).alias("_key")) for name, key in keys])
+    wanted = fields.select("file_name").distinct().select("file_name", F.inline(standard))
     first = keyed.groupBy("file_name", "_key").agg(F.min(F.struct("position", "raw_header")).alias("_m"))
     return wanted.join(first, ["file_name", "_key"], "left").select(
         "file_name",
@@ -174,22 +201,22 @@ def classify_lines(lines: DataFrame, conformed: DataFrame, width: int) -> DataFr
     return data.withColumn("status", status)
 
 
-def positions_per_file(conformed: DataFrame) -> DataFrame:
+def positions_per_file(conformed: DataFrame, columns=ALIGNED_COLUMNS) -> DataFrame:
     """One row per file with the position of every standard column."""
     return (
         conformed.groupBy("file_name")
-        .pivot("column_name", list(ALIGNED_COLUMNS))
+        .pivot("column_name", list(columns))
         .agg(F.first("position"))
-        .select("file_name", *[F.col(c).alias(f"_pos_{c}") for c in ALIGNED_COLUMNS])
+        .select("file_name", *[F.col(c).alias(f"_pos_{c}") for c in columns])
     )
 
 
-def align(classified: DataFrame, conformed: DataFrame, width: int) -> DataFrame:
+def align(classified: DataFrame, conformed: DataFrame, width: int, columns=ALIGNED_COLUMNS) -> DataFrame:
     """Kept data lines as one aligned text row each, MISSING values as NULL."""
     kept = classified.where(F.col("status").isin("ok", "short"))
     fields = split_fields(F.col("text"), width)
     with_fields = kept.select("file_name", "line_no", *[c for c in ("line_id",) if c in kept.columns], fields.alias("_f"))
-    positions = positions_per_file(conformed)
+    positions = positions_per_file(conformed, columns)
     if is_short(conformed.select("file_name").distinct()):
         positions = F.broadcast(positions)
     joined = with_fields.join(positions, "file_name", "left")
@@ -197,7 +224,7 @@ def align(classified: DataFrame, conformed: DataFrame, width: int) -> DataFrame:
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
         *[c for c in ("line_id",) if c in kept.columns],
-        *[null_if_missing(F.get(F.col("_f"), F.col(f"_pos_{c}"))).alias(c) for c in ALIGNED_COLUMNS],
+        *[null_if_missing(F.get(F.col("_f"), F.col(f"_pos_{c}"))).alias(c) for c in columns],
     )
 
 
@@ -212,6 +239,40 @@ def ingest(lines: DataFrame, check: bool = True) -> DataFrame:
     return align(classify_lines(lines, conformed, width), conformed, width)
 
 
+def without_last_lines(data: DataFrame, count: int) -> DataFrame:
+    """Drop the last ``count`` of the lines that each file still has; line numbers may have gaps.
+
+    Each task passes on ``count`` line numbers per file at most.
+    """
+    latest = Window.partitionBy("file_name").orderBy(F.desc("line_no"))
+    last = data.select("file_name", "line_no").withColumn("_rank", F.row_number().over(latest))
+    cut = last.where(F.col("_rank") <= count).groupBy("file_name").agg(F.min("line_no").alias("_cut"))
+    if is_short(data.select("file_name").distinct()):
+        cut = F.broadcast(cut)
+    return data.join(cut, "file_name").where("line_no < _cut").drop("_cut")
+
+
+def ingest_schools(lines: DataFrame) -> DataFrame:
+    """Read raw school CSV lines into one aligned text table, without the files' footers.
+
+    ``row_id`` orders the lines by file name, then line number. A year whose four
+    metrics are not all in a file's header is NULL for that file.
+    """
+    width = widest_header(lines)
+    conformed = conform_headers(lines, width, SCHOOL_HEADERS, SCHOOL_METRIC_HEADERS)
+    missing = missing_headers(conformed, SCHOOL_METRIC_COLUMNS)
+    if missing:
+        raise HeaderError(f"files lack required headers: {missing}")
+    year = F.when(F.col("column_name").isin(*SCHOOL_METRIC_COLUMNS), F.substring_index("column_name", "_", -1))
+    of_year = Window.partitionBy("file_name", year)
+    whole = F.count("position").over(of_year) == F.count(F.lit(1)).over(of_year)
+    conformed = conformed.withColumn("position", F.when(whole, F.col("position")))
+    classified = classify_lines(lines, conformed, width).where(F.col("status").isin("ok", "short"))
+    columns = [name for _, name in SCHOOL_HEADERS] + list(SCHOOL_METRIC_COLUMNS)
+    data = align(without_last_lines(classified, SCHOOL_FOOTER), conformed, width, columns)
+    return data.select(F.struct("file_name", "line_no").alias("row_id"), F.col("file_name").alias("source_file"), "line_no", *columns)
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Per file: blank, over-long and short lines, and how many are kept."""
     width = widest_header(lines)

@@ -6,6 +6,7 @@ ordinals), one table per kind of file:
 * ``school_rows``   – wide school result lines, one row per file line
 * ``course_rows``   – yearly graduate-exam course lines
 * ``course_lines``  – the same course files as raw ISO-8859-1 bytes per line
+* ``school_lines``  – school files in the same form
 * ``release_files`` – manifest of delivered files (kind, year, footer size)
 * ``state_codes``   – the 27 state codes and names
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 SCHOOL_YEARS = (2017, 2019, 2021, 2023)
 SCHOOL_METRICS = ("score", "math", "language", "standard")
 
-RAW_TABLES = ("school_rows", "course_rows", "course_lines", "release_files", "state_codes", "course_corrections", "school_census")
+RAW_TABLES = ("school_rows", "course_rows", "course_lines", "school_lines", "release_files", "state_codes", "course_corrections", "school_census")
 
 
 def _text(*names: str) -> list[T.StructField]:
@@ -88,6 +89,7 @@ RAW_SCHEMAS = {
     "state_codes": T.StructType(_text("state_code", "state_name")),
 }
 
+RAW_SCHEMAS["school_lines"] = RAW_SCHEMAS["course_lines"]
 # A corrected delivery has the columns of the first one.
 RAW_SCHEMAS["course_corrections"] = RAW_SCHEMAS["course_rows"]
 RAW_SCHEMAS["school_census"] = T.StructType(

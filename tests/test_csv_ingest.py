@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelstats import jobs
 from panelstats.functions.parsing import MISSING_TOKENS
-from panelstats.plans import loads
+from panelstats.plans import loads, warehouse
 from panelstats.sources import csv_lines
 from tests.conftest import assert_same_rows, duck, rows_of_spark
 
@@ -145,3 +145,56 @@ def test_reports_as_text(spark, small_dir, tmp_path):
         (file,) = (tmp_path / "reports" / "csv" / name).glob("*.csv")
         with file.open(encoding="utf-8", newline="") as text:
             assert len(list(csv.reader(text))) == rows + 1 > 1
+
+
+def school_rows_by_hand(lines: pd.DataFrame) -> pd.DataFrame:
+    """School lines read with the csv module, as the wide table that the load SQL reads."""
+    found = []
+    for name, group in lines.sort_values(["file_name", "line_no"]).groupby("file_name"):
+        texts = [bytes(raw).decode("latin-1") for raw in group["raw"]]
+        header = next(csv.reader(texts[:1]))
+        loose, exact = [_key(h) for h in header], [h.strip() for h in header]
+        data = [next(csv.reader([t])) for t in texts[1:] if t.strip()]
+        for fields in [f for f in data if len(f) <= len(header)][:-14]:
+            fields = [None if f in MISSING_TOKENS else f for f in fields] + [None] * (len(header) - len(fields))
+            row = {"row_id": len(found), "source_file": name, "line_no": len(found)}
+            row |= {column: fields[loose.index(_key(h))] for h, column in csv_lines.SCHOOL_HEADERS}
+            for year in (2017, 2019, 2021, 2023):
+                names = [f"Nota_ideb_{year}", f"Nota_SAEB_{year}_Mat", f"Nota_SAEB_{year}_Port", f"Nota_padronizada_SAEB_{year}"]
+                whole = all(n in exact for n in names)
+                for n, metric in zip(names, ("score", "math", "language", "standard")):
+                    row[f"{metric}_{year}"] = fields[exact.index(n)] if whole else None
+            found.append(row)
+    return pd.DataFrame(found)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_schools_from_csv_match_load_sql(spark, request, which, tmp_path):
+    source = request.getfixturevalue(which)
+    con = duck(source)
+    rows = school_rows_by_hand(con.execute(f"SELECT * FROM '{source}/school_lines.parquet'").df())
+    con.register("by_hand", rows)
+    con.execute("CREATE TEMP TABLE school_rows_csv AS SELECT * FROM by_hand")
+    sql = loads.LOAD_SCHOOL_YEARS_SQL.replace("school_rows", "school_rows_csv")
+    expected = con.execute(sql).fetchall()
+    got = rows_of_spark(jobs.load_school_years_from_csv(spark, source, str(tmp_path)))
+    assert len(got) > 0
+    assert sorted(got, key=str) == sorted([tuple(r) for r in expected], key=str)
+
+
+def test_school_file_without_identity_header_fails(spark):
+    # A made-up header for the test, without the school's code.
+    rows = [("a.csv", 0, "Nome da Escola,Rede,Sigla da UF,Nome do Município".encode("latin-1"))]
+    with pytest.raises(csv_lines.HeaderError):
+        csv_lines.ingest_schools(spark.createDataFrame(rows, "file_name string, line_no int, raw binary"))
+
+
+def test_reports_in_one_text_file(spark, small_dir, tmp_path):
+    found = jobs.export_text_reports(spark, small_dir, str(tmp_path)).collect()
+    (file,) = (tmp_path / "reports" / "text").glob("*.txt")
+    order = list(warehouse.REPORT_TITLES)
+    lines = sorted(found, key=lambda r: (order.index(r.report), r.line_no))
+    assert file.read_text(encoding="utf-8").splitlines() == [r.line for r in lines]
+    ranking = [r.line for r in lines if r.report == "state_ranking"]
+    expected = [" | ".join("-" if v is None else str(v) for v in r) for r in jobs.state_ranking(spark, small_dir).collect()]
+    assert ranking[0] == warehouse.REPORT_TITLES["state_ranking"] and ranking[2:] == expected
