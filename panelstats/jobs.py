@@ -55,6 +55,13 @@ def load_course_years(spark: SparkSession, source_dir: str, location: str | None
     return warehouse.read_table(store, "course_years")
 
 
+def merge_corrected_release(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store course_years as first delivered, then bring the corrected files into it."""
+    loc = _location(spark, location)
+    load_course_years(spark, source_dir, loc)
+    return warehouse.merge_corrected_release(spark, Inputs(spark, source_dir), loc)
+
+
 def load_places(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Validate and store the places dimension; return the stored rows."""
     inputs = Inputs(spark, source_dir)

@@ -257,6 +257,22 @@ def course_years(course_rows: DataFrame) -> DataFrame:
     return course_years_from_winners(course_winners_from_raw(course_rows))
 
 
+def corrected_course_rows(course_rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``course_rows`` with each file that was delivered again replaced by its correction.
+
+    ``row_id`` becomes a pair that orders all rows: corrected lines stand where the
+    replaced file began, and those of new files come last.
+    """
+    files = corrections.select("source_file").distinct()
+    stay = course_rows.join(files, "source_file", "left_anti")
+    began = course_rows.groupBy("source_file").agg(F.min("row_id").alias("_place"))
+    place = F.coalesce("_place", F.lit(2**63 - 1))
+    # One row per file: Spark copies it to the lines where it is small.
+    placed = corrections.join(began.join(files, "source_file"), "source_file", "left").withColumn("_place", place)
+    rows = stay.withColumn("_place", F.col("row_id")).unionByName(placed)
+    return rows.withColumn("row_id", F.struct("_place", "row_id")).drop("_place")
+
+
 def course_offerings_by_campus(course_rows: DataFrame) -> DataFrame:
     """Offerings keeping every campus: keep-first per key, state and town."""
     typed = course_typed(course_graded(course_rows)).where(F.col("municipality").isNotNull())

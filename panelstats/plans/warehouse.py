@@ -314,6 +314,61 @@ def newest_release(release_files: DataFrame, kind: str = COURSE_RESULTS) -> str
     return row["file_name"] if row else None
 
 
+MERGE_CORRECTED_RELEASE_SQL = loads.LOAD_COURSE_YEARS_SQL.replace(
+    "FROM course_rows",
+    """FROM (
+        SELECT * REPLACE (row_number() OVER (ORDER BY place, row_id) AS row_id)
+        FROM (
+            SELECT *, row_id AS place FROM course_rows r
+            WHERE NOT EXISTS (SELECT 1 FROM course_corrections c WHERE c.source_file = r.source_file)
+            UNION ALL BY NAME
+            SELECT *, coalesce(
+                (SELECT min(r.row_id) FROM course_rows r WHERE r.source_file = c.source_file), 9223372036854775807
+            ) AS place
+            FROM course_corrections c
+        )
+    ) AS course_rows""",
+)
+
+
+def merge_corrected_release(spark: SparkSession, inputs: Inputs, location: str) -> DataFrame:
+    """Replace what earlier deliveries of the corrected course files gave to the stored tables.
+
+    Only the years that a replaced file or its correction has rows of are computed
+    again, from all files, since another file's row may take over a withdrawn key.
+    Merging the same corrections again changes nothing.
+    """
+    store = Store(spark, location)
+    for table in ("course_years", COURSE_LEDGER):
+        if not store.exists(table):
+            raise MissingTables(f"{table} is not stored under {location}; load the course years first")
+    first, corrections = inputs.raw.course_rows, inputs.raw.course_corrections
+    replaced = first.join(corrections.select("source_file").distinct(), "source_file", "left_semi")
+    touched = loads.course_typed(loads.course_graded(replaced.unionByName(corrections)))
+    years = durable(touched.select("year").distinct())
+
+    rows = loads.course_typed(loads.course_graded(loads.corrected_course_rows(first, corrections)))
+    winners = durable(loads.course_winners(join_null_safe(rows, years, ["year"], "left_semi")))
+    check_states(winners, inputs.states, "course_years")
+    table = loads.course_years_from_winners(winners)
+    check_keys(table, "course_years")
+
+    mark(store, "changed")
+    pairs = loads.place_pairs(read_table(store, COURSE_LEDGER), winners)
+    places = loads.places_from_pairs(pairs, inputs.states)
+    if store.exists("places"):
+        places = read_table(store, "places").unionByName(places).distinct()
+    places = durable(places)
+    check_keys(places, "places")
+    store.write("places", places)
+    for name, part in ((COURSE_LEDGER, loads.project(winners, loads.COURSE_YEARS_SCHEMA)), ("course_years", table)):
+        gone = read_table(store, name).select("year").distinct().join(years, "year", "left_semi")
+        gone = [row["year"] for row in gone.join(part.select("year").distinct(), "year", "left_anti").collect()]
+        store.replace_partitions(name, part)
+        store.empty_partitions(name, gone)
+    return read_table(store, "course_years")
+
+
 def merge_course_release(spark: SparkSession, inputs: Inputs, location: str, file_name: str) -> DataFrame:
     """Upsert one delivered course file into the stored tables.
 

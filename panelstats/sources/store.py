@@ -71,5 +71,12 @@ class Store:
             .parquet(self.path(table))
         )
 
+    def empty_partitions(self, table: str, values: list) -> None:
+        """Leave no rows in the partitions with these values; others stay."""
+        (column,) = PARTITION_COLUMNS[table]
+        for value in values:
+            part = f"{self.path(table)}/{column}={value}"
+            self.spark.read.parquet(part).limit(0).write.mode("overwrite").parquet(part)
+
     def write_empty(self, table: str, schema: T.StructType) -> None:
         self.write(table, self.spark.createDataFrame([], schema))

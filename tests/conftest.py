@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW = ("school_rows", "course_rows", "course_lines", "release_files", "state_codes", "school_census")
+RAW = ("school_rows", "course_rows", "course_lines", "release_files", "state_codes", "school_census", "course_corrections")
 
 
 def data_root() -> str:
