@@ -11,11 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelstats.llm.curve_packing import packed_along_curve
 from panelstats.llm.exact_dedup import without_exact_duplicates
-from panelstats.llm.near_duplicates import near_duplicates
+from panelstats.llm.near_duplicates import without_near_duplicates
 from panelstats.llm.source_mixing import mixed
 from panelstats.llm.toxicity import fit_toxicity, with_toxicity
 from panelstats.session import shared_dir
@@ -35,9 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 0.8 of its five-word shingles."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

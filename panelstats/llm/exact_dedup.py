@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.llm.texts import with_row_keys
 from panelstats.session import durable, shared_dir
 
 #: Characters that do not count when texts are compared: the space and 9 to 13.
@@ -93,7 +94,11 @@ def digest_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(
-    docs: DataFrame, digest: Callable[[Column], Column] = sha256, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    digest: Callable[[Column], Column] = sha256,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document with the document that stays for its text.
 
@@ -103,6 +108,9 @@ def exact_duplicates(
     ``kept`` and ``digest``. Exactly one row of a group is kept, also among
     repeated rows. An empty table gives an empty result.
 
+    ``row_col`` names a stored column that is unique for each row. It is returned
+    as ``row``, since identifiers can be missing or repeated.
+
     Should two different texts share a digest, they are told apart by content.
     """
     spark = docs.sparkSession
@@ -111,8 +119,10 @@ def exact_duplicates(
         F.col(id_col).alias("doc_id"),
         F.length(F.coalesce(F.col(text_col), F.lit(""))).cast("long").alias("chars"),
         content_of(F.col(text_col)).alias("content"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
     ).withColumn("digest", digest(F.col("content")))
-    rows = texts.drop("content").withColumn("row", F.monotonically_increasing_id())
+    columns = ["doc_id", "keep_id", "group_size", "kept", "digest", *(["row"] if row_col else [])]
+    rows = texts.drop("content")
     rows.write.parquet(f"{folder}/digests")
     rows, groups = spark.read.parquet(f"{folder}/digests"), digest_groups(spark, folder)
 
@@ -126,37 +136,27 @@ def exact_duplicates(
     clashes = durable(
         texts.join(kept_texts, "digest").where("content != kept_content").select("digest").distinct()
     )
-    found = rows.join(groups, "digest").select(
-        "doc_id",
-        F.col("best.doc_id").alias("keep_id"),
-        F.col("texts").alias("group_size"),
-        (F.col("row") == F.col("best.row")).alias("kept"),
-        "digest",
-    )
+    judged = {
+        "keep_id": F.col("best.doc_id"),
+        "group_size": F.col("texts"),
+        "kept": F.col("row") == F.col("best.row"),
+    }
+    found = rows.join(groups, "digest").withColumns(judged).select(columns)
     if clashes.isEmpty():
         return found
-    by_content = texts.join(clashes, "digest", "left_semi").withColumn("row", F.monotonically_increasing_id())
-    by_content = durable(by_content)
+    by_content = durable(texts.join(clashes, "digest", "left_semi"))
     rank = F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     apart = by_content.groupBy("digest", "content").agg(F.min(rank).alias("best"), F.count("*").alias("texts"))
-    return found.join(clashes, "digest", "left_anti").select(found.columns).unionByName(
-        by_content.join(apart, ["digest", "content"]).select(
-            "doc_id",
-            F.col("best.doc_id").alias("keep_id"),
-            F.col("texts").alias("group_size"),
-            (F.col("row") == F.col("best.row")).alias("kept"),
-            "digest",
-        )
+    return found.join(clashes, "digest", "left_anti").select(columns).unionByName(
+        by_content.join(apart, ["digest", "content"]).withColumns(judged).select(columns)
     )
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` does not keep.
-
-    Rows that repeat an identifier stay together if one of them is kept.
-    """
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """``docs`` with one row for each distinct text, whatever identifiers the rows have."""
+    rows = with_row_keys(docs)
+    kept = exact_duplicates(rows, row_col="row_key").where("kept").select(F.col("row").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.llm.texts import map_batches, stored, texts_of
+from panelstats.llm.texts import map_batches, stored, texts_of, with_row_keys
 
 #: Groups that shingles are hashed into: the dimensions of a point.
 GROUPS = 256
@@ -368,6 +368,15 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component: the smallest identifier stays, a missing one last."""
+    rows = with_row_keys(docs)
+    found = near_duplicates(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    best = found.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank).alias("best"))
+    return rows.join(best.select("best.row_key"), "row_key", "left_semi").select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near duplicates among all documents: four-word shingles, similarity 0.85."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=4, percent=85)

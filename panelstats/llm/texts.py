@@ -56,6 +56,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with the column ``row_key``, which is unique also where identifiers are not."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number for each document; a missing identifier gets fold 0."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
