@@ -18,8 +18,9 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.llm.texts import map_batches, stored, texts_of, with_row_keys
@@ -32,8 +33,12 @@ FREQUENT_SHARE = 1 / 20_000
 FREQUENT_LEAST = 20
 #: Random orders; the first set of a key in one of them is compared with all others of the key.
 HUBS = 6
-#: Sets of one key that a task searches together.
+#: Sets of one key in a block, and how much larger the blocks of very frequent keys are at most.
+#: Two blocks are searched together, so larger ones mean fewer copies of each set.
 BLOCK = 1000
+BLOCK_GROWTH = 8
+#: Pairs that a task gathers before it passes them on.
+MOST_PAIRS = 100_000
 #: Points in a leaf of the R-tree.
 LEAF = 16
 #: Least keys of a set that travel with each of its points, to skip pairs met under a lesser key.
@@ -268,67 +273,98 @@ def with_bands(keyed: DataFrame, percent: int) -> DataFrame:
     return split.select(F.xxhash64("key", "band").alias("key"), "node")
 
 
-def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs under a common key that are not connected yet and may be similar enough.
+def blocks_for(sets: Column) -> Column:
+    """How many blocks so many sets of a key are dealt to."""
+    return F.ceil(sets / F.greatest(F.lit(BLOCK), F.least(F.lit(BLOCK_GROWTH * BLOCK), sets / BLOCK_GROWTH))).cast("int")
 
-    ``keyed`` has the keys of three nodes or more; a pair that is alone under a key
-    has been compared before. A pair is found under its least common key; most of its
-    other keys are skipped by the few least keys that each set carries.
 
-    Within a key and a band of sizes, the nodes outside its largest component are looked up among all
-    nodes of the key. Those are dealt to blocks of bounded size, each an R-tree.
+def search_groups(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of blocks to search, ``low`` and ``high``, with the ``sets`` of both.
+
+    Within a key and a band of sizes, the nodes outside its largest component ask: they
+    are compared with all others of the key. Both kinds are dealt to blocks, and each
+    block of asking nodes meets every block once. A small key is one block.
     """
     placed = with_bands(keyed, percent).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    hubs = placed.groupBy("key").agg(
-        F.count("*").alias("sets"), F.min("root").alias("first"), F.max("root").alias("last"),
-        F.mode("root").alias("hub"),
-    ).where("first != last")
+    asking = F.col("sets") - F.col("top.n")
+    hubs = (
+        placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.sum("n").alias("sets"), F.max(F.struct("n", "root")).alias("top"))
+        .where(asking > 0)
+        .select(
+            "key", F.col("top.root").alias("hub"),
+            F.when(F.col("sets") <= BLOCK, 1).otherwise(blocks_for(asking)).alias("asking"),
+            F.when(F.col("sets") <= BLOCK, 0).otherwise(blocks_for(F.col("top.n"))).alias("others"),
+        )
+    )
     # Points travel once per node, with the keys that are left for it.
     members = (
         placed.join(hubs, "key")
         .groupBy("node")
-        .agg(F.first("root").alias("root"), F.collect_list(F.struct("key", "sets", "hub")).alias("left"))
+        .agg(F.first("root").alias("root"), F.collect_list(F.struct("key", "asking", "others", "hub")).alias("left"))
         .join(nodes.select("node", "n", "point"), "node")
         .select(
             "node", "root", "n", "point",
             F.slice(F.sort_array("left.key"), 1, LEAST_KEYS).alias("keys"), F.inline("left"),
         )
     )
-    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     asks = F.col("root") != F.col("hub")
-    dealt = members.withColumn(
-        "block", F.explode(F.when(asks, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own)))
-    ).select("key", "block", F.struct("node", "root", "n", "point", asks.alias("asks"), (F.col("block") == own).alias("own"), "keys").alias("set"))
-    groups = dealt.groupBy("key", "block").agg(F.collect_list("set").alias("sets"))
+    part = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), blocks)).cast("int")
+    apart = ~asks & (F.col("others") > 0)
+    own = F.when(apart, F.col("asking") + part(F.col("others"))).otherwise(part(F.col("asking")))
+    met = F.col("asking") + F.when(asks, F.col("others")).otherwise(0)
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    return (
+        dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("key", "low", "high", F.struct("node", "root", "n", "point", asks.alias("asks"), (F.col("own") == F.col("high")).alias("in_high"), "keys").alias("set"))
+        .groupBy("key", "low", "high")
+        .agg(F.collect_list("set").alias("sets"))
+    )
 
-    def make():
-        def work(batch):
-            a, b = [], []
-            for key, sets in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts = sets.values
-                names, roots = parts.field(0).to_pylist(), parts.field(1).to_pylist()
-                sizes = parts.field(2).to_numpy()
-                points = unpacked(parts.field(3).to_pylist())
-                asks, own = parts.field(4).to_pylist(), np.array(parts.field(5).to_pylist())
-                here = np.flatnonzero(own)
-                if not len(here):
-                    continue
-                keys = [set(k) for k in parts.field(6).to_pylist()]
-                tree = CountTree(sizes[here], points[here])
-                for i in np.flatnonzero(asks):
-                    for j in here[tree.reachable(sizes[i], points[i], percent)]:
-                        # When both ask, the pair is found twice: once is enough.
-                        if roots[i] == roots[j] or asks[j] and names[i] > names[j]:
-                            continue
-                        if min(keys[i] & keys[j], default=key) >= key:
-                            a.append(names[i])
-                            b.append(names[j])
-            return [a, b]
 
-        return work
+def unconnected_pairs(keyed: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs under a common key that are not connected yet and may be similar enough.
 
-    return map_batches(groups.select("key", "sets"), make, "a long, b long").distinct()
+    ``keyed`` has the keys of three nodes or more; a pair that is alone under a key
+    has been compared before. A pair is found under its least common key; most of its
+    other keys are skipped by the few least keys that each set carries.
+
+    The sets of a key are searched by pairs of bounded blocks, one of them an R-tree.
+    """
+    groups = search_groups(keyed, roots, nodes, percent)
+
+    def search(key, same, parts):
+        names, roots = parts.field(0).to_pylist(), parts.field(1).to_pylist()
+        sizes = parts.field(2).to_numpy()
+        points = unpacked(parts.field(3).to_pylist())
+        asks, in_high = (np.array(parts.field(i).to_pylist()) for i in (4, 5))
+        here = np.flatnonzero(in_high)
+        if not len(here):
+            return
+        keys = [set(k) for k in parts.field(6).to_pylist()]
+        tree = CountTree(sizes[here], points[here])
+        for i in np.flatnonzero(asks if same else ~in_high):
+            for j in here[tree.reachable(sizes[i], points[i], percent)]:
+                # When both ask within one block, the pair is found twice: once is enough.
+                if roots[i] == roots[j] or same and asks[j] and names[i] > names[j]:
+                    continue
+                if min(keys[i] & keys[j], default=key) >= key:
+                    yield names[i], names[j]
+
+    def run(batches):
+        batch_of = lambda pairs: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
+        found = []
+        for batch in batches:
+            for key, same, sets in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                for pair in search(key, same, sets.values):
+                    found.append(pair)
+                    if len(found) == MOST_PAIRS:
+                        yield batch_of(found)
+                        found = []
+        if found:
+            yield batch_of(found)
+
+    return groups.select("key", F.expr("low = high"), "sets").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(
