@@ -3,8 +3,9 @@
 Labelled documents give the lexicon: whole words, and stems that many words
 continue, that are far more frequent in toxic documents. A Levenshtein
 automaton for one typing error is intersected with the trie of the lexicon.
-Each match is weighed in its window: close to other matches it counts more,
-between quotation marks it counts apart. A logistic model turns this into a score.
+Each match is weighed in its window: close to other matches it counts more. Terms
+inside a quotation count like others, unless labelled quotations show that they
+weigh less or more. A logistic model turns this into a score.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ LEAST_BRANCHES = 4
 MISSPELLED_LENGTH = 5
 #: Words, before and after a match, that make up its context.
 WINDOW = 12
-QUOTES = (('"', '"'), ("“", "”"), ("«", "»"), ("„", "“"))
+#: A quotation, from its opening mark to the closing one.
+QUOTATION = re.compile('"[^"]*"|“[^“”]*”|«[^«»]*»|„[^„“”]*[“”]')
 #: Words whose result a task keeps before it starts afresh.
 CACHED = 1_000_000
 
@@ -114,7 +116,7 @@ class ToxicityModel:
     words: list[str] = field(default_factory=list)
     stems: list[str] = field(default_factory=list)
     harmless: set[str] = field(default_factory=set)
-    weights: list[float] = field(default_factory=lambda: [-4.0, 2.0, 1.0, 0.5, 0.5])
+    weights: list[float] = field(default_factory=lambda: [-4.0, 2.0, 1.0, 0.0, 0.5])
 
     def scanner(self) -> Scanner:
         return Scanner(self)
@@ -129,7 +131,7 @@ class Scanner:
         self.hits: dict[str, int] = {}
 
     def features(self, text: str) -> list[float]:
-        """Exact, misspelled and quoted matches, and the densest window, on a log scale."""
+        """Exact and misspelled matches, exact ones in quotations, and the densest window, on a log scale."""
         text = text.lower()
         words = set(WORD.findall(text))
         if len(self.seen) > CACHED:
@@ -141,14 +143,15 @@ class Scanner:
         if self.hits.keys().isdisjoint(words):
             return [0.0] * 4
         found, exact, near, quoted = [], 0, 0, 0
+        quotations = QUOTATION.finditer(text)
+        quotation = next(quotations, None)
         for place, match in enumerate(WORD.finditer(text)):
             if kind := self.hits.get(match[0]):
-                before, after = text[max(0, match.start() - 60) : match.start()], text[match.end() : match.end() + 60]
-                if any(a in before and b in after for a, b in QUOTES):
-                    quoted += 1
-                else:
-                    exact, near = exact + (kind == 2), near + (kind == 1)
-                    found.append(place)
+                while quotation and quotation.end() <= match.start():
+                    quotation = next(quotations, None)
+                exact, near = exact + (kind == 2), near + (kind == 1)
+                quoted += kind == 2 and quotation is not None and quotation.start() < match.start()
+                found.append(place)
         densest = first = 0
         for last, place in enumerate(found):
             while place - found[first] > WINDOW:
