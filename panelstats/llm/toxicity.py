@@ -48,21 +48,21 @@ class TermAutomaton:
     """Matches words against a trie of terms with up to one error, as a DFA built on demand.
 
     A state is a set of (trie node, errors so far). Stems match any word that
-    starts with them, without errors. Results: 0 for no match, 1 for a match with
-    an error and 2 for an exact one.
+    starts with them; longer ones may hold an error before their last letter.
+    Results: 0 for no match, 1 for a match with an error and 2 for an exact one.
     """
 
     def __init__(self, words: list[str], stems: list[str]):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
-        self.stems: set[int] = set()
+        self.stems: dict[int, int] = {}
         for term in words:
             self.ends[self.insert(term)] = len(term)
         for term in stems:
-            self.stems.add(self.insert(term))
+            self.stems[self.insert(term)] = len(term)
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
-        self.steps: dict[tuple[int, str], int] = {}
+        self.steps: dict[tuple[int, str], tuple[int, int]] = {}
         self.start = self.number({(0, 0)})
 
     def insert(self, term: str) -> int:
@@ -93,20 +93,27 @@ class TermAutomaton:
                 reached.update((child, 1) for child in self.children[node].values())
         return self.number(reached)
 
+    def stem_read(self, state: int, letter: str) -> int:
+        """The result for a stem whose last letter is read now, or 0."""
+        read = ((self.stems.get(self.children[node].get(letter), 0), errors) for node, errors in self.states[state])
+        return max((2 - errors for size, errors in read if size >= (MISSPELLED_LENGTH if errors else 1)), default=0)
+
     def match(self, word: str) -> int:
-        state = self.start
+        state, near = self.start, 0
         for letter in word:
             after = self.steps.get((state, letter))
             if after is None:
-                after = self.steps[state, letter] = self.step(state, letter)
-            state = after
-            found = self.states[state]
-            if not found:
-                return 0
-            if self.stems and any(not errors and node in self.stems for node, errors in found):
+                after = self.steps[state, letter] = self.step(state, letter), self.stem_read(state, letter)
+            state, stem = after
+            if stem == 2:
                 return 2
-        ends = {errors: self.ends[node] for node, errors in self.states[state] if node in self.ends}
-        return 2 if 0 in ends else int(ends.get(1, 0) >= MISSPELLED_LENGTH)
+            near = near or stem
+            if not self.states[state]:
+                return near
+        ends: dict[int, int] = {}
+        for node, errors in self.states[state]:
+            ends[errors] = max(ends.get(errors, 0), self.ends.get(node, 0))
+        return 2 if ends.get(0) else max(near, int(ends.get(1, 0) >= MISSPELLED_LENGTH))
 
 
 @dataclass
@@ -182,7 +189,8 @@ def learned_terms(counts: DataFrame, toxic: int, clean: int) -> tuple[list[str],
     for stem in sorted((row[0] for row in stems.select("stem").collect()), key=len):
         if not any(stem.startswith(shorter) for shorter in kept):
             kept.append(stem)
-    return sorted(w for w in words if not any(w.startswith(s) for s in kept)), sorted(kept)
+    # Words that a stem starts stay too: they allow an error in any letter.
+    return sorted(words), sorted(kept)
 
 
 def logistic_weights(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> list[float]:
@@ -260,7 +268,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     model = ToxicityModel(words, stems)
 
     def near_misses():
-        automaton = TermAutomaton(words, [])
+        automaton = TermAutomaton(words, stems)
         return lambda batch: [[w for w in batch.column(0).to_pylist() if automaton.match(w) == 1]]
 
     used = map_batches(counts.where("clean > 0").select("word"), near_misses, "word string")
