@@ -9,6 +9,7 @@ the session's shared checkpoint folder, see :mod:`panelstats.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelstats.plans import analytics, audits, comparisons, estimates, linking, models, reports, warehouse
 from panelstats.plans.inputs import Inputs
@@ -424,6 +425,16 @@ def read_course_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return csv_lines.ingest(csv_lines.read_lines(spark, path))
 
 
+def read_course_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The aligned text table of course CSV files whose values may hold line breaks.
+
+    ``record_no`` is a record's place in its file; the header has 0, and skipped records count.
+    """
+    rows = read_course_csv(spark, path)
+    number = F.col("line_no").cast("bigint").alias("record_no")
+    return rows.select("file_name", number, *csv_lines.ALIGNED_COLUMNS)
+
+
 def malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_lines.malformed_lines(Inputs(spark, source_dir).raw.course_lines)
 

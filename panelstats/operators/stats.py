@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import exact_mean
@@ -41,7 +41,29 @@ def rank_within(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:
     """Top ``k`` rows per group, numbered from 1, ties broken by ``order``."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+#: Neighbouring rows that are added up together.
+BLOCK_ROWS = 10_000
+
+
+def with_totals_before(df: DataFrame, group: Sequence[str], order: str, sums: Mapping[str, Column]) -> DataFrame:
+    """Add running sums over the rows of the same group that come before each row.
+
+    ``order`` is a whole number that numbers the rows of a group. They are dealt out in
+    blocks of neighbouring rows, and one row per block carries the sums on, so that a
+    large group is spread over many tasks.
+    """
+    block = [*group, "_block"]
+    blocked = df.withColumn("_block", F.floor(F.col(order) / BLOCK_ROWS))
+    rows_before = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks_before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(*block).agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    carried = totals.select(*block, *[F.sum(f"_{name}").over(blocks_before).alias(f"_{name}") for name in sums])
+    within = blocked.withColumns({name: F.sum(c).over(rows_before) for name, c in sums.items()}).join(carried, block)
+    zero = F.lit(0)
+    return within.withColumns(
+        {name: F.coalesce(F.col(name), zero) + F.coalesce(F.col(f"_{name}"), zero) for name in sums}
+    ).drop("_block", *[f"_{name}" for name in sums])

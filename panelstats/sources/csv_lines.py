@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from panelstats.functions.parsing import header_key, header_key_text, null_if_missing
 from panelstats.operators.shape import is_short
+from panelstats.operators.stats import with_totals_before
 from panelstats.session import durable
 from panelstats.sources.tables import SCHOOL_YEARS
 
@@ -74,14 +75,15 @@ SCHOOL_METRIC_COLUMNS = tuple(name for _, name in SCHOOL_METRIC_HEADERS)
 SCHOOL_FOOTER = 14
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every physical line of the CSV files at ``path``: ``file_name``, ``line_no`` from 0 and ``raw`` bytes.
+def physical_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line of the files at ``path``: ``file_name``, ``line_no`` from 0 and ``raw`` bytes.
 
     Large files are read in blocks by many tasks. A line's number is its place in its
-    block plus the lines of the blocks before. File names must be unique.
+    block plus the lines of the blocks before. Lines end at a line feed only. File
+    names must be unique.
     """
     scanned = durable(
-        spark.read.text(path).select(
+        spark.read.option("lineSep", "\n").text(path).select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
@@ -99,6 +101,55 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def quotes_in(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, '"', ""))
+
+
+def joined_records(lines: DataFrame) -> DataFrame:
+    """CSV records in place of physical lines, numbered from 0 in ``line_no``.
+
+    A line feed ends a record only where an even number of quotes comes before it in the
+    file; others belong to a value. The number of quotes before a line is carried from
+    block to block, so a file is never read by one task, and only records with line
+    breaks are put together across tasks. Files whose lines all have an even number of
+    quotes have one record per line and are passed on as they are. A quote that is
+    never closed makes the rest of its file one record.
+    """
+    counted = lines.select("file_name", "line_no", "raw", quotes_in(F.decode("raw", CHARSET)).alias("_quotes"))
+    broken = counted.where("_quotes % 2 = 1").select("file_name").distinct()
+    lines = lines.select("file_name", "line_no", "raw")
+    if broken.isEmpty():
+        return lines
+    if is_short(broken):
+        broken = F.broadcast(broken)
+
+    rest = counted.join(broken, "file_name", "left_semi")
+    rest = with_totals_before(rest, ["file_name"], "line_no", {"_before": F.col("_quotes")})
+    starts_inside, ends = F.col("_before") % 2 == 1, (F.col("_before") + F.col("_quotes")) % 2 == 0
+    rest = rest.select("file_name", "line_no", "raw", starts_inside.alias("_inside"), ends.alias("_ends"))
+    rest = with_totals_before(rest, ["file_name"], "line_no", {"_record": F.col("_ends").cast("int")})
+    single = rest.where("_ends AND NOT _inside").select("file_name", F.col("_record").cast("int").alias("line_no"), "raw")
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", F.decode("raw", CHARSET).alias("text"))))
+    several = (
+        rest.where("_inside OR NOT _ends")
+        .groupBy("file_name", F.col("_record").cast("int").alias("_no"))
+        .agg(F.array_join(F.transform(pieces, lambda piece: piece["text"]), "\n").alias("_text"))
+        .select("file_name", F.col("_no").alias("line_no"), F.encode("_text", CHARSET).alias("raw"))
+    )
+    return lines.join(broken, "file_name", "left_anti").unionByName(durable(single.unionByName(several)))
+
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every record of the CSV files at ``path``: ``file_name``, ``line_no`` from 0 and ``raw`` bytes.
+
+    Quoted values may hold line breaks. A carriage return at the end of a record is
+    part of its line break.
+    """
+    records = joined_records(physical_lines(spark, path))
+    returned = F.endswith("raw", F.lit(b"\r"))
+    return records.withColumn("raw", F.when(returned, F.substring("raw", F.lit(1), F.length("raw") - 1)).otherwise(F.col("raw")))
+
+
 def decoded(lines: DataFrame, raw_col: str = "raw", charset: str = CHARSET) -> DataFrame:
     """Add the line decoded to text."""
     return lines.withColumn("text", F.decode(F.col(raw_col), charset))
@@ -121,7 +172,7 @@ def split_fields(text: Column, width: int) -> Column:
     """
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(
-        text, schema, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+        text, schema, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
     )
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
@@ -162,21 +213,18 @@ def conform_headers(
     )
 
 
-def missing_headers(conformed: DataFrame, optional=OPTIONAL_COLUMNS) -> list[tuple[str, str]]:
-    """(file, column) pairs whose required header was not found."""
-    rows = (
-        conformed.where(F.col("position").isNull() & ~F.col("column_name").isin(*optional))
-        .select("file_name", "column_name")
-        .limit(50)
-        .collect()
-    )
-    return [(r[0], r[1]) for r in rows]
-
-
 class HeaderError(ValueError):
     """A raw file lacks a header that the load requires."""
 
 
+def require_headers(conformed: DataFrame, optional=OPTIONAL_COLUMNS) -> None:
+    """Fail if a file lacks the header of a column that is not optional."""
+    missing = conformed.where(F.col("position").isNull() & ~F.col("column_name").isin(*optional))
+    shown = [tuple(row) for row in missing.select("file_name", "column_name").orderBy("file_name", "column_name").limit(20).collect()]
+    if shown:
+        raise HeaderError(f"{missing.count()} required headers are missing, e.g. (file, column) {shown}")
+
+
 def classify_lines(lines: DataFrame, conformed: DataFrame, width: int) -> DataFrame:
     """Data lines with their field array and a status.
 
@@ -233,9 +281,7 @@ def ingest(lines: DataFrame, check: bool = True) -> DataFrame:
     width = widest_header(lines)
     conformed = conform_headers(lines, width)
     if check:
-        missing = missing_headers(conformed)
-        if missing:
-            raise HeaderError(f"files lack required headers: {missing}")
+        require_headers(conformed)
     return align(classify_lines(lines, conformed, width), conformed, width)
 
 
@@ -260,9 +306,7 @@ def ingest_schools(lines: DataFrame) -> DataFrame:
     """
     width = widest_header(lines)
     conformed = conform_headers(lines, width, SCHOOL_HEADERS, SCHOOL_METRIC_HEADERS)
-    missing = missing_headers(conformed, SCHOOL_METRIC_COLUMNS)
-    if missing:
-        raise HeaderError(f"files lack required headers: {missing}")
+    require_headers(conformed, SCHOOL_METRIC_COLUMNS)
     year = F.when(F.col("column_name").isin(*SCHOOL_METRIC_COLUMNS), F.substring_index("column_name", "_", -1))
     of_year = Window.partitionBy("file_name", year)
     whole = F.count("position").over(of_year) == F.count(F.lit(1)).over(of_year)

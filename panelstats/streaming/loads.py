@@ -265,9 +265,7 @@ def lines_batch(tables: BatchTables) -> Callable[[DataFrame, int], None]:
         if width == 0:
             return
         conformed = csv_lines.conform_headers(headers, width)
-        missing = csv_lines.missing_headers(conformed)
-        if missing:
-            raise csv_lines.HeaderError(f"files lack required headers: {missing}")
+        csv_lines.require_headers(conformed)
         data = batch.where(F.col("line_no") > 0).select(*LINE_SCHEMA.fieldNames())
         classified = csv_lines.classify_lines(headers.unionByName(data), conformed, width).cache()
         tables.put("headers", batch.where(F.col("line_no") == 0).select(*LINE_SCHEMA.fieldNames()), batch_id)

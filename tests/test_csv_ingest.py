@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import re
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelstats import jobs
 from panelstats.functions.parsing import MISSING_TOKENS
+from panelstats.operators import stats
 from panelstats.plans import loads, warehouse
 from panelstats.sources import csv_lines
 from tests.conftest import assert_same_rows, duck, rows_of_spark
@@ -139,6 +141,45 @@ def test_files_on_disk_give_the_same_table(spark, small_dir, tmp_path):
     assert sorted(found, key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
 
 
+def with_line_breaks(raw: bytes) -> bytes:
+    """The text of a file with a line break for each space inside quotes."""
+    parts = raw.split(b'"')
+    return b'"'.join(part.replace(b" ", b"\n") if i % 2 else part for i, part in enumerate(parts))
+
+
+@pytest.mark.parametrize("block_rows", [10_000, 7])
+def test_line_breaks_inside_quotes_belong_to_the_value(spark, odd_dir, tmp_path, monkeypatch, block_rows):
+    """Files cut anywhere, also inside a value, give the records that the csv module reads."""
+    lines = duck(odd_dir).execute("SELECT * FROM course_lines ORDER BY file_name, line_no").df()
+    expected = []
+    for name, group in lines.groupby("file_name"):
+        head, *rest = [bytes(raw) for raw in group["raw"]]
+        # Made-up values for the test: several breaks in a row, a carriage return and quotes beside breaks.
+        rest[5:5] = [b'2021,"a\n\n\nb","x\r\ny","""\n"""', b'"\n"']
+        content = head + b"\n" + with_line_breaks(b"\n".join(rest)) + b"\n"
+        (tmp_path / name).write_bytes(content)
+        records = list(csv.reader(io.StringIO(content.decode("latin-1"), newline="")))
+        positions = {}
+        for i, header in enumerate(records[0]):
+            positions.setdefault(_key(header), i)
+        for number, fields in enumerate(records[1:], 1):
+            blank = len(fields) < 2 and not "".join(fields).strip(" ")
+            if blank or len(fields) > len(records[0]):
+                continue
+            places = [positions.get(_key(header)) for header, _ in csv_lines.COURSE_HEADERS]
+            values = [fields[i] if i is not None and i < len(fields) else None for i in places]
+            expected.append((name, number, *[None if v in MISSING_TOKENS else v for v in values]))
+    monkeypatch.setattr(stats, "BLOCK_ROWS", block_rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        found = rows_of_spark(jobs.read_course_csv(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum("\n" in str(value) for row in found for value in row) > 10
+    assert sorted(found, key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
 def test_reports_as_text(spark, small_dir, tmp_path):
     counts = {r.report: r.rows for r in jobs.export_reports(spark, small_dir, str(tmp_path), "csv").collect()}
     for name, rows in counts.items():
