@@ -38,22 +38,22 @@ def load_school_years_from_csv(spark: SparkSession, source_dir: str, location: s
 
 
 def _store_school_years(spark: SparkSession, inputs: Inputs, location: str | None) -> DataFrame:
-    store = Store(spark, _location(spark, location))
-    _, table = warehouse.build_school_years(inputs)
-    warehouse.mark(store, "changed")
-    store.write("school_years", table)
-    return warehouse.read_table(store, "school_years")
+    change = Store(spark, _location(spark, location)).change()
+    table = warehouse.write_school_years(change, inputs)
+    change.commit()
+    return table
 
 
 def load_course_years(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Validate and store the course_years table; return the stored rows."""
-    inputs = Inputs(spark, source_dir)
-    store = Store(spark, _location(spark, location))
-    winners, table = warehouse.build_course_years(inputs)
-    warehouse.mark(store, "changed")
-    store.write("course_years", table)
-    store.write(warehouse.COURSE_LEDGER, warehouse.loads.project(winners, warehouse.loads.COURSE_YEARS_SCHEMA))
-    return warehouse.read_table(store, "course_years")
+    return _store_course_years(spark, Inputs(spark, source_dir), location)
+
+
+def _store_course_years(spark: SparkSession, inputs: Inputs, location: str | None) -> DataFrame:
+    change = Store(spark, _location(spark, location)).change()
+    table = warehouse.write_course_years(change, inputs)
+    change.commit()
+    return table
 
 
 def merge_corrected_release(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -66,14 +66,10 @@ def merge_corrected_release(spark: SparkSession, source_dir: str, location: str
 def load_places(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Validate and store the places dimension; return the stored rows."""
     inputs = Inputs(spark, source_dir)
-    store = Store(spark, _location(spark, location))
-    school_win, _ = warehouse.build_school_years(inputs)
-    course_win, _ = warehouse.build_course_years(inputs)
-    places = warehouse.durable(warehouse.loads.places(school_win, course_win, inputs.states))
-    warehouse.check_keys(places, "places")
-    warehouse.mark(store, "changed")
-    store.write("places", places)
-    return warehouse.read_table(store, "places")
+    change = Store(spark, _location(spark, location)).change()
+    places = warehouse.write_places_of(change, inputs)
+    change.commit()
+    return places
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -121,7 +117,7 @@ def export_reports(
     """
     loc = _location(spark, location)
     store = Store(spark, loc)
-    if warehouse.last_run_status(store, source_dir) != "committed":
+    if not store.built_from(warehouse.TABLE_ORDER, source_dir):
         warehouse.rebuild_warehouse(spark, Inputs(spark, source_dir), loc)
     return warehouse.export_reports(spark, loc, file_format=file_format)
 
@@ -441,17 +437,8 @@ def malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_course_years_from_csv(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Ingest raw CSV course files, load course_years from them and store it."""
-    i = Inputs(spark, source_dir)
-    store = Store(spark, _location(spark, location))
-    aligned = csv_lines.ingest(i.raw.course_lines)
-    winners = warehouse.durable(warehouse.loads.course_winners_from_lines(aligned, i.raw.release_files))
-    warehouse.check_states(winners, i.states, "course_years")
-    table = warehouse.loads.course_years_from_winners(winners)
-    warehouse.check_keys(table, "course_years")
-    warehouse.mark(store, "changed")
-    store.write("course_years", table)
-    store.write(warehouse.COURSE_LEDGER, warehouse.loads.project(winners, warehouse.loads.COURSE_YEARS_SCHEMA))
-    return warehouse.read_table(store, "course_years")
+    lines = Inputs(spark, source_dir).raw.course_lines
+    return _store_course_years(spark, Inputs.from_lines(spark, source_dir, course_lines=lines), location)
 
 
 # ------------------------------------------------------------------ streams

@@ -1,34 +1,30 @@
 """Full and incremental refreshes of the stored tables, and report export.
 
-The refresh is repeatable: every run recomputes all three tables from the
-raw files, validates them, and only then overwrites the stored copies. A run
-that was stopped part-way leaves at most some overwritten or half-written
-tables behind; a rerun overwrites every table again, so it ends identical to
-one uninterrupted run. A commit marker records whether the last run finished.
+The refresh is repeatable: every run writes new versions of all three tables, checks
+them as they are stored, and only then lets them take the place of the old ones, all at
+once. A run that is stopped at any point changes nothing, and a rerun ends identical to
+one uninterrupted run.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.operators.checks import foreign_key_violations, primary_key_violations
-from panelstats.operators.joins import join_null_safe
+from panelstats.operators.checks import any_missing, foreign_key_violations, repeated_keys
+from panelstats.operators.joins import join_null_safe, with_state_name
 from panelstats.plans import loads, reports
 from panelstats.plans.inputs import Inputs
 from panelstats.session import durable
-from panelstats.sources.store import Store, is_missing
+from panelstats.sources.store import Change, Store
 
 TABLE_ORDER = ("places", "school_years", "course_years")
 # Winning first row of every course key, with or without a municipality;
 # incremental merges need it to know which keys are already taken.
 COURSE_LEDGER = "course_first_rows"
-MARKER = "_refresh_marker"
 
 
 class LoadError(ValueError):
@@ -39,104 +35,98 @@ def _sample(df: DataFrame, cols, n: int = 5) -> list:
     return [tuple(r) for r in df.select(*cols).limit(n).collect()]
 
 
-def check_states(winners: DataFrame, states: DataFrame, what: str) -> None:
-    bad = loads.bad_state_codes(winners, states)
-    found = _sample(bad, ["state_code"])
-    if found:
-        raise LoadError(f"{what}: unknown or missing state codes, e.g. {found}")
-
-
-def check_not_empty(df: DataFrame, what: str) -> None:
-    if df.limit(1).count() == 0:
-        raise LoadError(f"{what}: no usable rows")
-
-
-def check_keys(df: DataFrame, table: str) -> None:
-    keys = loads.TABLE_KEYS[table]
-    found = _sample(primary_key_violations(df, keys), keys)
-    if found:
-        raise LoadError(f"{table}: NULL or repeated primary key, e.g. {found}")
-
-
 def check_places(fact: DataFrame, places: DataFrame, table: str) -> None:
     found = _sample(foreign_key_violations(fact, places, loads.PLACE_KEYS), loads.PLACE_KEYS)
     if found:
         raise LoadError(f"{table}: place missing from places, e.g. {found}")
 
 
-class Built:
-    """Validated, checkpointed contents of the stored tables."""
-
-    def __init__(self, places, school_years, course_years, course_ledger):
-        self.places = places
-        self.school_years = school_years
-        self.course_years = course_years
-        self.course_ledger = course_ledger
-
-    def table(self, name: str) -> DataFrame:
-        return {
-            "places": self.places,
-            "school_years": self.school_years,
-            "course_years": self.course_years,
-            COURSE_LEDGER: self.course_ledger,
-        }[name]
-
-
-def build_school_years(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Keep-first winners and the school-years table, validated and checkpointed."""
-    winners = durable(inputs.school_winners)
-    check_not_empty(winners, "school_years")
-    check_states(winners, inputs.states, "school_years")
-    table = durable(loads.school_years_from_winners(winners))
-    check_keys(table, "school_years")
-    return winners, table
-
-
-def build_course_years(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Keep-first winners and the course-years table, validated and checkpointed."""
-    winners = durable(inputs.course_winners)
-    check_states(winners, inputs.states, "course_years")
-    table = durable(loads.course_years_from_winners(winners))
-    check_keys(table, "course_years")
-    return winners, table
-
-
-def build_all(inputs: Inputs) -> Built:
-    """Compute and validate all tables; raise before anything is stored."""
-    school_win, school_years = build_school_years(inputs)
-    course_win, course_years = build_course_years(inputs)
-    places = durable(loads.places(school_win, course_win, inputs.states))
-    check_keys(places, "places")
-    check_places(school_years, places, "school_years")
-    check_places(course_years, places, "course_years")
-    ledger = loads.project(course_win, loads.COURSE_YEARS_SCHEMA)
-    return Built(places, school_years, course_years, ledger)
-
+class Watch:
+    """Counts the rows of a table that break its rules while they are written.
 
-MARKER_SCHEMA = "run_id string, status string, source string"
-
-
-def mark(store: Store, status: str, source: str | None = None, run_id: str | None = None) -> None:
-    """Record what the stored tables hold: a finished refresh of ``source``, or something else."""
-    rows = store.spark.createDataFrame([(run_id, status, source)], MARKER_SCHEMA)
-    rows.coalesce(1).write.mode("overwrite").json(store.path(MARKER))
-
-
-def last_run_status(store: Store, source: str) -> str | None:
-    """``'committed'`` if the last write was a full refresh of ``source``.
-
-    Otherwise ``'started'`` (it was stopped), ``'changed'`` (single tables were
-    written or reset since, or another source was loaded) or None.
+    A separate scan is needed only to find repeated keys.
     """
-    try:
-        row = store.spark.read.schema(MARKER_SCHEMA).json(store.path(MARKER)).first()
-    except AnalysisException as error:
-        if is_missing(error):
-            return None
-        raise
-    if row and row["status"] == "committed" and row["source"] != source:
-        return "changed"
-    return row["status"] if row else None
+
+    def __init__(self, what: str):
+        self.what, self.seen = what, []
+
+    def count(self, df: DataFrame, rule: str, broken, example) -> DataFrame:
+        """``df``, which fails the check with ``rule`` if ``broken`` holds for a row of it."""
+        self.seen.append((rule, Observation()))
+        found = F.max(F.when(broken, F.coalesce(example.cast("string"), F.lit("NULL"))))
+        return df.observe(self.seen[-1][1], F.count(F.lit(1)).alias("rows"), F.count_if(broken).alias("broken"), found.alias("example"))
+
+    def states(self, winners: DataFrame, states: DataFrame) -> DataFrame:
+        """Rows kept by a load, whose state codes must all be known."""
+        named = with_state_name(winners, states, out_col="_state")
+        rule = "unknown or missing state codes"
+        return self.count(named, rule, F.col("_state").isNull(), F.col("state_code")).drop("_state")
+
+    def keys(self, df: DataFrame, keys) -> DataFrame:
+        """Rows whose keys must be complete."""
+        return self.count(df, "keys with a NULL part", any_missing(keys), F.struct(*keys))
+
+    def check(self, filled: bool = False) -> None:
+        """Fail if a rule was broken, or if ``filled`` and there were no rows, once they are written."""
+        for rule, observed in self.seen:
+            found = observed.get
+            if found.get("broken"):
+                raise LoadError(f"{self.what}: {found['broken']} rows with {rule}, e.g. {found['example']}")
+            if filled and not found.get("rows"):
+                raise LoadError(f"{self.what}: no usable rows")
+
+
+def check_repeats(table: DataFrame, name: str) -> None:
+    found = _sample(repeated_keys(table, loads.TABLE_KEYS[name]), loads.TABLE_KEYS[name])
+    if found:
+        raise LoadError(f"{name}: repeated primary key, e.g. {found}")
+
+
+def write_school_years(change: Change, inputs: Inputs) -> DataFrame:
+    """Write a checked version of the school years, and read it from there."""
+    watch = Watch("school_years")
+    table = loads.school_years_from_winners(watch.states(inputs.school_winners, inputs.states))
+    change.write("school_years", watch.keys(table, loads.TABLE_KEYS["school_years"]))
+    watch.check(filled=True)
+    stored = read_table(change, "school_years")
+    check_repeats(stored, "school_years")
+    return stored
+
+
+def write_course_years(change: Change, inputs: Inputs) -> DataFrame:
+    """Write a checked version of the course years and of their first rows, and read it from there."""
+    watch = Watch("course_years")
+    winners = watch.states(inputs.course_winners, inputs.states)
+    change.write(COURSE_LEDGER, loads.project(winners, loads.COURSE_YEARS_SCHEMA))
+    table = loads.course_years_from_winners(read_table(change, COURSE_LEDGER))
+    change.write("course_years", watch.keys(table, loads.TABLE_KEYS["course_years"]))
+    watch.check()
+    stored = read_table(change, "course_years")
+    check_repeats(stored, "course_years")
+    return stored
+
+
+def write_places(change: Change, pairs: DataFrame, states: DataFrame) -> DataFrame:
+    """Write a checked version of the places of these (state code, municipality) pairs, and read it from there."""
+    watch = Watch("places")
+    change.write("places", watch.keys(loads.places_from_pairs(pairs, states), loads.TABLE_KEYS["places"]))
+    watch.check()
+    stored = read_table(change, "places")
+    check_repeats(stored, "places")
+    return stored
+
+
+def write_places_of(change: Change, inputs: Inputs) -> DataFrame:
+    """Write a checked version of the places of both facts, which must keep their own rules."""
+    schools, courses = Watch("school_years"), Watch("course_years")
+    kept = courses.states(inputs.course_winners, inputs.states).where("municipality IS NOT NULL")
+    pairs = loads.place_pairs(
+        schools.states(inputs.school_winners, inputs.states), courses.keys(kept, loads.TABLE_KEYS["course_years"])
+    )
+    places = write_places(change, pairs, inputs.states)
+    schools.check(filled=True)
+    courses.check()
+    return places
 
 
 def table_counts(store: Store, tables=TABLE_ORDER) -> DataFrame:
@@ -147,13 +137,10 @@ def table_counts(store: Store, tables=TABLE_ORDER) -> DataFrame:
         .select(F.lit(t).alias("table_name"), F.col("rows").cast("bigint"))
         for t in tables
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
-def read_table(store: Store, table: str) -> DataFrame:
+def read_table(store: Store | Change, table: str) -> DataFrame:
     schema = loads.TABLE_SCHEMAS.get(table, loads.COURSE_YEARS_SCHEMA)
     return store.read(table, schema)
 
@@ -165,50 +152,47 @@ def rebuild_warehouse(
     on_step: Callable[[str], None] | None = None,
     source: str | None = None,
 ) -> DataFrame:
-    """Validate, then replace places, school_years and course_years.
+    """Write new versions of places, school_years and course_years, check them and switch to them.
 
     ``source`` names what the tables are built from, by default the folder of ``inputs``.
 
-    ``on_step`` is called with the name of each finished step, for progress
-    reporting. Returns the stored row count per table.
+    ``on_step`` is called with the name of each written table and then with ``checked``,
+    before the switch, for progress reporting. Returns the stored row count per table.
     """
     store = Store(spark, location)
-    built = build_all(inputs)
-    run_id, source = uuid.uuid4().hex, source or inputs.raw.source_dir
-    mark(store, "started", source, run_id)
-    for name in TABLE_ORDER + (COURSE_LEDGER,):
-        store.write(name, built.table(name))
-        if on_step:
-            on_step(name)
-    mark(store, "committed", source, run_id)
+    change = store.change()
+    done = on_step or (lambda step: None)
+    schools = write_school_years(change, inputs)
+    done("school_years")
+    courses = write_course_years(change, inputs)
+    done("course_years")
+    places = write_places(change, loads.place_pairs(schools, courses), inputs.states)
+    done("places")
+    check_places(schools, places, "school_years")
+    check_places(courses, places, "course_years")
+    done("checked")
+    change.commit(source or inputs.raw.source_dir)
     return table_counts(store)
 
 
 def restart_rebuild(spark: SparkSession, inputs: Inputs, location: str) -> DataFrame:
     """Finish a refresh that may have been stopped at any point.
 
-    Whatever the stopped run left (a marker saying ``started``, missing,
-    stale or half-written tables) is discarded by rewriting every table.
+    Whatever the stopped run wrote is in versions that never count.
     """
     return rebuild_warehouse(spark, inputs, location)
 
 
 def reset_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Replace the three tables with empty ones of the declared schemas.
-
-    Facts are dropped before the dimension and the dimension is created
-    before the facts, so a reader never sees facts without their dimension.
-    """
+    """Replace the three tables with empty ones of the declared schemas, all at once."""
     store = Store(spark, location)
-    mark(store, "changed")
-    # Empty the facts first, then replace the dimension, then create the
-    # facts again after it; each write replaces the folder's contents.
-    for name in ("course_years", "school_years", "places", "school_years", "course_years"):
-        store.write_empty(name, loads.TABLE_SCHEMAS[name])
+    change = store.change()
+    for name in TABLE_ORDER:
+        change.write(name, spark.createDataFrame([], loads.TABLE_SCHEMAS[name]))
+    change.commit()
     rows = [(name, len(loads.TABLE_SCHEMAS[name].fields)) for name in TABLE_ORDER]
-    counts = table_counts(store)
     shape = spark.createDataFrame(rows, "table_name string, columns int")
-    return shape.join(counts, "table_name").select("table_name", "columns", "rows")
+    return shape.join(table_counts(store), "table_name").select("table_name", "columns", "rows")
 
 
 # ------------------------------------------------------------------ reports
@@ -299,10 +283,6 @@ def refresh_all(spark: SparkSession, inputs: Inputs, location: str) -> DataFrame
 COURSE_RESULTS = "course_results"
 
 
-class MissingTables(LookupError):
-    """Raised when a merge finds no stored tables to merge into."""
-
-
 def newest_release(release_files: DataFrame, kind: str = COURSE_RESULTS) -> str | None:
     """Name of the file of ``kind`` received last (ties by file name)."""
     row = (
@@ -339,36 +319,37 @@ def merge_corrected_release(spark: SparkSession, inputs: Inputs, location: str)
     Merging the same corrections again changes nothing.
     """
     store = Store(spark, location)
-    for table in ("course_years", COURSE_LEDGER):
-        if not store.exists(table):
-            raise MissingTables(f"{table} is not stored under {location}; load the course years first")
+    change = store.change()
+    stored = read_table(change, COURSE_LEDGER)
     first, corrections = inputs.raw.course_rows, inputs.raw.course_corrections
     replaced = first.join(corrections.select("source_file").distinct(), "source_file", "left_semi")
     touched = loads.course_typed(loads.course_graded(replaced.unionByName(corrections)))
     years = durable(touched.select("year").distinct())
 
     rows = loads.course_typed(loads.course_graded(loads.corrected_course_rows(first, corrections)))
-    winners = durable(loads.course_winners(join_null_safe(rows, years, ["year"], "left_semi")))
-    check_states(winners, inputs.states, "course_years")
-    table = loads.course_years_from_winners(winners)
-    check_keys(table, "course_years")
-
-    mark(store, "changed")
-    pairs = loads.place_pairs(read_table(store, COURSE_LEDGER), winners)
-    places = loads.places_from_pairs(pairs, inputs.states)
-    if store.exists("places"):
-        places = read_table(store, "places").unionByName(places).distinct()
-    places = durable(places)
-    check_keys(places, "places")
-    store.write("places", places)
-    for name, part in ((COURSE_LEDGER, loads.project(winners, loads.COURSE_YEARS_SCHEMA)), ("course_years", table)):
-        gone = read_table(store, name).select("year").distinct().join(years, "year", "left_semi")
-        gone = [row["year"] for row in gone.join(part.select("year").distinct(), "year", "left_anti").collect()]
-        store.replace_partitions(name, part)
-        store.empty_partitions(name, gone)
+    winners = loads.course_winners(join_null_safe(rows, years, ["year"], "left_semi"))
+    known = read_table(change, "places") if store.exists("places") else None
+    replace_course_years(change, winners, [row["year"] for row in years.collect()], inputs.states)
+    pairs = loads.place_pairs(stored, read_table(change, COURSE_LEDGER))
+    pairs = pairs if known is None else pairs.unionByName(known.select(*loads.PLACE_KEYS)).distinct()
+    write_places(change, pairs, inputs.states)
+    change.commit()
     return read_table(store, "course_years")
 
 
+def replace_course_years(change: Change, winners: DataFrame, years: list[int | None], states: DataFrame) -> None:
+    """Write checked first rows and offerings of single years in place of those stored."""
+    watch = Watch("course_years")
+    first_rows = loads.project(watch.states(winners, states), loads.COURSE_YEARS_SCHEMA)
+    change.replace_years(COURSE_LEDGER, first_rows, years)
+    new = read_table(change, COURSE_LEDGER)
+    new = new.where(reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(year)) for year in years], F.lit(False)))
+    table = loads.course_years_from_winners(new)
+    change.replace_years("course_years", watch.keys(table, loads.TABLE_KEYS["course_years"]), years)
+    watch.check()
+    check_repeats(read_table(change, "course_years"), "course_years")
+
+
 def merge_course_release(spark: SparkSession, inputs: Inputs, location: str, file_name: str) -> DataFrame:
     """Upsert one delivered course file into the stored tables.
 
@@ -379,34 +360,22 @@ def merge_course_release(spark: SparkSession, inputs: Inputs, location: str, fil
     would. Only the year partitions the file touches are rewritten, and
     places gains the new (state, municipality) pairs.
 
-    Every rewritten partition is recomputed from the ledger, so running the
-    merge again, or after it was stopped part-way, ends with the same tables.
+    All tables switch at once. Running the merge again changes nothing.
     """
     store = Store(spark, location)
-    for table in ("places", "course_years", COURSE_LEDGER):
-        if not store.exists(table):
-            raise MissingTables(f"{table} is not stored under {location}; run a full refresh first")
-    schema = loads.COURSE_YEARS_SCHEMA
+    change = store.change()
     keys = list(loads.COURSE_KEY)
+    ledger, places = read_table(change, COURSE_LEDGER), read_table(change, "places")
 
     rows = inputs.raw.course_rows.where(F.col("source_file") == F.lit(file_name))
-    winners = durable(loads.project(loads.course_winners_from_raw(rows), schema))
-    check_states(winners, inputs.states, "course_years")
-    ledger = read_table(store, COURSE_LEDGER)
-    fresh = durable(join_null_safe(winners, ledger.select(*keys), keys, "left_anti"))
-
-    # The dimension goes first, so stored facts never lack their place.
-    new_pairs = loads.places_from_pairs(loads.distinct_keys(fresh, loads.PLACE_KEYS), inputs.states)
-    places = durable(read_table(store, "places").unionByName(new_pairs).distinct())
-    check_keys(places, "places")
-    store.write("places", places)
-
+    winners = durable(loads.project(loads.course_winners_from_raw(rows), loads.COURSE_YEARS_SCHEMA))
+    fresh = join_null_safe(winners, ledger.select(*keys), keys, "left_anti")
     years = winners.select("year").distinct()
-    ledger_parts = durable(ledger.join(years, "year", "left_semi").unionByName(fresh))
-    check_keys(ledger_parts, "course_years")
-    store.replace_partitions(COURSE_LEDGER, ledger_parts)
+    kept = join_null_safe(ledger, years, ["year"], "left_semi").unionByName(fresh)
+    replace_course_years(change, kept, [row["year"] for row in years.collect()], inputs.states)
 
-    table_parts = durable(loads.course_years_from_winners(read_table(store, COURSE_LEDGER).join(years, "year", "left_semi")))
-    check_places(table_parts, read_table(store, "places"), "course_years")
-    store.replace_partitions("course_years", table_parts)
+    pairs = places.select(*loads.PLACE_KEYS).unionByName(loads.distinct_keys(winners, loads.PLACE_KEYS)).distinct()
+    places = write_places(change, pairs, inputs.states)
+    check_places(read_table(change, "course_years"), places, "course_years")
+    change.commit()
     return read_table(store, "course_years")
