@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,20 +89,55 @@ def round_half_up(c: Column | str, digits: int = 3) -> Column:
     return (F.round(c.cast("double") * F.lit(scale), 0) / F.lit(scale)).cast("double")
 
 
-def round_exact(c: Column | str, digits: int = 3) -> Column:
-    """Round an exact decimal aggregate half away from zero, then to double."""
-    return F.round(_col(c), digits).cast("double")
+# Means are added up exactly, so they don't depend on how rows are spread over tasks and
+# a halfway mean always rounds the same way. A double counts as the shortest decimal
+# number that stands for it, in one of three sums by its size: the decimal type cannot
+# hold small and large numbers at once. Larger ones than the last are added as doubles.
+EXACT_SUMS = ((0.0, 1e8, "decimal(28,20)"), (1e8, 1e20, "decimal(28,8)"), (1e20, 1e31, "decimal(31,0)"))
 
 
-# Summing scores as decimals keeps means exact and independent of partitioning,
-# so a halfway mean always rounds the same way. Twelve decimals and values up to
-# 10**25 fit.
-EXACT_TYPE = "decimal(38,12)"
+def mean_of(value: Column, exact: Column) -> Column:
+    """A mean, change of means or other result as a double and, if it fits one, a decimal number.
+
+    Such pairs can be compared and sorted.
+    """
+    return F.struct(value.cast("double").alias("value"), exact.cast("decimal(38,20)").alias("exact"))
+
+
+def exact_mean(c: Column | str, weight: Column | None = None) -> Column:
+    """Mean of a double column, from exact sums; NULL without values.
+
+    With a whole-number ``weight`` the values count that often.
+    """
+    c = _col(c)
+    size, times = F.abs(c), F.lit(1) if weight is None else weight
+    sums = [F.sum(F.when((size >= low) & (size < high), c.cast(kind)) * times) for low, high, kind in EXACT_SUMS]
+    sums.append(F.sum(F.when(size >= EXACT_SUMS[-1][1], c) * times))
+    n = F.count(c) if weight is None else F.sum(F.when(c.isNotNull(), weight))
+    only_small = reduce(Column.__and__, [total.isNull() for total in sums[1:]])
+    exact = F.when(only_small, sums[0] / n)
+    total = reduce(Column.__add__, [F.coalesce(part.cast("double"), F.lit(0.0)) for part in sums])
+    return F.when(n > 0, mean_of(F.coalesce(exact.cast("double"), total / n), exact))
+
+
+def exact_change(first: Column | str, last: Column | str) -> Column:
+    """The difference of two means."""
+    first, last = _col(first), _col(last)
+    exact = last["exact"] - first["exact"]
+    return mean_of(F.coalesce(exact.cast("double"), last["value"] - first["value"]), exact)
+
+
+def exact_value(c: Column | str) -> Column:
+    """A double column in the form of a mean, to take exact differences."""
+    c = _col(c)
+    _, high, kind = EXACT_SUMS[0]
+    return mean_of(c, F.when(F.abs(c) < high, c.cast(kind)))
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of a double column computed with exact decimal sums."""
-    return F.avg(_col(c).cast(EXACT_TYPE))
+def round_exact(mean: Column | str, digits: int = 3) -> Column:
+    """Round a mean half away from zero, to a double."""
+    mean = _col(mean)
+    return F.coalesce(F.round(mean["exact"], digits).cast("double"), F.round(mean["value"], digits))
 
 
 def mean_rounded(c: Column | str, digits: int = 3) -> Column:
@@ -109,6 +145,6 @@ def mean_rounded(c: Column | str, digits: int = 3) -> Column:
     return round_exact(exact_mean(c), digits)
 
 
-def mean_double(c: Column | str) -> Column:
+def mean_double(c: Column | str, weight: Column | None = None) -> Column:
     """Exact mean returned unrounded as a double."""
-    return exact_mean(c).cast("double")
+    return exact_mean(c, weight)["value"]

@@ -155,7 +155,7 @@ def quality_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def school_quality_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     bands = reports.school_quality_bands(Inputs(spark, source_dir).school_years)
-    return bands.drop("_sum", "_n")
+    return bands.drop("_mean")
 
 
 # ------------------------------------------------------------------ analyses

@@ -22,13 +22,13 @@ def exact_median(c: Column | str) -> Column:
 
 
 def pivot_mean(
-    column: str, values: Sequence, measure: str, names: Sequence[str], exact: bool = True
+    column: str, values: Sequence, measure: str, names: Sequence[str]
 ) -> list[Column]:
     """Conditional means, one output column per listed value (NULL if none)."""
     out = []
     for v, name in zip(values, names):
         cell = F.when(F.col(column) == F.lit(v), F.col(measure))
-        out.append((exact_mean(cell) if exact else F.avg(cell)).alias(name))
+        out.append(exact_mean(cell).alias(name))
     return out
 
 

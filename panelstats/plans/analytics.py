@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import (
-    EXACT_TYPE,
     CATEGORY_PREFIXES,
     QUALITY_BANDS,
     QUALITY_DEFAULT,
     TREND_LABELS,
     band,
+    exact_change,
     exact_mean,
+    exact_value,
     mean_double,
     mean_rounded,
     round_exact,
@@ -150,7 +151,7 @@ def school_improvement_leaders(school_years: DataFrame, k: int = 50) -> DataFram
         "school_id", "school_name", "state_code", "municipality", F.col("score").alias("score_2023")
     )
     both = b.join(a, "school_id")
-    change = F.col("score_2023").cast(EXACT_TYPE) - F.col("score_2017").cast(EXACT_TYPE)
+    change = exact_change(exact_value("score_2017"), exact_value("score_2023"))
     both = both.withColumn("_change", change)
     return top_k(both, [F.col("_change").desc(), F.col("school_id")], k).select(
         "school_id",
@@ -254,7 +255,7 @@ def municipality_trend(school_years: DataFrame, years=SCHOOL_YEARS) -> DataFrame
         "state_code",
         "municipality",
         *[round_exact(f"_m{y}").alias(f"mean_{y}") for y in years],
-        round_exact(F.col(f"_m{last}") - F.col(f"_m{first}")).alias("change"),
+        round_exact(exact_change(f"_m{first}", f"_m{last}")).alias("change"),
         trend(f"_m{first}", f"_m{last}", TREND_LABELS).alias("trend"),
     )
 
@@ -374,12 +375,12 @@ def grade_band_distribution(course_years: DataFrame) -> DataFrame:
 def score_component_gap(course_years: DataFrame) -> DataFrame:
     """General against subject part of the exam, per assessed area."""
     rows = course_years.where(F.col("general_std").isNotNull() & F.col("subject_std").isNotNull())
-    gap = F.col("subject_std").cast(EXACT_TYPE) - F.col("general_std").cast(EXACT_TYPE)
+    gap = exact_change(exact_mean("general_std"), exact_mean("subject_std"))
     return rows.groupBy("course_name").agg(
         _count().alias("offerings"),
         mean_rounded("general_std").alias("mean_general_std"),
         mean_rounded("subject_std").alias("mean_subject_std"),
-        round_exact(F.avg(gap)).alias("mean_gap"),
+        round_exact(gap).alias("mean_gap"),
         mean_rounded("general_raw").alias("mean_general_raw"),
         mean_rounded("subject_raw").alias("mean_subject_raw"),
     )
@@ -412,13 +413,12 @@ def weighted_course_means(course_years: DataFrame) -> DataFrame:
     """Plain and participant-weighted mean grade per area and exam year."""
     rows = _scored(course_years)
     positive = F.col("participants") > 0
-    weighted = F.when(positive, F.col("score").cast(EXACT_TYPE) * F.col("participants"))
     weight = F.when(positive, F.col("participants"))
     return rows.groupBy("course_name", "year").agg(
         _count().alias("offerings"),
         F.sum("participants").cast("bigint").alias("participants"),
         mean_double("score").alias("mean_score"),
-        (F.sum(weighted).cast("double") / F.sum(weight)).alias("weighted_mean"),
+        mean_double("score", weight).alias("weighted_mean"),
     )
 
 

@@ -9,11 +9,12 @@ how the data is partitioned.
 
 from __future__ import annotations
 
+from math import lcm
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import (
-    EXACT_TYPE,
     CATEGORY_PREFIXES,
     INSTITUTION_DEFAULT,
     INSTITUTION_RULES,
@@ -22,9 +23,11 @@ from panelstats.functions.labels import (
     TREND_LABELS,
     band,
     classify_keywords,
+    exact_change,
     exact_mean,
+    exact_value,
     mean_double,
-    mean_rounded,
+    mean_of,
     round_exact,
     round_half_up,
     trend,
@@ -104,7 +107,7 @@ def top_courses(course_years: DataFrame, min_offerings: int = 30, k: int = 15) -
 
 
 def _trend_columns(df: DataFrame, first: int, last: int) -> DataFrame:
-    change = F.col(f"_m{last}") - F.col(f"_m{first}")
+    change = exact_change(f"_m{first}", f"_m{last}")
     return df.withColumn("change", round_exact(change)).withColumn(
         "trend", trend(f"_m{first}", f"_m{last}", TREND_LABELS)
     )
@@ -147,7 +150,7 @@ def institution_mix(course_years: DataFrame, places: DataFrame, k: int = 20) ->
         aggs.append(exact_mean(F.when(in_cat, F.col("score"))).alias(f"_{prefix}_mean"))
     assert len(labels) == 3
     stats = tagged.groupBy("state_code").agg(*aggs)
-    zero = F.lit(0).cast("decimal(24,10)")
+    zero = exact_value(F.lit(0.0))
     fed = F.coalesce(F.col("_federal_mean"), zero)
     nonprofit = F.coalesce(F.col("_nonprofit_mean"), zero)
     best = top_k(
@@ -184,54 +187,47 @@ def school_quality_bands(school_years: DataFrame, min_years: int = 2) -> DataFra
         .groupBy(*SCHOOL_IDENTITY)
         .agg(
             F.count_distinct("year").alias("years"),
-            F.sum(F.col("score").cast(EXACT_TYPE)).alias("_sum"),
-            F.count(F.lit(1)).alias("_n"),
+            exact_mean("score").alias("_mean"),
             mean_double("math_score").alias("mean_math"),
             mean_double("language_score").alias("mean_language"),
         )
         .where(F.col("years") >= min_years)
     )
-    mean = F.col("_sum") / F.col("_n")
     return per_school.select(
         *SCHOOL_IDENTITY,
         "years",
-        mean.cast("double").alias("mean_score"),
+        F.col("_mean.value").alias("mean_score"),
         "mean_math",
         "mean_language",
-        band(mean, QUALITY_BANDS, QUALITY_DEFAULT).alias("band"),
-        "_sum",
-        "_n",
+        band("_mean.value", QUALITY_BANDS, QUALITY_DEFAULT).alias("band"),
+        "_mean",
     )
 
 
 def quality_distribution(school_years: DataFrame, min_years: int = 2) -> DataFrame:
     """Schools and their mean score per municipality and quality band.
 
-    The group mean is an unweighted mean of school means. It is summed as
-    ``sum(L * school_sum / school_n)`` with ``L`` the least common multiple
-    of the possible year counts, which is exact in decimals, and divided
-    once at the end.
+    The group mean is an unweighted mean of school means. A school mean such as a third
+    has no end as a decimal number, so school means are added up as multiples of the
+    least common multiple of the possible year counts and divided once at the end.
     """
-    from math import lcm
-
-    scale = lcm(*range(1, len(SCHOOL_YEARS) + 1)) if len(SCHOOL_YEARS) > 1 else 1
-    schools = school_quality_bands(school_years, min_years)
-    # A school can hold more rows than years (when its years repeat across
-    # identities it cannot, but stay general): use its row count as divisor.
-    scaled = (F.col("_sum") * F.lit(scale) / F.col("_n")).cast("decimal(30,8)")
-    grouped = schools.groupBy("state_code", "municipality", "band").agg(
+    multiple = lcm(*range(1, len(SCHOOL_YEARS) + 1))
+    grouped = school_quality_bands(school_years, min_years).groupBy("state_code", "municipality", "band").agg(
         F.count(F.lit(1)).alias("schools"),
-        F.sum(scaled).alias("_scaled"),
+        F.count("_mean.exact").alias("_exact"),
+        F.sum(F.col("_mean.exact") * F.lit(multiple)).alias("_multiples"),
+        exact_mean("mean_score").alias("_mean"),
     )
-    mean = F.col("_scaled") / (F.col("schools") * F.lit(scale))
-    return grouped.orderBy(
-        mean.desc(), F.col("schools").desc(), "state_code", "municipality", "band"
+    exact = F.when(F.col("_exact") == F.col("schools"), F.col("_multiples") / (F.col("schools") * F.lit(multiple)))
+    mean = mean_of(F.coalesce(exact.cast("double"), F.col("_mean.value")), exact)
+    return grouped.withColumn("_mean", mean).orderBy(
+        F.col("_mean").desc(), F.col("schools").desc(), "state_code", "municipality", "band"
     ).select(
         "state_code",
         "municipality",
         "band",
         "schools",
-        round_exact(mean).alias("mean_score"),
+        round_exact("_mean").alias("mean_score"),
     )
 
 
