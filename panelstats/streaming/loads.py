@@ -20,20 +20,24 @@ batches only add keys they have not seen before.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelstats.functions.labels import mean_rounded
 from panelstats.plans import loads
 from panelstats.plans.audits import course_quarantine
+from panelstats.session import durable
 from panelstats.sources import csv_lines
 from panelstats.sources.store import is_missing
 from panelstats.sources.tables import RAW_SCHEMAS
 
 BATCH = "batch_id"
+#: Files that one micro-batch takes at most. Few large batches read earlier rows less often.
+FILES_PER_BATCH = 1000
 
 
 def _with_batch(schema):
@@ -55,13 +59,16 @@ class BatchTables:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def put(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Write this batch's rows of a table, replacing a replayed batch."""
+    def put(self, name: str, df: DataFrame, batch_id: int, parts: Sequence[str] = ()) -> None:
+        """Write this batch's rows of a table, replacing a replayed batch.
+
+        ``parts`` names columns that later batches choose their rows by.
+        """
         (
             df.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(BATCH, *parts)
             .parquet(self.path(name))
         )
 
@@ -100,7 +107,7 @@ class BatchTables:
             return self.spark.createDataFrame([], _with_batch(schema)).drop(BATCH)
 
 
-def stream_source(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Rows of ``<table>*.parquet`` as a stream, single files and folders of part files alike."""
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
@@ -126,6 +133,12 @@ LEDGER_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), *loads.COUR
 COURSE_KEY = list(loads.COURSE_KEY)
 
 
+def of_same_years(ledger: DataFrame, rows: DataFrame) -> DataFrame:
+    """The first rows of the years that ``rows`` have; the folders of other years are not read."""
+    years = [row["year"] for row in rows.select("year").distinct().collect()]
+    return ledger.where(reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(year)) for year in years], F.lit(False)))
+
+
 def earlier_rows(winners: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's first row per key, unless the ledger has one with a smaller ``row_id``.
 
@@ -147,24 +160,26 @@ def course_batch(tables: BatchTables, states: DataFrame) -> Callable[[DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = loads.course_typed(loads.course_graded(batch))
-        winners = loads.course_winners(typed)
-        new = earlier_rows(winners, tables.before("course_first_rows", batch_id, LEDGER_SCHEMA), COURSE_KEY)
+        winners = loads.course_winners(typed).cache()
+        earlier = of_same_years(tables.before("course_first_rows", batch_id, LEDGER_SCHEMA), winners)
+        new = earlier_rows(winners, earlier, COURSE_KEY)
         first_rows = loads.project(new, LEDGER_SCHEMA).cache()
-        tables.put("course_first_rows", first_rows, batch_id)
+        tables.put("course_first_rows", first_rows, batch_id, ["year"])
         # Rows of keys already stored by an earlier batch count as duplicates.
         dropped = course_quarantine(batch, new.select("row_id", "municipality")).select(
             "row_id", "source_file", "reason"
         )
         tables.put("course_quarantine", dropped, batch_id)
         first_rows.unpersist()
+        winners.unpersist()
 
     return process
 
 
-def stream_course_years(spark: SparkSession, folder: str, states: DataFrame, location: str) -> DataFrame:
+def stream_course_years(spark: SparkSession, folder: str, states: DataFrame, location: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep course_years current from a stream of raw course rows."""
     tables = BatchTables(spark, f"{location}/state")
-    run_available(stream_source(spark, folder, "course_rows"), course_batch(tables, states), f"{location}/checkpoint")
+    run_available(stream_source(spark, folder, "course_rows", files_per_batch), course_batch(tables, states), f"{location}/checkpoint")
     return current_course_years(tables)
 
 
@@ -212,11 +227,13 @@ def school_batch(tables: BatchTables, release_files: DataFrame) -> Callable[[Dat
         released = marked.where("_safe").select(*SCHOOL_LINE_SCHEMA.fieldNames())
         tables.put("school_held", marked.where(~F.col("_safe")).select(*SCHOOL_LINE_SCHEMA.fieldNames()), batch_id)
         tables.put("school_progress", last, batch_id)
-        winners = loads.school_winners(loads.school_candidates(loads.school_long(released)))
-        new = earlier_rows(winners, tables.before("school_first_rows", batch_id, FIRST_SCHOOL_SCHEMA), loads.SCHOOL_KEY)
+        winners = loads.school_winners(loads.school_candidates(loads.school_long(released))).cache()
+        earlier = of_same_years(tables.before("school_first_rows", batch_id, FIRST_SCHOOL_SCHEMA), winners)
+        new = earlier_rows(winners, earlier, loads.SCHOOL_KEY)
         first_rows = new.select(*FIRST_SCHOOL_SCHEMA.fieldNames()).cache()
-        tables.put("school_first_rows", first_rows, batch_id)
+        tables.put("school_first_rows", first_rows, batch_id, ["year"])
         first_rows.unpersist()
+        winners.unpersist()
         last.unpersist()
 
     return process
@@ -238,11 +255,11 @@ FIRST_SCHOOL_SCHEMA = (
     .add("standard_score", "double")
 )
 
-def stream_school_years(spark: SparkSession, folder: str, release_files: DataFrame, location: str) -> DataFrame:
+def stream_school_years(spark: SparkSession, folder: str, release_files: DataFrame, location: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load school result lines as they arrive into school_years."""
     tables = BatchTables(spark, f"{location}/state")
     run_available(
-        stream_source(spark, folder, "school_rows"), school_batch(tables, release_files), f"{location}/checkpoint"
+        stream_source(spark, folder, "school_rows", files_per_batch), school_batch(tables, release_files), f"{location}/checkpoint"
     )
     first = loads.school_winners(tables.read("school_first_rows", FIRST_SCHOOL_SCHEMA))
     return loads.school_years_from_winners(first).drop(*PROGRESS_COLUMNS)
@@ -255,36 +272,41 @@ ALIGNED_SCHEMA = "file_name string, line_no int, " + ", ".join(f"{c} string" for
 
 
 def lines_batch(tables: BatchTables) -> Callable[[DataFrame, int], None]:
-    """The per-batch work of the streaming CSV ingest."""
+    """The per-batch work of the streaming CSV ingest.
+
+    Lines that arrive before their file's header wait for it.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        headers = tables.before("headers", batch_id, LINE_SCHEMA).unionByName(
-            batch.where(F.col("line_no") == 0).select(*LINE_SCHEMA.fieldNames())
-        ).cache()
+        lines = batch.select(*LINE_SCHEMA.fieldNames()).cache()
+        new_headers, data = lines.where("line_no = 0"), lines.where("line_no > 0")
+        # Kept apart from the table of headers, which changes below.
+        headers = durable(tables.before("headers", batch_id, LINE_SCHEMA).unionByName(new_headers))
         width = csv_lines.widest_header(headers)
-        if width == 0:
-            return
-        conformed = csv_lines.conform_headers(headers, width)
-        csv_lines.require_headers(conformed)
-        data = batch.where(F.col("line_no") > 0).select(*LINE_SCHEMA.fieldNames())
-        classified = csv_lines.classify_lines(headers.unionByName(data), conformed, width).cache()
-        tables.put("headers", batch.where(F.col("line_no") == 0).select(*LINE_SCHEMA.fieldNames()), batch_id)
-        tables.put(
-            "line_quarantine",
-            classified.where(F.col("status").isin("blank", "long")).select("file_name", "line_no", "status"),
-            batch_id,
-        )
-        tables.put("aligned", csv_lines.align(classified, conformed, width).drop("line_id"), batch_id)
-        classified.unpersist()
-        headers.unpersist()
+        tables.put("headers", new_headers, batch_id)
+        tables.put("waiting_lines", data.join(headers.select("file_name"), "file_name", "left_anti"), batch_id)
+        if width > 0:
+            conformed = csv_lines.conform_headers(headers, width)
+            csv_lines.require_headers(conformed)
+            # A file's header comes once, and its waiting lines go on with it.
+            waited = tables.before("waiting_lines", batch_id, LINE_SCHEMA)
+            ready = data.join(headers.select("file_name"), "file_name", "left_semi").unionByName(
+                waited.join(new_headers.select("file_name"), "file_name", "left_semi")
+            )
+            classified = csv_lines.classify_lines(headers.unionByName(ready), conformed, width).cache()
+            set_aside = classified.where(F.col("status").isin("blank", "long")).select("file_name", "line_no", "status")
+            tables.put("line_quarantine", set_aside, batch_id)
+            tables.put("aligned", csv_lines.align(classified, conformed, width).drop("line_id"), batch_id)
+            classified.unpersist()
+        lines.unpersist()
 
     return process
 
 
-def stream_course_lines(spark: SparkSession, folder: str, location: str) -> DataFrame:
+def stream_course_lines(spark: SparkSession, folder: str, location: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest raw course CSV lines as they arrive."""
     tables = BatchTables(spark, f"{location}/state")
-    run_available(stream_source(spark, folder, "course_lines"), lines_batch(tables), f"{location}/checkpoint")
+    run_available(stream_source(spark, folder, "course_lines", files_per_batch), lines_batch(tables), f"{location}/checkpoint")
     return tables.read("aligned", _schema(spark, ALIGNED_SCHEMA))
 
 
@@ -350,11 +372,12 @@ def stream_file_arrivals(
     course_rows: DataFrame,
     course_lines: DataFrame,
     location: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process delivered files in arrival order, each once, into a ledger."""
     tables = BatchTables(spark, f"{location}/state")
     run_available(
-        stream_source(spark, folder, "release_files"),
+        stream_source(spark, folder, "release_files", files_per_batch),
         arrivals_batch(tables, school_rows, course_rows, course_lines),
         f"{location}/checkpoint",
     )

@@ -40,9 +40,9 @@ def test_course_stream_equals_batch_across_restart(spark, request, which):
     folder, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
     inputs = Inputs(spark, source)
     _split(spark, source, "course_rows", "row_id", 5, folder, last=3)
-    streams.stream_course_years(spark, folder, inputs.states, state)
+    streams.stream_course_years(spark, folder, inputs.states, state, files_per_batch=1)
     _split(spark, source, "course_rows", "row_id", 5, folder, first=3)
-    got = streams.stream_course_years(spark, folder, inputs.states, state)
+    got = streams.stream_course_years(spark, folder, inputs.states, state, files_per_batch=1)
     _same(got, inputs.course_years)
     means = {r.state_code: (r.offerings, r.mean_score) for r in streams.state_course_means(spark, state).collect()}
     expected = (
@@ -67,9 +67,9 @@ def test_streams_of_part_files_in_reverse_order_equal_the_batch_load(spark, smal
         for chunk in (rows.where(F.col("row_id") > middle), rows.where(F.col("row_id") <= middle)):
             chunk.coalesce(1).write.mode("append").parquet(parts)
             time.sleep(1.1)
-    courses = streams.stream_course_years(spark, folder, inputs.states, f"{state}/courses")
+    courses = streams.stream_course_years(spark, folder, inputs.states, f"{state}/courses", files_per_batch=1)
     _same(courses, inputs.course_years)
-    schools = streams.stream_school_years(spark, folder, inputs.raw.release_files, f"{state}/schools")
+    schools = streams.stream_school_years(spark, folder, inputs.raw.release_files, f"{state}/schools", files_per_batch=1)
     _same(schools, inputs.school_years.drop("progress_1", "progress_2", "progress_3", "progress_4"))
 
 
@@ -79,14 +79,19 @@ def test_school_stream_holds_back_footers(spark, request, which):
     folder, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
     inputs = Inputs(spark, source)
     _split(spark, source, "school_rows", "row_id", 4, folder)
-    got = streams.stream_school_years(spark, folder, inputs.raw.release_files, state)
+    got = streams.stream_school_years(spark, folder, inputs.raw.release_files, state, files_per_batch=1)
     _same(got, inputs.school_years.drop("progress_1", "progress_2", "progress_3", "progress_4"))
 
 
-def test_course_lines_stream_equals_batch_ingest(spark, odd_dir):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_course_lines_stream_equals_batch_ingest(spark, odd_dir, backwards):
+    """Also if the part with a file's header arrives last."""
     folder, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
     _split(spark, odd_dir, "course_lines", "line_id", 4, folder)
-    got = streams.stream_course_lines(spark, folder, state)
+    if backwards:
+        for age, name in enumerate(sorted(n for n in os.listdir(folder) if n.endswith(".parquet"))):
+            os.utime(os.path.join(folder, name), (time.time() - 60 * age,) * 2)
+    got = streams.stream_course_lines(spark, folder, state, files_per_batch=1)
     batch = csv_lines.ingest(spark.read.parquet(f"{odd_dir}/course_lines.parquet")).drop("line_id")
     _same(got, batch)
     quarantined = spark.read.parquet(f"{state}/state/line_quarantine").count()
@@ -99,7 +104,7 @@ def test_file_arrivals_processed_once(spark, small_dir):
     folder, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
     inputs = Inputs(spark, small_dir)
     _split(spark, small_dir, "release_files", "release_year", 2, folder, last=1)
-    args = (inputs.raw.school_rows, inputs.raw.course_rows, inputs.raw.course_lines, state)
+    args = (inputs.raw.school_rows, inputs.raw.course_rows, inputs.raw.course_lines, state, 1)
     streams.stream_file_arrivals(spark, folder, *args)
     _split(spark, small_dir, "release_files", "release_year", 2, folder, first=1)
     got = streams.stream_file_arrivals(spark, folder, *args).collect()
