@@ -98,7 +98,7 @@ def packed_along_curve(
     ordered = rows.repartitionByRange("curve_key", tie).sortWithinPartitions("curve_key", tie, "doc_id")
 
     def make():
-        encoder, end = Encoder(tokenizer_dir), np.array([end_id], "<u4").tobytes()
+        encoder, end = Encoder(tokenizer_dir, special_names=True), np.array([end_id], "<u4").tobytes()
         sequence, filled = TaskContext.get().partitionId() << 33, 0
 
         def work(batch):

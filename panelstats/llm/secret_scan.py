@@ -33,8 +33,9 @@ KINDS = ("assign", "access", "hex", "strong")
 #: Rows of a keyboard; a walk follows one of them in either direction.
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(0?[1-9]|1[0-2])(?:[-/.]?(0?[1-9]|[12]\d|3[01]))?)?", re.ASCII)
-#: Characters of a value that are judged at once; a longer one is judged piece by piece.
-WINDOW = 64
+#: Copies at the start and at the end of a long repeat after which a span may end. Between
+#: them, going on with the repeat costs less than any other span.
+COPIES = 25
 
 
 def word_costs(ranks: dict[bytes, int]) -> dict[str, float]:
@@ -54,12 +55,19 @@ def brute_force(value: str) -> float:
     return math.log10(max(10, size + 33 * any(not c.isalnum() for c in value)))
 
 
+def repeat_lengths(value: str, size: int) -> list[int]:
+    """For each start, how many characters equal the one ``size`` places later, without a gap."""
+    lengths = [0] * (len(value) + 1)
+    for i in range(len(value) - size - 1, -1, -1):
+        lengths[i] = lengths[i + 1] + 1 if value[i] == value[i + size] else 0
+    return lengths
+
+
 def guess_cost(value: str, words: dict[str, float]) -> float:
     """Log10 of the guesses that the cheapest segmentation of ``value`` takes."""
-    if len(value) > WINDOW:
-        return sum(guess_cost(value[i : i + WINDOW], words) for i in range(0, len(value), WINDOW))
     lower, each = value.lower(), brute_force(value)
     best = [0.0] + [math.inf] * len(value)
+    repeats = {size: repeat_lengths(value, size) for size in (1, 2, 3, 4)}
     for start in range(len(value)):
         now = best[start]
         spans = [(start + 1, each)]
@@ -70,12 +78,11 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
                 spans.append((end, words[part] + (0.3 if value[start:end] != part else 0)))
             if any(part in row or part[::-1] in row for row in KEYBOARD_ROWS):
                 spans.append((end, math.log10(100 * len(part))))
-        for size in (1, 2, 3, 4):
-            unit, end = value[start : start + size], start + size
-            while len(unit) == size and value.startswith(unit, end):
-                end += size
-                if end - start >= 3:
-                    spans.append((end, size * each + math.log10((end - start) // size)))
+        for size, lengths in repeats.items():
+            copies = 1 + lengths[start] // size
+            for n in range(2, copies + 1) if copies <= 2 * COPIES else (*range(2, COPIES), *range(copies - COPIES, copies + 1)):
+                if n * size >= 3:
+                    spans.append((start + n * size, size * each + math.log10(n)))
         if date := DATE.match(value, start):
             # Years of two centuries, with a month and a day if the date has them.
             guesses = 200 * (12 if date[1] else 1) * (31 if date[2] else 1)
