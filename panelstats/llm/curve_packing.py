@@ -21,6 +21,8 @@ from panelstats.llm.tokenization import Encoder
 BUCKETS = 4096
 DIMENSIONS = 3
 BITS = 16
+#: Copies of one document that go to sequences of their own.
+PASSES = 8
 
 
 def hashed_points(texts: pa.Array) -> np.ndarray:
@@ -88,23 +90,32 @@ def packed_along_curve(
     document's ids, ``length``, ``ids_crc32`` over little-endian unsigned 32-bit
     ids, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and ``ids``.
 
-    A null or empty text is only its end id. Repeated rows are packed each;
-    other columns are not read. Equal texts have equal keys, so a hash of the
-    row breaks ties and lets large groups of copies spread over partitions.
+    A null or empty text is only its end id. Other columns are not read. Equal texts
+    have equal keys, so a hash of the row breaks ties and lets large groups of copies
+    spread over partitions. Repeated rows, such as those of sources that are read more
+    than once, are packed in passes: the second copies of all documents follow, by
+    ``sequence_id``, after all sequences of first ones. From the ninth copy on, passes
+    are shared.
     """
     rows = with_curve_key(texts_of(docs))
     kind = rows.schema["doc_id"].dataType.simpleString()
     tie = F.xxhash64("doc_id")
-    ordered = rows.repartitionByRange("curve_key", tie).sortWithinPartitions("curve_key", tie, "doc_id")
+    ordered = rows.repartitionByRange("curve_key", tie).sortWithinPartitions("curve_key", tie, "doc_id", F.xxhash64("text"))
 
     def make():
         encoder, end = Encoder(tokenizer_dir, special_names=True), np.array([end_id], "<u4").tobytes()
-        sequence, filled = TaskContext.get().partitionId() << 33, 0
+        first = TaskContext.get().partitionId() << 33
+        # The open sequence of each pass and how many ids it has.
+        opened = [[number << 60 | first, 0] for number in range(PASSES)]
+        last, copy = None, 0
 
         def work(batch):
-            nonlocal sequence, filled
+            nonlocal last, copy
             out: list[list] = [[] for _ in range(8)]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                copy = copy + 1 if (doc, text) == last else 0
+                last = doc, text
+                sequence, filled = opened[copy % PASSES]
                 ids = encoder.encode(text) + end
                 total, start = len(ids) // 4, 0
                 while start < total:
@@ -116,6 +127,7 @@ def packed_along_curve(
                     start, filled = start + size, filled + size
                     if filled == length:
                         sequence, filled = sequence + 1, 0
+                opened[copy % PASSES] = [sequence, filled]
             return out
 
         return work
