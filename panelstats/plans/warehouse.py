@@ -215,9 +215,10 @@ def export_reports(
 ) -> DataFrame:
     """Compute the five reports from stored tables and replace their results.
 
-    Each report is small (one row per group at most) and is written as one
-    ordered file, so its row order survives in the output. Files of the format
-    ``csv`` are UTF-8 text with a header, in folders of their own.
+    Reports are sorted by ranges, so the part files of a long one are written by many
+    tasks and hold its rows in order, by name of the file; Spark joins small ranges, and
+    a short report is one file. Files of the format ``csv`` are UTF-8 text with a
+    header, in folders of their own.
     """
     store = Store(spark, location)
     output = (output or f"{store.location}/reports").rstrip("/")
@@ -227,7 +228,7 @@ def export_reports(
     counts = []
     for name, df in frames.items():
         path = f"{output}/{name}" if file_format == "parquet" else f"{output}/{file_format}/{name}"
-        df.coalesce(1).write.mode("overwrite").option("header", True).format(file_format).save(path)
+        df.write.mode("overwrite").option("header", True).format(file_format).save(path)
         counts.append(
             spark.read.format(file_format).option("header", True).load(path)
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
