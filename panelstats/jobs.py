@@ -400,6 +400,15 @@ def pupil_weighted_state_means(spark: SparkSession, source_dir: str) -> DataFram
     return comparisons.pupil_weighted_state_means(i.school_years, i.raw.school_census)
 
 
+def school_inequality_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparisons.school_inequality_levels(Inputs(spark, source_dir).school_years)
+
+
+def school_course_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return comparisons.school_course_correlation(i.school_years, i.course_years)
+
+
 def release_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = Inputs(spark, source_dir).raw
     return comparisons.release_revision_diff(raw.course_rows, raw.course_corrections)
@@ -539,6 +548,19 @@ def merge_course_release(
     return warehouse.merge_course_release(spark, i, _location(spark, location), name)
 
 
+def merge_school_editions(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store school_years from the first edition of the school result file, then merge each later one.
+
+    Editions are the files of the raw school lines, in order of their names.
+    """
+    loc, lines = _location(spark, location), Inputs(spark, source_dir).raw.school_lines
+    names = [row["file_name"] for row in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    for name in names:
+        edition = Inputs.from_lines(spark, source_dir, school_lines=lines.where(F.col("file_name") == name))
+        warehouse.merge_school_edition(spark, edition, loc, first=name == names[0])
+    return warehouse.read_table(Store(spark, loc), "school_years")
+
+
 # ------------------------------------------------------------------ linking
 
 

@@ -351,6 +351,37 @@ def replace_course_years(change: Change, winners: DataFrame, years: list[int | N
     check_repeats(read_table(change, "course_years"), "course_years")
 
 
+def merge_school_edition(spark: SparkSession, inputs: Inputs, location: str, first: bool = False) -> DataFrame:
+    """Bring the school rows of ``inputs``, one edition of the result file, into the stored school_years.
+
+    A row of the edition replaces the stored one of its school and year as a whole; all
+    others stay. Only the years that the edition has are written again, and places gains
+    its new pairs. The ``first`` edition takes the place of all stored rows. Merging an
+    edition again changes nothing, and one that breaks a rule changes nothing either.
+    """
+    store = Store(spark, location)
+    change = store.change()
+    keys, schema = list(loads.TABLE_KEYS["school_years"]), loads.SCHOOL_YEARS_SCHEMA
+    watch = Watch("school_years")
+    winners = watch.states(inputs.school_winners, inputs.states)
+    edition = durable(watch.keys(loads.school_years_from_winners(winners), keys))
+    watch.check(filled=True)
+    pairs = loads.distinct_keys(edition, loads.PLACE_KEYS)
+    if store.exists("places"):
+        pairs = pairs.unionByName(read_table(change, "places").select(*loads.PLACE_KEYS)).distinct()
+    write_places(change, pairs, inputs.states)
+    if first:
+        change.write("school_years", edition)
+    else:
+        years = edition.select("year").distinct()
+        stored = read_table(change, "school_years").join(years, "year", "left_semi")
+        kept = stored.join(edition.select(*keys), keys, "left_anti")
+        change.replace_years("school_years", loads.project(kept, schema).unionByName(edition), [row["year"] for row in years.collect()])
+    check_repeats(read_table(change, "school_years"), "school_years")
+    change.commit()
+    return read_table(store, "school_years")
+
+
 def merge_course_release(spark: SparkSession, inputs: Inputs, location: str, file_name: str) -> DataFrame:
     """Upsert one delivered course file into the stored tables.
 

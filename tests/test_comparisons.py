@@ -13,7 +13,16 @@ from panelstats.sources.store import Store
 from tests.conftest import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["school_growth_against_peers", "institution_rank_by_area", "pupil_weighted_state_means"])
+COMPARISONS = (
+    "school_growth_against_peers",
+    "institution_rank_by_area",
+    "pupil_weighted_state_means",
+    "school_inequality_levels",
+    "school_course_correlation",
+)
+
+
+@pytest.mark.parametrize("name", COMPARISONS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
 def test_comparison_matches_sql(spark, request, which, name):
     source = request.getfixturevalue(which)

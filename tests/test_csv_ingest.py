@@ -14,6 +14,7 @@ from panelstats import jobs
 from panelstats.functions.parsing import MISSING_TOKENS
 from panelstats.operators import stats
 from panelstats.plans import loads, warehouse
+from panelstats.plans.inputs import Inputs
 from panelstats.sources import csv_lines
 from tests.conftest import assert_same_rows, duck, rows_of_spark
 
@@ -223,6 +224,23 @@ def test_schools_from_csv_match_load_sql(spark, request, which, tmp_path):
     assert sorted(got, key=str) == sorted([tuple(r) for r in expected], key=str)
 
 
+def test_later_school_editions_replace_earlier_rows(spark, small_dir, tmp_path):
+    """Each edition is loaded by hand; the last one that gives a school and year decides the row."""
+    con = duck(small_dir)
+    lines = con.execute(f"SELECT * FROM '{small_dir}/school_lines.parquet'").df()
+    expected = {}
+    for _, group in sorted(lines.groupby("file_name")):
+        con.register("by_hand", school_rows_by_hand(group))
+        con.execute("CREATE OR REPLACE TEMP TABLE edition_rows AS SELECT * FROM by_hand")
+        rows = con.execute(loads.LOAD_SCHOOL_YEARS_SQL.replace("school_rows", "edition_rows")).fetchall()
+        expected |= {(row[1], row[3]): row for row in rows}
+    found = jobs.merge_school_editions(spark, small_dir, str(tmp_path))
+    assert sorted(rows_of_spark(found), key=str) == sorted(expected.values(), key=str)
+    last = Inputs(spark, small_dir).raw.school_lines.where(F.col("file_name") == max(lines.file_name))
+    again = warehouse.merge_school_edition(spark, Inputs.from_lines(spark, small_dir, school_lines=last), str(tmp_path))
+    assert sorted(rows_of_spark(again), key=str) == sorted(expected.values(), key=str)
+
+
 def test_school_file_without_identity_header_fails(spark):
     # A made-up header for the test, without the school's code.
     rows = [("a.csv", 0, "Nome da Escola,Rede,Sigla da UF,Nome do Município".encode("latin-1"))]
