@@ -36,6 +36,8 @@ LEAST_RATIO = 20
 LEAST_BRANCHES = 4
 #: Shortest word that may hold one typing error.
 MISSPELLED_LENGTH = 5
+#: A term whose near misses are in a larger share of the clean documents allows no error.
+MOST_NEAR_SHARE = 0.003
 #: Words, before and after a match, that make up its context.
 WINDOW = 12
 #: A quotation, from its opening mark to the closing one.
@@ -49,17 +51,20 @@ class TermAutomaton:
 
     A state is a set of (trie node, errors so far). Stems match any word that
     starts with them; longer ones may hold an error before their last letter.
+    Terms in ``strict`` match without an error only.
     Results: 0 for no match, 1 for a match with an error and 2 for an exact one.
     """
 
-    def __init__(self, words: list[str], stems: list[str]):
+    def __init__(self, words: list[str], stems: list[str], strict: frozenset[str] = frozenset()):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.stems: dict[int, int] = {}
-        for term in words:
-            self.ends[self.insert(term)] = len(term)
-        for term in stems:
-            self.stems[self.insert(term)] = len(term)
+        self.terms: dict[int, str] = {}
+        for terms, ends in ((words, self.ends), (stems, self.stems)):
+            for term in terms:
+                node = self.insert(term)
+                ends[node] = 1 if term in strict else len(term)
+                self.terms[node] = term
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.steps: dict[tuple[int, str], tuple[int, int]] = {}
@@ -115,15 +120,29 @@ class TermAutomaton:
             ends[errors] = max(ends.get(errors, 0), self.ends.get(node, 0))
         return 2 if ends.get(0) else max(near, int(ends.get(1, 0) >= MISSPELLED_LENGTH))
 
+    def near_terms(self, word: str) -> list[str]:
+        """The terms that ``word`` matches with an error."""
+        state, found = self.states[self.start], set()
+        for letter in word:
+            read = {self.children[node].get(letter) for node, errors in state if errors}
+            found |= {node for node in read if self.stems.get(node, 0) >= MISSPELLED_LENGTH}
+            state = self.states[self.step(self.numbers[state], letter)]
+        found |= {node for node, errors in state if errors and self.ends.get(node, 0) >= MISSPELLED_LENGTH}
+        return sorted(self.terms[node] for node in found)
+
 
 @dataclass
 class ToxicityModel:
-    """Terms and weights. ``harmless``: near misses that clean documents use."""
+    """Terms and weights.
+
+    ``strict``: terms that allow no error. ``harmless``: near misses that clean documents use.
+    """
 
     words: list[str] = field(default_factory=list)
     stems: list[str] = field(default_factory=list)
+    strict: frozenset[str] = frozenset()
     harmless: set[str] = field(default_factory=set)
-    weights: list[float] = field(default_factory=lambda: [-4.0, 2.0, 1.0, 0.0, 0.5])
+    weights: list[float] = field(default_factory=lambda: [-4.0, 2.0, 1.0, 0.0, 0.5, 0.0])
 
     def scanner(self) -> Scanner:
         return Scanner(self)
@@ -133,12 +152,15 @@ class Scanner:
     """Finds the terms of a model in texts, with the results for known words kept."""
 
     def __init__(self, model: ToxicityModel):
-        self.model, self.automaton = model, TermAutomaton(model.words, model.stems)
+        self.model, self.automaton = model, TermAutomaton(model.words, model.stems, model.strict)
         self.seen: set[str] = set()
         self.hits: dict[str, int] = {}
 
     def features(self, text: str) -> list[float]:
-        """Exact and misspelled matches, exact ones in quotations, and the densest window, on a log scale."""
+        """Exact and misspelled matches, those in quotations, the densest window and the text's words, on a log scale.
+
+        All are 0 for a text without a match.
+        """
         text = text.lower()
         words = set(WORD.findall(text))
         if len(self.seen) > CACHED:
@@ -148,7 +170,7 @@ class Scanner:
                 self.hits[word] = kind
         self.seen |= words
         if self.hits.keys().isdisjoint(words):
-            return [0.0] * 4
+            return [0.0] * 5
         found, exact, near, quoted = [], 0, 0, 0
         quotations = QUOTATION.finditer(text)
         quotation = next(quotations, None)
@@ -157,14 +179,14 @@ class Scanner:
                 while quotation and quotation.end() <= match.start():
                     quotation = next(quotations, None)
                 exact, near = exact + (kind == 2), near + (kind == 1)
-                quoted += kind == 2 and quotation is not None and quotation.start() < match.start()
+                quoted += quotation is not None and quotation.start() < match.start()
                 found.append(place)
         densest = first = 0
         for last, place in enumerate(found):
             while place - found[first] > WINDOW:
                 first += 1
             densest = max(densest, last - first)
-        return [math.log1p(x) for x in (exact, near, quoted, densest)]
+        return [math.log1p(x) for x in (exact, near, quoted, densest, place)]
 
     def score(self, text: str) -> float:
         bias, *weights = self.model.weights
@@ -205,6 +227,26 @@ def logistic_weights(features: np.ndarray, labels: np.ndarray, ridge: float = 0.
     return weights.tolist()
 
 
+def term_weights(features: np.ndarray, labels: np.ndarray) -> list[float]:
+    """Bias and weights; that of misspelled terms lies between 0 and that of exact ones.
+
+    Few toxic texts hold misspelled terms, while clean ones hold many words close to a
+    term. So each toxic text also counts as if all its terms were misspelled, and the
+    weight that explains all of these best is taken.
+    """
+    exact, near, *context = features.T
+    bias, *weights = logistic_weights(np.column_stack([exact, *context]), labels)
+    known = bias + np.column_stack([exact, *context]) @ weights
+    toxic = labels == 1
+    misspelled = np.log1p(np.expm1(exact) + np.expm1(near))[toxic]
+    known = np.concatenate([known, (known - weights[0] * exact)[toxic]])
+    near = np.concatenate([near, misspelled])
+    sign = np.where(np.concatenate([toxic, toxic[toxic]]), 1, -1)
+    tried = np.linspace(0, max(weights[0], 0), 101)
+    losses = [np.logaddexp(0, -sign * (known + weight * near)).sum() for weight in tried]
+    return [bias, weights[0], float(tried[np.argmin(losses)]), *weights[1:]]
+
+
 def shingle_sketch(words: list[str]) -> int:
     """A number that near copies of a text mostly share."""
     return min((hash_of(" ".join(words[i : i + 4])) for i in range(max(1, len(words) - 3))), default=0)
@@ -220,6 +262,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     At most ``rows`` labelled documents are used, chosen by a hash. Half of them give
     the lexicon and half the weights, and near copies count once. Null labels are
     ignored. Without a toxic document the model has no terms, and scores are low.
+    Near misses that a clean document uses never count.
     """
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
@@ -269,10 +312,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
 
     def near_misses():
         automaton = TermAutomaton(words, stems)
-        return lambda batch: [[w for w in batch.column(0).to_pylist() if automaton.match(w) == 1]]
 
-    used = map_batches(counts.where("clean > 0").select("word"), near_misses, "word string")
-    model.harmless = {row[0] for row in used.collect()}
+        def work(batch):
+            pairs = [(w, t) for w in batch.column(0).to_pylist() if automaton.match(w) == 1 for t in automaton.near_terms(w)]
+            return [[word for word, _ in pairs], [term for _, term in pairs]]
+
+        return work
+
+    used = counts.where("clean > 0").select("word", "clean")
+    near = durable(map_batches(used.select("word"), near_misses, "word string, term string"))
+    common = near.join(used, "word").groupBy("term").agg(F.sum("clean").alias("clean"))
+    most = max(1, MOST_NEAR_SHARE * sizes.get((0, 0), 0))
+    model.strict = frozenset(row[0] for row in common.where(F.col("clean") > most).select("term").collect())
+    model.harmless = {row[0] for row in near.where(~F.col("term").isin(*model.strict)).select("word").distinct().collect()}
 
     def measure():
         scanner = model.scanner()
@@ -282,7 +334,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
         sample.where("half = 1").select("toxic", "text"), measure, "toxic int, features array<double>"
     ).toPandas()
     if fitted["toxic"].nunique() > 1:
-        model.weights = logistic_weights(np.stack(fitted["features"].to_numpy()), fitted["toxic"].to_numpy())
+        model.weights = term_weights(np.stack(fitted["features"].to_numpy()), fitted["toxic"].to_numpy())
     return model
 
 
