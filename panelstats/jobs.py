@@ -395,6 +395,11 @@ def institution_rank_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return comparisons.institution_rank_by_area(Inputs(spark, source_dir).course_years)
 
 
+def course_grade_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact percentiles of the course grade per exam year, for the country and each state."""
+    return comparisons.course_grade_percentiles(Inputs(spark, source_dir).course_years)
+
+
 def pupil_weighted_state_means(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return comparisons.pupil_weighted_state_means(i.school_years, i.raw.school_census)

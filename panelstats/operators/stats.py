@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import exact_mean
+from panelstats.operators.joins import join_null_safe
+from panelstats.session import durable
 
 
 def exact_median(c: Column | str) -> Column:
@@ -16,11 +19,53 @@ def exact_median(c: Column | str) -> Column:
     Spark's ``percentile`` keeps a count per distinct value of the group and
     merges partial buffers across partitions, so its memory follows the
     number of distinct values (a few hundred for scores with one or four
-    decimals), not the number of rows.
+    decimals), not the number of rows. ``group_percentiles`` has no such limit.
     """
     return F.percentile(c, F.lit(0.5))
 
 
+def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Exact percentiles of groups of any size: ``rows`` and one column per name in ``shares``.
+
+    Distinct values are counted and dealt out in ranges of neighbouring values. Running
+    totals over the ranges tell which of them hold the wanted ranks, and only those are
+    counted through. So neither memory nor a task grows with the distinct values of a group.
+
+    A percentile between two values is interpolated. NULL values are left out, groups
+    without any other value have no row, and NULL keys form a group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    # Stored, because a repeated task could otherwise see other ranges.
+    counts = durable(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        counts.groupBy(*keys, "_range")
+        .agg(F.sum("_n").alias("_size"))
+        .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+        .withColumn("rows", F.sum("_size").over(whole))
+    )
+    places = {name: F.lit(float(share)) * (F.col("rows") - 1) for name, share in shares.items()}
+    ranks = [rank for place in places.values() for rank in (F.floor(place), F.ceil(place))]
+    holds = [(rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_size")) for rank in ranks]
+    wanted = ranges.where(reduce(Column.__or__, holds))
+    up_to = Window.partitionBy(*keys, "_range").orderBy(value)
+    counted = join_null_safe(counts, wanted, [*keys, "_range"]).withColumn(
+        "_last", F.col("_before") + F.sum("_n").over(up_to) - 1
+    )
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_n")), F.col(value)))
+
+    found = {f"_{i}": value_at(rank) for i, rank in enumerate(ranks)}
+    values = counted.groupBy(*keys, "rows").agg(*[c.alias(name) for name, c in found.items()])
+    out = []
+    for i, (name, place) in enumerate(places.items()):
+        low, high, part = F.col(f"_{2 * i}"), F.col(f"_{2 * i + 1}"), place - F.floor(place)
+        out.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part).alias(name))
+    return values.select(*keys, "rows", *out)
+
+
 def pivot_mean(
     column: str, values: Sequence, measure: str, names: Sequence[str]
 ) -> list[Column]:

@@ -16,6 +16,7 @@ from tests.conftest import assert_same_rows
 COMPARISONS = (
     "school_growth_against_peers",
     "institution_rank_by_area",
+    "course_grade_percentiles",
     "pupil_weighted_state_means",
     "school_inequality_levels",
     "school_course_correlation",
