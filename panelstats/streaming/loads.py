@@ -38,6 +38,9 @@ from panelstats.sources.tables import RAW_SCHEMAS
 BATCH = "batch_id"
 #: Files that one micro-batch takes at most. Few large batches read earlier rows less often.
 FILES_PER_BATCH = 1000
+#: Folders that the first rows of one year are dealt to by a hash of their key. Stored tables
+#: keep the number they began with, so a change needs a new state folder.
+KEY_BUCKETS = 16
 
 
 def _with_batch(schema):
@@ -64,6 +67,9 @@ class BatchTables:
 
         ``parts`` names columns that later batches choose their rows by.
         """
+        if parts:
+            # Rows of one folder come together, so that a batch writes few files.
+            df = df.hint("rebalance", *parts)
         (
             df.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -133,10 +139,49 @@ LEDGER_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), *loads.COUR
 COURSE_KEY = list(loads.COURSE_KEY)
 
 
-def of_same_years(ledger: DataFrame, rows: DataFrame) -> DataFrame:
-    """The first rows of the years that ``rows`` have; the folders of other years are not read."""
-    years = [row["year"] for row in rows.select("year").distinct().collect()]
-    return ledger.where(reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(year)) for year in years], F.lit(False)))
+class FirstRows:
+    """The first row of every key over all batches, in folders by year and a hash of the key.
+
+    A batch reads the folders that its own keys can be in, and no others. ``keys`` hold
+    ``year``; ``schema`` has the keys and ``row_id``.
+    """
+
+    PARTS = ("year", "key_bucket")
+
+    def __init__(self, tables: BatchTables, name: str, schema: T.StructType, keys: Sequence[str]):
+        self.tables, self.name, self.schema, self.keys = tables, name, schema, list(keys)
+        self.stored_schema = T.StructType([*schema.fields, T.StructField("key_bucket", T.IntegerType())])
+
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        key = F.xxhash64(*[F.col(k).cast("string") for k in self.keys if k != "year"])
+        return rows.withColumn("key_bucket", F.pmod(key, F.lit(KEY_BUCKETS)).cast("int"))
+
+    def near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stored rows of earlier batches in the folders of the keys in ``rows``."""
+        stored = self.tables.before(self.name, batch_id, self.stored_schema)
+        # One row per year, with at most KEY_BUCKETS numbers.
+        folders = self.bucketed(rows).groupBy("year").agg(F.collect_set("key_bucket").alias("buckets")).collect()
+        chosen = [F.col("year").eqNullSafe(F.lit(r["year"])) & F.col("key_bucket").isin(r["buckets"]) for r in folders]
+        return stored.where(reduce(Column.__or__, chosen, F.lit(False))).drop("key_bucket")
+
+    def new(self, winners: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's first row per key, unless an earlier batch stored one that comes before it."""
+        return earlier_rows(winners, self.near(winners, batch_id), self.keys)
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        self.tables.put(self.name, self.bucketed(rows.select(*self.schema.fieldNames())), batch_id, self.PARTS)
+
+    def read(self) -> DataFrame:
+        """All stored rows: a key has several if its first row arrived late."""
+        return self.tables.read(self.name, self.stored_schema).drop("key_bucket")
+
+
+def course_first_rows(tables: BatchTables) -> FirstRows:
+    return FirstRows(tables, "course_first_rows", LEDGER_SCHEMA, COURSE_KEY)
+
+
+def school_first_rows(tables: BatchTables) -> FirstRows:
+    return FirstRows(tables, "school_first_rows", FIRST_SCHOOL_SCHEMA, loads.SCHOOL_KEY)
 
 
 def earlier_rows(winners: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,7 +197,7 @@ def earlier_rows(winners: DataFrame, ledger: DataFrame, keys: Sequence[str]) ->
 
 def current_course_years(tables: BatchTables) -> DataFrame:
     """The stored offerings: the first row of each key over all batches so far."""
-    return loads.course_years_from_winners(loads.course_winners(tables.read("course_first_rows", LEDGER_SCHEMA)))
+    return loads.course_years_from_winners(loads.course_winners(course_first_rows(tables).read()))
 
 
 def course_batch(tables: BatchTables, states: DataFrame) -> Callable[[DataFrame, int], None]:
@@ -161,16 +206,14 @@ def course_batch(tables: BatchTables, states: DataFrame) -> Callable[[DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = loads.course_typed(loads.course_graded(batch))
         winners = loads.course_winners(typed).cache()
-        earlier = of_same_years(tables.before("course_first_rows", batch_id, LEDGER_SCHEMA), winners)
-        new = earlier_rows(winners, earlier, COURSE_KEY)
-        first_rows = loads.project(new, LEDGER_SCHEMA).cache()
-        tables.put("course_first_rows", first_rows, batch_id, ["year"])
+        store = course_first_rows(tables)
+        new = store.new(winners, batch_id)
+        store.put(loads.project(new, LEDGER_SCHEMA), batch_id)
         # Rows of keys already stored by an earlier batch count as duplicates.
         dropped = course_quarantine(batch, new.select("row_id", "municipality")).select(
             "row_id", "source_file", "reason"
         )
         tables.put("course_quarantine", dropped, batch_id)
-        first_rows.unpersist()
         winners.unpersist()
 
     return process
@@ -228,11 +271,8 @@ def school_batch(tables: BatchTables, release_files: DataFrame) -> Callable[[Dat
         tables.put("school_held", marked.where(~F.col("_safe")).select(*SCHOOL_LINE_SCHEMA.fieldNames()), batch_id)
         tables.put("school_progress", last, batch_id)
         winners = loads.school_winners(loads.school_candidates(loads.school_long(released))).cache()
-        earlier = of_same_years(tables.before("school_first_rows", batch_id, FIRST_SCHOOL_SCHEMA), winners)
-        new = earlier_rows(winners, earlier, loads.SCHOOL_KEY)
-        first_rows = new.select(*FIRST_SCHOOL_SCHEMA.fieldNames()).cache()
-        tables.put("school_first_rows", first_rows, batch_id, ["year"])
-        first_rows.unpersist()
+        store = school_first_rows(tables)
+        store.put(store.new(winners, batch_id), batch_id)
         winners.unpersist()
         last.unpersist()
 
@@ -261,7 +301,7 @@ def stream_school_years(spark: SparkSession, folder: str, release_files: DataFra
     run_available(
         stream_source(spark, folder, "school_rows", files_per_batch), school_batch(tables, release_files), f"{location}/checkpoint"
     )
-    first = loads.school_winners(tables.read("school_first_rows", FIRST_SCHOOL_SCHEMA))
+    first = loads.school_winners(school_first_rows(tables).read())
     return loads.school_years_from_winners(first).drop(*PROGRESS_COLUMNS)
 
 

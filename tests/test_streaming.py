@@ -111,3 +111,22 @@ def test_file_arrivals_processed_once(spark, small_dir):
     assert sorted(r.file_name for r in got) == sorted(r.file_name for r in inputs.raw.release_files.collect())
     school = [r for r in got if r.kind == "school_results"][0]
     assert school.lines == inputs.raw.school_rows.count() and school.data_lines == school.lines - 14
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
+    schema = streams.T.StructType().add("row_id", "long").add("school", "string").add("year", "integer")
+    store = streams.FirstRows(streams.BatchTables(spark, str(tmp_path)), "first", schema, ["school", "year"])
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    schools = [f"s{i}" for i in range(200)] + [None]
+    stored = frame([(i, school, year) for i, school in enumerate(schools) for year in (2017, 2019)])
+    store.put(store.new(stored, 0), 0)
+    batch = frame([(900, "s7", 2017), (901, "new", 2017), (902, None, 2019), (-1, "s9", 2019)])
+    near = store.near(batch, 1)
+    assert {"s7"} <= {r.school for r in near.where("year = 2017").collect()}
+    assert near.count() < 100
+    # Known keys stay out unless their row comes before the stored one.
+    assert {r.school for r in store.new(batch, 1).collect()} == {"new", "s9"}
+    store.put(store.new(batch, 1), 1)
+    store.put(store.new(batch, 1), 1)
+    assert store.read().count() == 404
+    assert store.near(frame([]), 2).count() == 0
