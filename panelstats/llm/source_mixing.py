@@ -115,7 +115,7 @@ def mixed(
     Every row occurs at least once. A source's budget is ``epochs`` times its
     words: full permutations first, then the first blocks of one more, up to the
     last block that still fits. A source has ``blocks`` blocks of documents, so it
-    misses its budget by less than one block. Adds ``epoch``, from 0, and
+    misses its budget by less than one block. Each epoch has its own order of blocks. Adds ``epoch``, from 0, and
     ``mix_order``, by which sorted rows interleave the sources evenly; columns of
     those names are replaced. Rows without a source form a source of their own.
     A repeated row or identifier is a document like any other.
@@ -148,8 +148,14 @@ def mixed(
         .select("mix_source", "epochs", filled["blocks"].alias("mix_blocks"))
     )
     copies = F.floor("epochs").cast("int") + (F.col("mix_block") < F.col("mix_blocks")).cast("int")
-    within = F.pmod(F.xxhash64(F.lit(seed), "epoch", "doc_id"), F.lit(2**40)) / F.lit(2.0**40)
-    place = (F.col("mix_block") + within) / F.lit(blocks)
+
+    def drawn(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "epoch", *columns), F.lit(2**24))
+
+    # The documents of a block stay together: its own place comes first, then theirs within it.
+    place = (drawn("mix_block") + drawn("doc_id") / F.lit(2.0**24)) / F.lit(2.0**24)
+    # An epoch of some blocks only is as much shorter.
+    length = F.when(F.col("epoch") < F.floor("epochs"), F.lit(1.0)).otherwise(F.col("mix_blocks") / F.lit(blocks))
     plan = durable(plan)
     if plan.count() <= MOST_BROADCAST_SOURCES:
         plan = F.broadcast(plan)
@@ -157,7 +163,7 @@ def mixed(
         docs.select(*kept, block.alias("mix_block"))
         .join(plan, source.eqNullSafe(F.col("mix_source")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .withColumn("mix_order", (F.col("epoch") + place) / F.col("epochs"))
+        .withColumn("mix_order", (F.col("epoch") + place * length) / F.col("epochs"))
         .select(*kept, "epoch", "mix_order")
     )
 
