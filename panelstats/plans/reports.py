@@ -186,7 +186,8 @@ def school_quality_bands(school_years: DataFrame, min_years: int = 2) -> DataFra
         _scored(school_years)
         .groupBy(*SCHOOL_IDENTITY)
         .agg(
-            F.count_distinct("year").alias("years"),
+            # A school has one row per year, so they need not be told apart.
+            F.count("year").alias("years"),
             exact_mean("score").alias("_mean"),
             mean_double("math_score").alias("mean_math"),
             mean_double("language_score").alias("mean_language"),

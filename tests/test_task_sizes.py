@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from panelstats.plans import loads
+from panelstats.plans import loads, reports
 from panelstats.sources.tables import RAW_SCHEMAS
 
 
@@ -29,3 +29,9 @@ def test_years_of_a_school_share_a_task(spark):
         assert {(r["years"], r["tasks"]) for r in tasks.collect()} == {(4, 1)}
     finally:
         spark.conf.set(name, before)
+
+
+def test_school_bands_do_not_copy_rows_by_year(spark):
+    years = spark.createDataFrame([], loads.SCHOOL_YEARS_SCHEMA)
+    found = reports.school_quality_bands(years)._jdf.queryExecution().analyzed().toString()
+    assert "count(distinct" not in found
