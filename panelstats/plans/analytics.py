@@ -226,9 +226,16 @@ def school_rank_in_municipality(school_years: DataFrame, year: int = LATEST_SCHO
 
 
 def school_attribute_changes(school_years: DataFrame) -> DataFrame:
-    """Schools whose stored name, network or place changes across years."""
+    """Schools whose stored name, network or place changes across years.
+
+    Most schools never change. They are left out before the distinct values are counted,
+    which takes several copies of each row.
+    """
+    school = Window.partitionBy("school_id")
+    variant = F.struct("school_name", "network", "state_code", "municipality")
+    changes = ~F.min(variant).over(school).eqNullSafe(F.max(variant).over(school))
     return (
-        school_years.groupBy("school_id")
+        school_years.withColumn("_changes", changes).where("_changes").groupBy("school_id")
         .agg(
             F.count_distinct("year").alias("years"),
             F.count_distinct(F.struct("school_name", "network", "state_code", "municipality")).alias(

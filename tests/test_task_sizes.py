@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from panelstats.plans import loads, reports
+from panelstats.plans import analytics, loads, reports
 from panelstats.sources.tables import RAW_SCHEMAS
 
 
@@ -35,3 +35,9 @@ def test_school_bands_do_not_copy_rows_by_year(spark):
     years = spark.createDataFrame([], loads.SCHOOL_YEARS_SCHEMA)
     found = reports.school_quality_bands(years)._jdf.queryExecution().analyzed().toString()
     assert "count(distinct" not in found
+
+
+def test_unchanged_schools_are_left_out_before_values_are_counted(spark):
+    years = loads.school_years_from_winners(loads.school_candidates(loads.school_long(school_rows(spark))))
+    found = plan(analytics.school_attribute_changes(years))
+    assert found.index("Expand") < found.index("Window")
