@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from panelstats.plans import analytics, loads, reports
+from panelstats.plans import analytics, audits, loads, reports
 from panelstats.sources.tables import RAW_SCHEMAS
 
 
@@ -41,3 +41,14 @@ def test_unchanged_schools_are_left_out_before_values_are_counted(spark):
     years = loads.school_years_from_winners(loads.school_candidates(loads.school_long(school_rows(spark))))
     found = plan(analytics.school_attribute_changes(years))
     assert found.index("Expand") < found.index("Window")
+
+
+def test_school_quarantine_needs_no_join_of_line_years(spark):
+    rows = school_rows(spark)
+    files = spark.createDataFrame([("a.csv", "school_results", 2023, None, "ISO-8859-1", ",", 14)], RAW_SCHEMAS["release_files"])
+    lines = loads.school_lines(rows, files)
+    found = audits.school_drop_reasons(rows, files, loads.school_long(lines))
+    joins = [line for line in plan(found).splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "row_id" in line]
+    counts = {r["reason"]: r["rows"] for r in audits.count_reasons(found).collect()}
+    assert counts == {"footer": 14, "duplicate_key": 4 * 6}
