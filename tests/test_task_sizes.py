@@ -52,3 +52,9 @@ def test_school_quarantine_needs_no_join_of_line_years(spark):
     assert joins and not [line for line in joins if "row_id" in line]
     counts = {r["reason"]: r["rows"] for r in audits.count_reasons(found).collect()}
     assert counts == {"footer": 14, "duplicate_key": 4 * 6}
+
+
+def test_course_quarantine_joins_without_the_required_columns(spark):
+    rows = spark.createDataFrame([(1, "a.csv", 1, *["1"] * 17)], RAW_SCHEMAS["course_rows"])
+    found = plan(audits.course_quarantine(rows, rows.select("row_id", F.col("course_municipality").alias("municipality"))).select("row_id", "reason"))
+    assert "fg_raw" not in found[: found.index("Join ")]
