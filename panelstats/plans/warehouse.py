@@ -312,6 +312,11 @@ MERGE_CORRECTED_RELEASE_SQL = loads.LOAD_COURSE_YEARS_SQL.replace(
 )
 
 
+def of_years(df: DataFrame, years: list[int | None]) -> DataFrame:
+    """Rows of these years, NULL included. Spark skips the stored folders of all others."""
+    return df.where(reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(year)) for year in years], F.lit(False)))
+
+
 def merge_corrected_release(spark: SparkSession, inputs: Inputs, location: str) -> DataFrame:
     """Replace what earlier deliveries of the corrected course files gave to the stored tables.
 
@@ -325,12 +330,12 @@ def merge_corrected_release(spark: SparkSession, inputs: Inputs, location: str)
     first, corrections = inputs.raw.course_rows, inputs.raw.course_corrections
     replaced = first.join(corrections.select("source_file").distinct(), "source_file", "left_semi")
     touched = loads.course_typed(loads.course_graded(replaced.unionByName(corrections)))
-    years = durable(touched.select("year").distinct())
+    years = [row["year"] for row in touched.select("year").distinct().collect()]
 
     rows = loads.course_typed(loads.course_graded(loads.corrected_course_rows(first, corrections)))
-    winners = loads.course_winners(join_null_safe(rows, years, ["year"], "left_semi"))
+    winners = loads.course_winners(of_years(rows, years))
     known = read_table(change, "places") if store.exists("places") else None
-    replace_course_years(change, winners, [row["year"] for row in years.collect()], inputs.states)
+    replace_course_years(change, winners, years, inputs.states)
     pairs = loads.place_pairs(stored, read_table(change, COURSE_LEDGER))
     pairs = pairs if known is None else pairs.unionByName(known.select(*loads.PLACE_KEYS)).distinct()
     write_places(change, pairs, inputs.states)
@@ -343,8 +348,7 @@ def replace_course_years(change: Change, winners: DataFrame, years: list[int | N
     watch = Watch("course_years")
     first_rows = loads.project(watch.states(winners, states), loads.COURSE_YEARS_SCHEMA)
     change.replace_years(COURSE_LEDGER, first_rows, years)
-    new = read_table(change, COURSE_LEDGER)
-    new = new.where(reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(year)) for year in years], F.lit(False)))
+    new = of_years(read_table(change, COURSE_LEDGER), years)
     table = loads.course_years_from_winners(new)
     change.replace_years("course_years", watch.keys(table, loads.TABLE_KEYS["course_years"]), years)
     watch.check()
@@ -373,10 +377,10 @@ def merge_school_edition(spark: SparkSession, inputs: Inputs, location: str, fir
     if first:
         change.write("school_years", edition)
     else:
-        years = edition.select("year").distinct()
-        stored = read_table(change, "school_years").join(years, "year", "left_semi")
+        years = [row["year"] for row in edition.select("year").distinct().collect()]
+        stored = of_years(read_table(change, "school_years"), years)
         kept = stored.join(edition.select(*keys), keys, "left_anti")
-        change.replace_years("school_years", loads.project(kept, schema).unionByName(edition), [row["year"] for row in years.collect()])
+        change.replace_years("school_years", loads.project(kept, schema).unionByName(edition), years)
     check_repeats(read_table(change, "school_years"), "school_years")
     change.commit()
     return read_table(store, "school_years")
@@ -402,9 +406,9 @@ def merge_course_release(spark: SparkSession, inputs: Inputs, location: str, fil
     rows = inputs.raw.course_rows.where(F.col("source_file") == F.lit(file_name))
     winners = durable(loads.project(loads.course_winners_from_raw(rows), loads.COURSE_YEARS_SCHEMA))
     fresh = join_null_safe(winners, ledger.select(*keys), keys, "left_anti")
-    years = winners.select("year").distinct()
-    kept = join_null_safe(ledger, years, ["year"], "left_semi").unionByName(fresh)
-    replace_course_years(change, kept, [row["year"] for row in years.collect()], inputs.states)
+    years = [row["year"] for row in winners.select("year").distinct().collect()]
+    kept = of_years(ledger, years).unionByName(fresh)
+    replace_course_years(change, kept, years, inputs.states)
 
     pairs = places.select(*loads.PLACE_KEYS).unionByName(loads.distinct_keys(winners, loads.PLACE_KEYS)).distinct()
     places = write_places(change, pairs, inputs.states)

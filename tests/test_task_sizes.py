@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from panelstats.plans import analytics, audits, loads, reports
+from panelstats.plans import analytics, audits, loads, reports, warehouse
 from panelstats.sources.tables import RAW_SCHEMAS
 
 
@@ -58,3 +58,12 @@ def test_course_quarantine_joins_without_the_required_columns(spark):
     rows = spark.createDataFrame([(1, "a.csv", 1, *["1"] * 17)], RAW_SCHEMAS["course_rows"])
     found = plan(audits.course_quarantine(rows, rows.select("row_id", F.col("course_municipality").alias("municipality"))).select("row_id", "reason"))
     assert "fg_raw" not in found[: found.index("Join ")]
+
+
+def test_merges_read_only_the_folders_of_their_years(spark, tmp_path):
+    rows = [(2021, 1), (2022, 2), (None, 3)]
+    spark.createDataFrame(rows, "year int, n int").write.partitionBy("year").parquet(str(tmp_path / "t"))
+    found = warehouse.of_years(spark.read.parquet(str(tmp_path / "t")), [2021, None])
+    assert {r["n"] for r in found.collect()} == {1, 3}
+    scan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "year" in scan.partition("PartitionFilters: [")[2].partition("]")[0]
