@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from panelstats.functions.parsing import parse_decimal_comma
 from panelstats.plans import analytics, audits, loads, reports, warehouse
 from panelstats.sources.tables import RAW_SCHEMAS
 
@@ -67,3 +68,10 @@ def test_merges_read_only_the_folders_of_their_years(spark, tmp_path):
     assert {r["n"] for r in found.collect()} == {1, 3}
     scan = found._jdf.queryExecution().sparkPlan().toString()
     assert "year" in scan.partition("PartitionFilters: [")[2].partition("]")[0]
+
+
+def test_a_number_is_parsed_once(spark):
+    numbers = spark.createDataFrame([("5,4",), ("-1e999",), ("1e999",), ("-",), (None,)], "x string")
+    parsed = numbers.select(parse_decimal_comma("x").alias("x"))
+    assert [r["x"] for r in parsed.collect()] == [5.4, None, None, None, None]
+    assert plan(numbers.repartition(2).select(parse_decimal_comma("x").alias("x"))).count("regexp_extract") == 1
