@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelstats.operators.checks import any_missing, foreign_key_violations, repeated_keys
 from panelstats.operators.joins import join_null_safe, with_state_name
+from panelstats.operators.shape import keep_first
 from panelstats.plans import loads, reports
 from panelstats.plans.inputs import Inputs
 from panelstats.session import durable
@@ -355,31 +356,41 @@ def replace_course_years(change: Change, winners: DataFrame, years: list[int | N
     check_repeats(read_table(change, "course_years"), "course_years")
 
 
-def merge_school_edition(spark: SparkSession, inputs: Inputs, location: str, first: bool = False) -> DataFrame:
+def merge_school_edition(
+    spark: SparkSession, inputs: Inputs, location: str, first: bool = False, editions: int = 1
+) -> DataFrame:
     """Bring the school rows of ``inputs``, one edition of the result file, into the stored school_years.
 
     A row of the edition replaces the stored one of its school and year as a whole; all
     others stay. Only the years that the edition has are written again, and places gains
     its new pairs. The ``first`` edition takes the place of all stored rows. Merging an
     edition again changes nothing, and one that breaks a rule changes nothing either.
+
+    ``inputs`` may hold several ``editions``. Each is loaded on its own, and the result is
+    that of merging them in order of their file names, but the stored rows are written once.
     """
     store = Store(spark, location)
     change = store.change()
     keys, schema = list(loads.TABLE_KEYS["school_years"]), loads.SCHOOL_YEARS_SCHEMA
     watch = Watch("school_years")
-    winners = watch.states(inputs.school_winners, inputs.states)
-    edition = durable(watch.keys(loads.school_years_from_winners(winners), keys))
+    first_rows = loads.school_winners(inputs.school_candidates, ("source_file", *loads.SCHOOL_KEY))
+    winners = watch.states(first_rows, inputs.states).where("municipality IS NOT NULL").drop("row_id", "line_no")
+    given = durable(watch.keys(winners, loads.SCHOOL_KEY))
     watch.check(filled=True)
-    pairs = loads.distinct_keys(edition, loads.PLACE_KEYS)
+    if editions > 1 and given.select("source_file").distinct().count() < editions:
+        raise LoadError("school_years: an edition without usable rows")
+    pairs = loads.distinct_keys(given, loads.PLACE_KEYS)
     if store.exists("places"):
         pairs = pairs.unionByName(read_table(change, "places").select(*loads.PLACE_KEYS)).distinct()
     write_places(change, pairs, inputs.states)
+    last = given if editions == 1 else keep_first(given, loads.SCHOOL_KEY, [F.desc("source_file")])
+    edition = loads.school_years_from_winners(last)
     if first:
         change.write("school_years", edition)
     else:
-        years = [row["year"] for row in edition.select("year").distinct().collect()]
+        years = [row["year"] for row in given.select("year").distinct().collect()]
         stored = of_years(read_table(change, "school_years"), years)
-        kept = stored.join(edition.select(*keys), keys, "left_anti")
+        kept = stored.join(given.withColumnRenamed("school_code", "school_id").select(*keys), keys, "left_anti")
         change.replace_years("school_years", loads.project(kept, schema).unionByName(edition), years)
     check_repeats(read_table(change, "school_years"), "school_years")
     change.commit()

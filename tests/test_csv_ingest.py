@@ -16,6 +16,8 @@ from panelstats.operators import stats
 from panelstats.plans import loads, warehouse
 from panelstats.plans.inputs import Inputs
 from panelstats.sources import csv_lines
+from panelstats.sources.store import Store
+from panelstats.sources.tables import RAW_SCHEMAS
 from tests.conftest import assert_same_rows, duck, rows_of_spark
 
 
@@ -241,6 +243,54 @@ def test_later_school_editions_replace_earlier_rows(spark, small_dir, tmp_path):
     assert sorted(rows_of_spark(again), key=str) == sorted(expected.values(), key=str)
 
 
+def school_edition(name: str, *rows: str, header: str = "Código da Escola") -> list[tuple]:
+    """The raw lines of a made-up edition for the test, with its footer."""
+    metrics = "Nota_ideb_2021,Nota_SAEB_2021_Mat,Nota_SAEB_2021_Port,Nota_padronizada_SAEB_2021"
+    texts = [f"{header},Nome da Escola,Rede,Sigla da UF,Nome do Município,{metrics}", *rows, *["note"] * 14]
+    return [(n, name, n, text.encode("latin-1")) for n, text in enumerate(texts)]
+
+
+def save_editions(spark, folder, *editions: list[tuple]) -> str:
+    lines = [line for edition in editions for line in edition]
+    spark.createDataFrame(lines, RAW_SCHEMAS["school_lines"]).write.parquet(str(folder / "school_lines.parquet"))
+    spark.createDataFrame([("SP", "São Paulo")], RAW_SCHEMAS["state_codes"]).write.parquet(str(folder / "state_codes.parquet"))
+    return str(folder)
+
+
+def test_later_school_editions_are_merged_together(spark, tmp_path):
+    source = save_editions(
+        spark,
+        tmp_path,
+        school_edition("a.csv", "1,One,Municipal,SP,Alfa,5,1,1,1", "2,Two,Municipal,SP,Alfa,5,1,1,1"),
+        school_edition("b.csv", "1,One,Municipal,SP,Beta,6,1,1,1", "1,One,Municipal,SP,Alfa,7,1,1,1"),
+        school_edition("c.csv", "1,One,Municipal,SP,,8,1,1,1", "1,One,Municipal,SP,Alfa,9,1,1,1", "3,Three,Municipal,SP,Alfa,4,1,1,1"),
+        school_edition("d.csv", "3,Three,Estadual,SP,Gama,,2,2,2"),
+    )
+    found = jobs.merge_school_editions(spark, source, str(tmp_path / "tables"))
+    rows = {(r.school_id, r.network, r.municipality, r.score) for r in found.collect()}
+    assert rows == {("1", "Municipal", "Beta", 6.0), ("2", "Municipal", "Alfa", 5.0), ("3", "Estadual", "Gama", None)}
+    store = Store(spark, str(tmp_path / "tables"))
+    assert {r.municipality for r in store.read("places").collect()} == {"Alfa", "Beta", "Gama"}
+    assert store.last_entry()[0] == 2
+
+
+@pytest.mark.parametrize(
+    "broken",
+    [
+        school_edition("c.csv", "1,One,Municipal,XX,Alfa,8,1,1,1"),
+        school_edition("c.csv", "1,One,Municipal,SP,Alfa,,,,"),
+        school_edition("c.csv", "1,One,Municipal,SP,Alfa,8,1,1,1", header="Escola"),
+    ],
+    ids=["state", "empty", "header"],
+)
+def test_school_editions_before_a_broken_one_are_stored(spark, tmp_path, broken):
+    good = [school_edition(f"{name}.csv", f"1,One,Municipal,SP,Alfa,{score},1,1,1") for name, score in (("a", 5), ("b", 6), ("d", 7))]
+    source = save_editions(spark, tmp_path, *good, broken)
+    with pytest.raises((warehouse.LoadError, csv_lines.HeaderError)):
+        jobs.merge_school_editions(spark, source, str(tmp_path / "tables"))
+    assert [r.score for r in Store(spark, str(tmp_path / "tables")).read("school_years").collect()] == [6.0]
+
+
 def test_school_file_without_identity_header_fails(spark):
     # A made-up header for the test, without the school's code.
     rows = [("a.csv", 0, "Nome da Escola,Rede,Sigla da UF,Nome do Município".encode("latin-1"))]
