@@ -373,7 +373,8 @@ def merge_school_edition(
     change = store.change()
     keys, schema = list(loads.TABLE_KEYS["school_years"]), loads.SCHOOL_YEARS_SCHEMA
     watch = Watch("school_years")
-    first_rows = loads.school_winners(inputs.school_candidates, ("source_file", *loads.SCHOOL_KEY))
+    of_edition = ("source_file", *loads.SCHOOL_KEY)
+    first_rows = loads.school_winners(inputs.school_candidates, of_edition, inputs.school_lines.count())
     winners = watch.states(first_rows, inputs.states).where("municipality IS NOT NULL").drop("row_id", "line_no")
     given = durable(watch.keys(winners, loads.SCHOOL_KEY))
     watch.check(filled=True)

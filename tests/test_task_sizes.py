@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from panelstats.functions.parsing import parse_decimal_comma
 from panelstats.plans import analytics, audits, loads, reports, warehouse
+from panelstats.plans.inputs import Inputs
 from panelstats.sources.tables import RAW_SCHEMAS
 
 
@@ -32,6 +33,14 @@ def test_years_of_a_school_share_a_task(spark):
         spark.conf.set(name, before)
 
 
+def test_more_school_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(loads, "LINES_PER_TASK", 2)
+    files = spark.createDataFrame([], RAW_SCHEMAS["release_files"])
+    inputs = Inputs(spark, "").replacing(school_rows=school_rows(spark), release_files=files)
+    assert inputs.school_winners.rdd.getNumPartitions() == 30
+    assert inputs.school_winners.count() == 4 * 40
+
+
 def test_school_bands_do_not_copy_rows_by_year(spark):
     years = spark.createDataFrame([], loads.SCHOOL_YEARS_SCHEMA)
     found = reports.school_quality_bands(years)._jdf.queryExecution().analyzed().toString()
