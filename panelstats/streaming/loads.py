Store first rows of a stream without matching them to nothing

Symptom: stream_state_course_means shuffled the chosen course rows four times per batch.
Evidence: Over 1,050,000 rows it wrote 260 MB of shuffle. 60 MB of it matched the first batch to stored rows that did not exist, and 19 MB did so again for the quarantine.
Fix: A batch without earlier rows goes straight to its folders, the quarantine reads what the batch stored, and only stored columns are shuffled. The streaming school load shares the first of these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 589 s, shuffle 2.64 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 0.89 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 2469 -> 2033 s, shuffle 15.82 -> 10.29 GB, spill 0.49 -> 0.00 GB, read 14.77 -> 5.30 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 705 -> 839 MB; with hot keys, at 1 GB of input CPU 662 -> 561 s, shuffle 2.31 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 0.87 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -80,6 +80,13 @@ class BatchTables:
 
     def before(self, name: str, batch_id: int, schema) -> DataFrame:
         """Rows written by batches before ``batch_id`` (empty if none)."""
+        return self._of_batches(name, F.col(BATCH) < batch_id, schema)
+
+    def written(self, name: str, batch_id: int, schema) -> DataFrame:
+        """Rows written by the batch itself (empty if none)."""
+        return self._of_batches(name, F.col(BATCH) == batch_id, schema)
+
+    def _of_batches(self, name: str, batches: Column, schema) -> DataFrame:
         full = _with_batch(schema)
         try:
             df = self.spark.read.schema(full).parquet(self.path(name))
@@ -87,7 +94,7 @@ class BatchTables:
             if not is_missing(error):
                 raise
             return self.spark.createDataFrame([], full).drop(BATCH)
-        return df.where(F.col(BATCH) < batch_id).drop(BATCH)
+        return df.where(batches).drop(BATCH)
 
     def latest_before(self, name: str, batch_id: int, schema) -> DataFrame:
         """The snapshot written by the last batch before ``batch_id``."""
@@ -171,6 +178,19 @@ class FirstRows:
     def put(self, rows: DataFrame, batch_id: int) -> None:
         self.tables.put(self.name, self.bucketed(rows.select(*self.schema.fieldNames())), batch_id, self.PARTS)
 
+    def add(self, winners: DataFrame, batch_id: int) -> DataFrame:
+        """Store what is :meth:`new` of the batch's first rows, and return it as stored.
+
+        Without rows of earlier batches all are new, so they go to their folders unmatched.
+        """
+        if self.tables.before(self.name, batch_id, self.stored_schema).isEmpty():
+            self.put(winners, batch_id)
+        else:
+            winners = winners.cache()
+            self.put(self.new(winners, batch_id), batch_id)
+            winners.unpersist()
+        return self.tables.written(self.name, batch_id, self.stored_schema).drop("key_bucket")
+
     def read(self) -> DataFrame:
         """All stored rows: a key has several if its first row arrived late."""
         return self.tables.read(self.name, self.stored_schema).drop("key_bucket")
@@ -205,16 +225,14 @@ def course_batch(tables: BatchTables, states: DataFrame) -> Callable[[DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = loads.course_typed(loads.course_graded(batch))
-        winners = loads.course_winners(typed).cache()
-        store = course_first_rows(tables)
-        new = store.new(winners, batch_id)
-        store.put(loads.project(new, LEDGER_SCHEMA), batch_id)
+        # Only stored columns, so that no others are shuffled or kept for a second use.
+        winners = loads.course_winners(loads.project(typed, LEDGER_SCHEMA))
+        new = course_first_rows(tables).add(winners, batch_id)
         # Rows of keys already stored by an earlier batch count as duplicates.
         dropped = course_quarantine(batch, new.select("row_id", "municipality")).select(
             "row_id", "source_file", "reason"
         )
         tables.put("course_quarantine", dropped, batch_id)
-        winners.unpersist()
 
     return process
 
@@ -270,10 +288,8 @@ def school_batch(tables: BatchTables, release_files: DataFrame) -> Callable[[Dat
         released = marked.where("_safe").select(*SCHOOL_LINE_SCHEMA.fieldNames())
         tables.put("school_held", marked.where(~F.col("_safe")).select(*SCHOOL_LINE_SCHEMA.fieldNames()), batch_id)
         tables.put("school_progress", last, batch_id)
-        winners = loads.school_winners(loads.school_candidates(loads.school_long(released))).cache()
-        store = school_first_rows(tables)
-        store.put(store.new(winners, batch_id), batch_id)
-        winners.unpersist()
+        winners = loads.school_winners(loads.school_candidates(loads.school_long(released)))
+        school_first_rows(tables).add(winners, batch_id)
         last.unpersist()
 
     return process

@@ -130,3 +130,26 @@ def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
     store.put(store.new(batch, 1), 1)
     assert store.read().count() == 404
     assert store.near(frame([]), 2).count() == 0
+
+
+def test_the_first_batch_is_stored_without_matching_it_to_earlier_rows(spark, tmp_path, monkeypatch):
+    """Later ones are matched; either way ``add`` returns what the batch stored, rows with a null key as well."""
+    schema = streams.T.StructType().add("row_id", "long").add("school", "string").add("year", "integer")
+    store = streams.FirstRows(streams.BatchTables(spark, str(tmp_path)), "first", schema, ["school", "year"])
+    matched, match = [], streams.earlier_rows
+    monkeypatch.setattr(streams, "earlier_rows", lambda *args: matched.append(1) or match(*args))
+    stored = lambda rows, batch_id: sorted(rows_of_spark(store.add(spark.createDataFrame(rows, schema), batch_id).select("row_id", "school", "year")))
+    assert stored([], 0) == []
+    first = [(3, "a", 2017), (4, None, 2017), (5, "b", None)]
+    assert stored(first, 1) == first and stored(first, 1) == first
+    assert not matched
+    assert stored([(1, "a", 2017), (6, None, 2017), (7, "b", None), (8, "c", 2019)], 2) == [(1, "a", 2017), (8, "c", 2019)]
+    assert matched
+    assert store.read().count() == 5
+
+
+def test_only_stored_columns_of_course_rows_are_shuffled(spark, small_dir, tmp_path, monkeypatch):
+    chosen, choose = [], streams.loads.course_winners
+    monkeypatch.setattr(streams.loads, "course_winners", lambda rows: chosen.append(rows.columns) or choose(rows))
+    streams.course_batch(streams.BatchTables(spark, str(tmp_path)), None)(spark.read.parquet(f"{small_dir}/course_rows.parquet"), 0)
+    assert chosen == [streams.LEDGER_SCHEMA.fieldNames()]
