Check the integrity of tables on their keys and places only

Symptom: integrity_checks shuffled 206 MB to count key violations over 1.5 million raw rows.
Evidence: 153 MB of it moved names, scores and grades of the first rows, which were also stored before the checks; 13 MB moved every school-year and course row by its place.
Fix: Only the keys and places of the first rows are shuffled and stored, and rows are counted per place before the missing places are looked up. No table is broadcast that was not before.
Effect: at 1 GB of input CPU 856 -> 674 s, shuffle 2.05 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.47 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 439 -> 439 MB; at 6 GB of input CPU 3588 -> 2652 s, shuffle 12.56 -> 5.81 GB, spill 3.68 -> 0.00 GB, read 3.48 -> 2.82 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 821 -> 692 s, shuffle 1.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.47 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 439 -> 439 MB.

@@ -366,9 +366,13 @@ def keys_lost_to_missing_place(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key violations in the three tables, with the first rows of all keys built only once."""
-    i = Inputs(spark, source_dir)
-    loads, schools, courses = warehouse.loads, warehouse.durable(i.school_winners), warehouse.durable(i.course_winners)
+    """Key violations in the three tables, with the first rows of all keys built only once.
+
+    Of those rows, only the keys and places are stored and shuffled.
+    """
+    i, loads = Inputs(spark, source_dir), warehouse.loads
+    schools = warehouse.durable(i.school_winners.select(*loads.SCHOOL_KEY, *loads.PLACE_KEYS))
+    courses = warehouse.durable(i.course_winners.select(*loads.COURSE_KEY, *loads.PLACE_KEYS))
     return audits.integrity_checks(
         loads.places(schools, courses, i.states),
         loads.school_years_from_winners(schools),

@@ -346,7 +346,10 @@ def integrity_checks(places: DataFrame, school_years: DataFrame, course_years: D
         if name == "places":
             fk = places.limit(0).agg(_count().alias("violations"))
         else:
-            fk = foreign_key_violations(df, places, loads.PLACE_KEYS).agg(_count().alias("violations"))
+            # Counted per place first, so that a place with many rows sends only a few counts.
+            by_place = df.groupBy(*loads.PLACE_KEYS).agg(_count().alias("rows"))
+            missing = foreign_key_violations(by_place, places, loads.PLACE_KEYS)
+            fk = missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
         out.append(fk.select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("check"), "violations"))
     result = out[0]
     for o in out[1:]:
