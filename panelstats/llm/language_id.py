Read the language filter with numpy's take

Symptom: The language_id query spent 995 CPU seconds per GB of documents, nearly all in Python.
Evidence: Finding the languages of texts took 402 of 512 task seconds. In a profile over 1,500 texts, looking n-grams up in the filter took 2.9 of 5.1 CPU seconds, as indexing the table copies each short row by itself.
Fix: The rows of the filter are read with numpy.take, which needs signed slot numbers. Method and results stay the same.
Effect: at 0.6 GB of input CPU 798 -> 633 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6357 -> 4427 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 122 -> 69 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 348 -> 303 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -55,7 +55,8 @@ def ngram_hashes(codes: np.ndarray, order: int) -> np.ndarray:
 
 
 def slots_of(hashes: np.ndarray) -> list[np.ndarray]:
-    return [(hashes >> np.uint64(k * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1) for k in range(3)]
+    """The three slots of each n-gram, as signed integers, which ``numpy.take`` needs."""
+    return [((hashes >> np.uint64(k * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1)).view(np.int64) for k in range(3)]
 
 
 def blocks(texts: list[str], overlap: int = ORDERS[-1] - 1):
@@ -146,8 +147,9 @@ class LanguageFilter:
         for codes, owners in joined(texts):
             for order in ORDERS:
                 hashes, own = ngrams_within(codes, owners, order)
-                first, second, third = slots_of(hashes)
-                found = self.table[first] & self.table[second] & self.table[third]
+                # Several times faster than indexing the table, which copies each short row by itself.
+                first, second, third = (self.table.take(slots, axis=0) for slots in slots_of(hashes))
+                found = first & second & third
                 for k in range(len(self.languages)):
                     gain = self.weights[k][found[:, k]] - self.base[k]
                     total[:, k] += np.bincount(own, gain, minlength=len(texts))

@@ -72,3 +72,22 @@ def test_lookup_returns_all_languages_of_an_ngram():
     slots = language_id.slots_of(other)
     masks = model.table[slots[0]] & model.table[slots[1]] & model.table[slots[2]]
     assert abs(np.mean(model.weights[0][masks[:, 0]] - model.base[0])) < 0.01
+
+
+def test_evidence_equals_the_sum_over_single_ngrams():
+    """Also for texts without a letter, beside others in one run."""
+    rng = random.Random(5)
+    texts = [language_id.letters_of(text) for text in (text_of("north", 30, rng), None, "12", text_of("east", 9, rng), "ka")]
+    hashes = np.random.default_rng(2).integers(0, 2**63, 500_000).astype(np.uint64)
+    known = np.concatenate([language_id.ngram_hashes(language_id.code_points(texts[0]), n) for n in language_id.ORDERS])
+    hashes = np.concatenate([hashes, known])
+    model = language_id.LanguageFilter.build(["a", "b"], np.arange(len(hashes)) % 2, hashes, np.arange(len(hashes)) % 8 + 1)
+    expected = np.zeros((len(texts), 2))
+    for row, text in enumerate(texts):
+        for n in language_id.ORDERS:
+            for ngram in language_id.ngram_hashes(language_id.code_points(text), n):
+                slots = language_id.slots_of(np.array([ngram]))
+                assert all(np.can_cast(slot.dtype, np.intp) for slot in slots)
+                found = np.bitwise_and.reduce([model.table[slot[0]] for slot in slots])
+                expected[row] += [model.weights[k][found[k]] - model.base[k] for k in range(2)]
+    assert np.allclose(model.evidence(texts), expected, atol=1e-9) and expected[0].any()
